@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from pitchlake.schemas import PLAYER_FEED, partitioned_last
 from pitchlake.session import RunFolder
@@ -49,6 +50,16 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err.getCondition() or err):
+            return None
+        raise
+
+
 def write_partitioned_parquet(
     df: DataFrame, path: str, column: str, mode: str = "errorifexists", dynamic: bool = False
 ) -> None:
