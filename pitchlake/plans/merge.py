@@ -57,12 +57,13 @@ DELETE_KEY = ("player_id", "continent")
 
 # Ties between rows of one identity in the full player file: newest time, then
 # the greatest texts, then the greatest numbers; nulls lowest throughout.
-_LOAD_ORDER = [
-    F.desc_nulls_last(c)
-    for c in ("last_update_time", "salary", "value", "club", "player_name", "country_name", "age", "fifa_score")
-]
+_LOAD_ORDER = ("last_update_time", "salary", "value", "club", "player_name", "country_name", "age", "fifa_score")
 # Within one delta file the newest line of an identity wins, then the later line.
-_BATCH_ORDER = [F.desc_nulls_last("last_update_time"), F.desc_nulls_last("line_no")]
+_BATCH_ORDER = ("last_update_time", "line_no")
+
+
+def _newest_first(columns):
+    return [F.desc_nulls_last(c) for c in columns]
 
 
 # ---------------------------------------------------------------- building blocks
@@ -70,7 +71,7 @@ _BATCH_ORDER = [F.desc_nulls_last("last_update_time"), F.desc_nulls_last("line_n
 
 def keyed_rows(enriched: DataFrame) -> DataFrame:
     """One row per identity of an enriched player file; rows with a null identity are rejected."""
-    return latest_per_key(reject_null_keys(enriched, IDENTITY), IDENTITY, _LOAD_ORDER).select(*ENRICHED_COLUMNS)
+    return latest_per_key(reject_null_keys(enriched, IDENTITY), IDENTITY, _newest_first(_LOAD_ORDER)).select(*ENRICHED_COLUMNS)
 
 
 def store_keyed(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -91,7 +92,7 @@ def enrich_changes(spark: SparkSession, changes: DataFrame, tables_dir: str) ->
 def kept_rows(enriched_changes: DataFrame) -> DataFrame:
     """Per delta file, the newest line of each identity (the rows a merge applies)."""
     valid = reject_null_keys(enriched_changes, IDENTITY)
-    return latest_per_key(valid, ("file_name", *IDENTITY), _BATCH_ORDER)
+    return latest_per_key(valid, ("file_name", *IDENTITY), _newest_first(_BATCH_ORDER))
 
 
 def collapse_files(kept: DataFrame) -> DataFrame:
