@@ -180,14 +180,19 @@ def _all_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept_rows(enrich_changes(spark, _changes(spark, tables_dir), tables_dir))
 
 
-def staged_by_file(spark: SparkSession, base: DataFrame, kept: DataFrame, files: DataFrame) -> DataFrame:
+def staged_by_file(
+    spark: SparkSession, base: DataFrame, kept: DataFrame, files: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
     """Every file's salary changes, staged under the file's delivery number.
 
     ``files`` lists every delivered file (file_name, file_time), including
     files none of whose lines matched a country, so numbering never shifts.
+    With ``only`` (a list of file names) just those files' changes are kept.
     """
     numbers = file_order(files, "stage_id")
     changed = salary_changes(base, kept).withColumn("file_name", F.col(EVENT_FILE))
+    if only is not None:
+        changed = changed.join(only.select("file_name").distinct(), "file_name", "left_semi")
     return join_dimension(changed, numbers, "file_name").select(*STAGED.fieldNames())
 
 

@@ -17,3 +17,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     filters into it.
     """
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(tables_dir, name))
+
+
+def exact_glob(path: str) -> str:
+    """A glob pattern matching exactly ``path``.
+
+    A file stream watches a folder or a glob; this lets one watch a single
+    delivered table file, which a plain file path does not allow.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
