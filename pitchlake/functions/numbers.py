@@ -7,12 +7,14 @@ number.
 
 from pyspark.sql import Column, functions as F
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def trim_space(col: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
 
 
 def parse_int(col: Column | str) -> Column:

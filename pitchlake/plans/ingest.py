@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitchlake.functions.money import money_amount, money_text_legacy
+from pitchlake.functions.money import money_text_legacy, with_money_amounts
 from pitchlake.functions.numbers import parse_int
 from pitchlake.functions.sql_functions import call_named, register_legacy_money_function
 from pitchlake.operators.joins import join_dimension
@@ -51,7 +51,8 @@ def enrich_players(lines: DataFrame, country_list: DataFrame, keep: Sequence[str
         F.col("countryContinent").alias("_continent"),
     )
     joined = join_dimension(lines, dim, F.col("nationality") == F.col("_country_name"))
-    return joined.select(
+    parsed = with_money_amounts(joined, {"salary_n": "salary", "value_n": "value"})
+    return parsed.select(
         F.col("_country_name").alias("country_name"),
         F.col("player_id"),
         F.col("name").alias("player_name"),
@@ -62,8 +63,8 @@ def enrich_players(lines: DataFrame, country_list: DataFrame, keep: Sequence[str
         parse_int("fifa_score").alias("fifa_score"),
         F.when(F.col("club") != "", F.col("club")).alias("club"),
         F.col("salary"),
-        money_amount("salary").alias("salary_n"),
-        money_amount("value").alias("value_n"),
+        F.col("salary_n"),
+        F.col("value_n"),
         F.col("last_update_time"),
         *keep,
     )
@@ -96,14 +97,8 @@ def country_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact decimal amounts of the value and salary text of every raw player line."""
-    feed = read_table(spark, tables_dir, "player_feed")
-    return feed.select(
-        "player_id",
-        "value",
-        "salary",
-        money_amount("value").alias("value_n"),
-        money_amount("salary").alias("salary_n"),
-    )
+    feed = read_table(spark, tables_dir, "player_feed").select("player_id", "value", "salary")
+    return with_money_amounts(feed, {"value_n": "value", "salary_n": "salary"})
 
 
 def normalize_money_textual(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from pitchlake.functions.money import money_amount
+from pitchlake.functions.money import with_money_amounts
 from pitchlake.functions.numbers import parse_int, trim_space
 from pitchlake.operators.aggregates import count_failing
 from pitchlake.operators.joins import join_dimension
@@ -23,9 +23,14 @@ from pitchlake.sources.tables import read_table
 LATE_AFTER_DAYS = 7
 
 
-def bad_money(col: str) -> Column:
-    """Money text that is present and not blank, yet cannot be read as an amount."""
-    return F.col(col).isNotNull() & (trim_space(col) != "") & money_amount(col).isNull()
+def bad_money(col: str, amount: str) -> Column:
+    """Money text that is present and not blank, yet whose parsed ``amount`` is null."""
+    return F.col(col).isNotNull() & (trim_space(col) != "") & F.col(amount).isNull()
+
+
+def with_amounts(df: DataFrame) -> DataFrame:
+    """Add ``_value_n`` and ``_salary_n``, the parsed money of a raw line."""
+    return with_money_amounts(df, {"_value_n": "value", "_salary_n": "salary"})
 
 
 def invalid_int(col: str) -> Column:
@@ -43,8 +48,8 @@ def with_country_match(lines: DataFrame, country_list: DataFrame) -> DataFrame:
 def _line_checks(df: DataFrame) -> dict[str, Column]:
     return {
         "nationality_unmatched": ~F.col("_matched"),
-        "value_bad": bad_money("value"),
-        "salary_bad": bad_money("salary"),
+        "value_bad": bad_money("value", "_value_n"),
+        "salary_bad": bad_money("salary", "_salary_n"),
         "age_invalid": invalid_int("age"),
         "score_invalid": invalid_int("fifa_score"),
         "club_missing": F.col("club").isNull() | (F.col("club") == ""),
@@ -110,8 +115,10 @@ def country_feed_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_money(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Set aside raw lines whose money text cannot be read, flagged per column, in a side table."""
     feed = read_table(spark, tables_dir, "player_feed")
-    flagged = feed.withColumns({"bad_value": bad_money("value"), "bad_salary": bad_money("salary")})
-    bad = flagged.where(F.col("bad_value") | F.col("bad_salary"))
+    flagged = with_amounts(feed).withColumns(
+        {"bad_value": bad_money("value", "_value_n"), "bad_salary": bad_money("salary", "_salary_n")}
+    )
+    bad = flagged.where(F.col("bad_value") | F.col("bad_salary")).drop("_value_n", "_salary_n")
     path = target or RunFolder(spark, "quarantine").path("quarantine")
     write_parquet(bad, path, mode="overwrite")
     return read_parquet(spark, path, bad.schema)
@@ -120,7 +127,7 @@ def quarantine_bad_money(spark: SparkSession, tables_dir: str, target: str | Non
 def player_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of raw player lines failing each check before ingest."""
     feed = read_table(spark, tables_dir, "player_feed")
-    matched = with_country_match(feed, countries(spark, tables_dir))
+    matched = with_amounts(with_country_match(feed, countries(spark, tables_dir)))
     checks = _line_checks(matched)
     checks["time_missing"] = F.col("last_update_time").isNull()
     counts = count_failing(matched, checks)
@@ -133,7 +140,7 @@ def player_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered delta file, the number of lines failing each check, zeros included."""
     changes = read_table(spark, tables_dir, "player_changes")
-    matched = with_country_match(changes, countries(spark, tables_dir))
+    matched = with_amounts(with_country_match(changes, countries(spark, tables_dir)))
     checks = _line_checks(matched)
     checks["late"] = F.col("last_update_time") < F.col("file_time") - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     counts = count_failing(matched, checks, ["file_name"])

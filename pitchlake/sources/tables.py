@@ -4,11 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.schemas import RAW_TABLES
 
+# Tables that grow with the data set; the country list has a fixed size.
+GROWING_TABLES = frozenset({"player_feed", "player_changes", "player_deletes", "student_scores"})
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it arrives in fewer splits than there are cores.
+
+    A delivery that is a single file with one row group scans as one task, and
+    every row-level step after it (parsing, the dimension join) would then run
+    on one core. A round-robin repartition fixes that for small inputs. A large
+    input already has more splits than the cluster has cores, so this never
+    adds a shuffle to it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``tables_dir`` with its declared schema.
 
@@ -16,7 +34,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     the scan is a plain Parquet relation, so Catalyst prunes columns and pushes
     filters into it.
     """
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(RAW_TABLES[name]).parquet(table_path(tables_dir, name))
+    return spread(spark, df) if name in GROWING_TABLES else df
 
 
 def exact_glob(path: str) -> str:
