@@ -35,9 +35,8 @@ def timeline(
     """Union the stored rows (time zero), change rows and delete events.
 
     ``changes`` has the columns of ``base`` plus ``time`` and ``file``;
-    ``deletes`` has key columns plus ``time`` and ``file`` and is expected to be
-    expanded to full keys already. Columns absent from an input are null in its
-    events.
+    ``deletes`` has the columns of the delete key plus ``time`` and ``file``.
+    Columns absent from an input are null in its events.
     """
     cols = base.columns
     parts = [
@@ -81,18 +80,52 @@ def _internal(df: DataFrame) -> DataFrame:
     return df.drop(EVENT_TIME, EVENT_FILE, EVENT_KIND, DELETED)
 
 
-def state_as_of_now(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the values of its latest event; keys whose latest event is a delete are absent."""
-    w = Window.partitionBy(*keys).orderBy(*_order(ascending=False))
-    latest = events.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
-    return _internal(latest.where(~F.col(DELETED)).drop("_pick"))
+def _with_order(events: DataFrame) -> DataFrame:
+    # Struct order: time zero (null) first, then time, a change before a
+    # delete at equal times, then the file name.
+    return events.withColumn("_order", F.struct(EVENT_TIME, EVENT_KIND, EVENT_FILE))
 
 
-def versions(events: DataFrame, keys: Sequence[str], valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
-    """One row per row event, valid from its time until the key's next event (deletes included)."""
-    w = Window.partitionBy(*keys).orderBy(*_order(ascending=True))
-    out = events.withColumn(valid_to, F.lead(EVENT_TIME).over(w)).withColumn(valid_from, F.col(EVENT_TIME))
-    return _internal(out.where(~F.col(DELETED)))
+def state_as_of_now(events: DataFrame, keys: Sequence[str], delete_keys: Sequence[str] | None = None) -> DataFrame:
+    """Per key, the values of its latest event; keys whose latest event is a delete are absent.
+
+    Delete events name only ``delete_keys`` (a subset of ``keys``, such as
+    player id and continent) and remove every key they cover. All
+    events are shuffled once by ``delete_keys``; that partitioning also
+    clusters the finer ``keys``, so the per-key ranking needs no second
+    shuffle, and no join expands deletes to keys.
+    """
+    group = list(delete_keys or keys)
+    ordered = _with_order(events)
+    last_delete = F.max(F.when(F.col(DELETED), F.col("_order"))).over(Window.partitionBy(*group))
+    rows = ordered.withColumn("_last_delete", last_delete).where(~F.col(DELETED))
+    w = Window.partitionBy(*keys).orderBy(F.desc("_order"))
+    latest = rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+    alive = latest.where(F.col("_last_delete").isNull() | (F.col("_order") > F.col("_last_delete")))
+    return _internal(alive.drop("_pick", "_order", "_last_delete"))
+
+
+def versions(
+    events: DataFrame,
+    keys: Sequence[str],
+    delete_keys: Sequence[str] | None = None,
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+) -> DataFrame:
+    """One row per row event, valid from its time until the key's next event (deletes included).
+
+    The next event is the earlier of the key's next row event and the next
+    delete covering it, found in the same single shuffle by ``delete_keys``.
+    """
+    group = list(delete_keys or keys)
+    ordered = _with_order(events)
+    after = Window.partitionBy(*group).orderBy("_order").rowsBetween(1, Window.unboundedFollowing)
+    next_delete = F.first(F.when(F.col(DELETED), F.col(EVENT_TIME)), ignorenulls=True).over(after)
+    rows = ordered.withColumn("_next_delete", next_delete).where(~F.col(DELETED))
+    per_key = Window.partitionBy(*keys).orderBy("_order")
+    out = rows.withColumn(valid_to, F.least(F.lead(EVENT_TIME).over(per_key), F.col("_next_delete")))
+    out = out.withColumn(valid_from, F.col(EVENT_TIME))
+    return _internal(out.drop("_order", "_next_delete"))
 
 
 def with_previous(events: DataFrame, keys: Sequence[str], columns: Sequence[str], prefix: str = "prev_") -> DataFrame:

@@ -121,23 +121,14 @@ def first_file(changes: DataFrame) -> str | None:
     return row["f"]["file_name"] if row and row["f"] else None
 
 
-def delete_events(deletes: DataFrame, identities: DataFrame) -> DataFrame:
-    """Expand delete lines to the identities they remove, one event per (file, identity).
+def history(base: DataFrame, kept: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
+    """The event timeline of every identity: stored rows, delta rows and delete lines.
 
-    A delete names (player_id, continent); every identity with that id and
-    exactly that continent text is removed. Repeated lines act once.
+    Delete lines stay key-only events (player id and continent); repeated
+    lines collapse to one event per file.
     """
-    lines = deletes.select(*DELETE_KEY, "file_name", "file_time").distinct()
-    return lines.join(identities.select(*IDENTITY).distinct(), list(DELETE_KEY), "inner")
-
-
-def history(base: DataFrame, kept: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
-    """The event timeline of every identity: stored rows, delta rows and deletes."""
     changes = kept.select(*ENRICHED_COLUMNS, "file_name", "file_time")
-    dels = None
-    if deletes is not None:
-        identities = base.select(*IDENTITY).unionByName(changes.select(*IDENTITY))
-        dels = delete_events(deletes, identities)
+    dels = None if deletes is None else deletes.select(*DELETE_KEY, "file_name", "file_time").distinct()
     return timeline(base.select(*ENRICHED_COLUMNS), changes, dels)
 
 
@@ -269,14 +260,14 @@ def current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table with every change and delete file applied, newest event of each identity winning."""
     run = RunFolder(spark, "current")
     events = history(_base(spark, tables_dir, run), _all_kept(spark, tables_dir), read_table(spark, tables_dir, "player_deletes"))
-    return state_as_of_now(events, IDENTITY).select(*ENRICHED_COLUMNS)
+    return state_as_of_now(events, IDENTITY, DELETE_KEY).select(*ENRICHED_COLUMNS)
 
 
 def player_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every identity with its validity interval; deletes close versions."""
     run = RunFolder(spark, "versions")
     events = history(_base(spark, tables_dir, run), _all_kept(spark, tables_dir), read_table(spark, tables_dir, "player_deletes"))
-    return versions(events, IDENTITY).select(*ENRICHED_COLUMNS, "valid_from", "valid_to")
+    return versions(events, IDENTITY, DELETE_KEY).select(*ENRICHED_COLUMNS, "valid_from", "valid_to")
 
 
 def salary_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +302,7 @@ def summary_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and store the summary from the current view after all changes and deletes."""
     run = RunFolder(spark, "summary_after_merge")
     events = history(_base(spark, tables_dir, run), _all_kept(spark, tables_dir), read_table(spark, tables_dir, "player_deletes"))
-    return store_summary(spark, summarize(state_as_of_now(events, IDENTITY)), run.path("summary"))
+    return store_summary(spark, summarize(state_as_of_now(events, IDENTITY, DELETE_KEY)), run.path("summary"))
 
 
 def unmatched_delete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
