@@ -77,3 +77,31 @@ def upsert_partitions(
     affected = current.join(touched, partition_by, "left_semi")
     merged = stage_parquet(spark, upsert(affected, batch.select(*schema.fieldNames()), keys), "upsert")
     write_partitioned_parquet(merged, table_path, partition_by, mode="overwrite", dynamic=True)
+
+
+def merge_on_read(
+    base: DataFrame,
+    stages: DataFrame,
+    keys: Sequence[str],
+    stage: str = "stage_id",
+    delete_stages: DataFrame | None = None,
+    delete_keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """The base combined with numbered stages: the newest stage of each key wins.
+
+    The base is stage 0. ``delete_stages`` hold ``delete_keys`` (a subset of
+    ``keys``) and a stage number on the same scale; a delete removes every key
+    it covers unless a later stage brings the key back, and at equal stage
+    numbers the delete comes after the update. Nothing is rewritten: this is
+    how readers see staged changes before they are compacted.
+    """
+    group = list(delete_keys or keys)
+    rows = base.select(*base.columns, F.lit(0).alias(stage)).unionByName(stages.select(*base.columns, stage))
+    latest = latest_per_key(rows, keys, [F.desc(stage)])
+    if delete_stages is None:
+        return latest.drop(stage)
+    last_delete = delete_stages.groupBy(*group).agg(F.max(stage).alias("_deleted_at"))
+    alive = latest.join(last_delete, group, "left").where(
+        F.col("_deleted_at").isNull() | (F.col(stage) > F.col("_deleted_at"))
+    )
+    return alive.select(*base.columns)

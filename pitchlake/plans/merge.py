@@ -34,6 +34,7 @@ from pitchlake.operators.joins import changed_rows, differs, join_dimension
 from pitchlake.operators.keyed import (
     apply_deletes,
     latest_per_key,
+    merge_on_read,
     reject_null_keys,
     upsert,
     upsert_partitions,
@@ -381,8 +382,7 @@ def compact(spark: SparkSession, base: DataFrame, stages: DataFrame, target: str
     recorded in ``retired`` so that readers of the stages skip them. Rerunning
     with the same inputs writes the same table and record.
     """
-    newest = latest_per_key(stages, IDENTITY, [F.desc("stage_id")])
-    folded = upsert(base.select(*ENRICHED_COLUMNS), newest.select(*ENRICHED_COLUMNS), IDENTITY)
+    folded = merge_on_read(base.select(*ENRICHED_COLUMNS), stages, IDENTITY)
     table = store_keyed(spark, folded, target)
     record = stages.select("stage_id").distinct().withColumn("base_path", F.lit(target))
     write_parquet(record.coalesce(1), retired, mode="overwrite")
@@ -453,3 +453,41 @@ def register_keyed_table(spark: SparkSession, tables_dir: str, name: str = "keye
     path = RunFolder(spark, "registered").path("keyed")
     store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), path)
     return register_table(spark, name, path, ENRICHED, "continent")
+
+
+def staged_read_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the keyed table through its salary stages without compacting them.
+
+    Every delta file's salary changes are staged under the file's delivery
+    number; readers combine the base (stage 0) with all stages, the newest
+    stage of each identity winning. The base files are never rewritten.
+    """
+    run = RunFolder(spark, "read_view")
+    base = _base(spark, tables_dir, run)
+    files = _changes(spark, tables_dir).select("file_name", "file_time")
+    stage_rows(staged_by_file(spark, base, _all_kept(spark, tables_dir), files), run.path("stages"))
+    return merge_on_read(base, read_stages(spark, run.path("stages")), IDENTITY)
+
+
+def continent_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delta rows that put a stored player under another continent, creating a second identity.
+
+    One row per (file, new identity, stored identity of the same player id in
+    another continent). Such players appear twice in continent reports until
+    the old identity is deleted.
+    """
+    run = RunFolder(spark, "moves")
+    stored = _base(spark, tables_dir, run).select(
+        "player_id", F.col("continent").alias("from_continent"), F.col("country_code").alias("from_country_code")
+    )
+    kept = _all_kept(spark, tables_dir)
+    fresh = kept.join(stored.withColumnRenamed("from_continent", "continent").withColumnRenamed("from_country_code", "country_code"), list(IDENTITY), "left_anti")
+    moved = fresh.join(stored, "player_id").where(F.col("from_continent") != F.col("continent"))
+    return moved.select(
+        "player_id",
+        "file_name",
+        "from_continent",
+        "from_country_code",
+        F.col("continent").alias("to_continent"),
+        F.col("country_code").alias("to_country_code"),
+    )

@@ -194,3 +194,11 @@ made AS (
 SELECT l.file_name, l.file_time, l.lines, COALESCE(m.enriched_rows, 0) AS enriched_rows,
        COALESCE(m.identities, 0) AS identities
 FROM lines l LEFT JOIN made m USING (file_name)"""
+
+STAGED_READ_VIEW_SQL = COMPACT_STAGES_SQL
+
+CONTINENT_MOVES_SQL = f"""WITH {BASE_CTE}
+SELECT k.player_id, k.file_name, b.continent AS from_continent, b.country_code AS from_country_code,
+       k.continent AS to_continent, k.country_code AS to_country_code
+FROM (SELECT * FROM kept ANTI JOIN base USING ({_IDENTITY})) k
+JOIN base b ON b.player_id = k.player_id AND b.continent <> k.continent"""

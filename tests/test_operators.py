@@ -171,3 +171,16 @@ def test_sketches_stay_within_bounds(spark):
         assert abs(n - 5000) <= 500, (g, n)
     q = approx_quantiles_per_group(df.where(F.col("g") == 0), ["g"], "x", {"p50": 0.5}).first()
     assert abs(float(q.p50) - 10000) <= 0.01 * 20000
+
+
+def test_merge_on_read_newest_stage_and_tombstones(spark):
+    from pitchlake.operators.keyed import merge_on_read
+
+    base = spark.createDataFrame([(1, "EU", "a"), (2, "EU", "b"), (3, "AF", "c")], "id int, c string, v string")
+    stages = spark.createDataFrame(
+        [(1, "EU", "a1", 1), (1, "EU", "a2", 2), (2, "EU", "b3", 3), (4, "EU", "d1", 1)], "id int, c string, v string, stage_id int"
+    )
+    deletes = spark.createDataFrame([(2, "EU", 3), (3, "AF", 1), (4, "EU", 0)], "id int, c string, stage_id int")
+    got = sorted(tuple(r) for r in merge_on_read(base, stages, ["id", "c"], delete_stages=deletes, delete_keys=["id", "c"]).collect())
+    # 2 is updated and deleted at stage 3 (the delete comes after); 4 is deleted before it is staged.
+    assert got == [(1, "EU", "a2"), (4, "EU", "d1")]
