@@ -3,7 +3,7 @@
 Identity of a player row: (continent, country_code, player_id). A player whose
 nationality moves to another continent becomes a second identity.
 
-Two ways to apply a weekly delta file are offered, as the service always had:
+Two ways to apply a weekly delta file are offered:
 
 - upsert (copy-on-write): the file's newest row per identity replaces the
   stored row; only the touched continent partitions are rewritten;
