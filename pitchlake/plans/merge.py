@@ -105,6 +105,17 @@ def collapse_files(kept: DataFrame) -> DataFrame:
     return latest_per_key(kept, IDENTITY, order)
 
 
+def newest_across_files(enriched_changes: DataFrame) -> DataFrame:
+    """The row each identity ends with after applying several files in delivery order.
+
+    Equal to :func:`collapse_files` of :func:`kept_rows`, in one ranking: the
+    last file containing the identity wins, and within it the newest line.
+    """
+    valid = reject_null_keys(enriched_changes, IDENTITY)
+    order = ("file_time", "file_name", *_BATCH_ORDER)
+    return latest_per_key(valid, IDENTITY, _newest_first(order))
+
+
 def file_order(files: DataFrame, column: str = "file_no") -> DataFrame:
     """Number delivered files 1, 2, ... by (file_time, file_name).
 
@@ -430,7 +441,7 @@ def merge_pending_files(
     done = None if initialize else read_if_present(spark, ledger_path, ledger_schema)
     pending = changes if done is None else changes.join(done.select("file_name"), "file_name", "left_anti")
     enriched = enrich_changes(spark, pending, tables_dir)
-    batch = collapse_files(kept_rows(enriched)).select(*ENRICHED_COLUMNS)
+    batch = newest_across_files(enriched).select(*ENRICHED_COLUMNS)
     upsert_partitions(spark, keyed_path, batch, IDENTITY, "continent", ENRICHED)
     mode = "overwrite" if initialize else "append"
     write_parquet(processed_files(enriched, pending), ledger_path, mode=mode)

@@ -24,9 +24,9 @@ from pitchlake.operators.keyed import apply_deletes, upsert_partitions
 from pitchlake.plans.ingest import countries, enrich_players, enriched_players
 from pitchlake.plans.merge import (
     DELETE_KEY,
-    collapse_files,
     keyed_rows,
     kept_rows,
+    newest_across_files,
     processed_files,
     read_keyed,
     read_stages,
@@ -125,7 +125,7 @@ def merge_delta_stream(
         session = batch.sparkSession
         lines = batch.persist()
         enriched = enrich_players(lines, country_list, keep=("file_name", "file_time", "line_no"))
-        merged = collapse_files(kept_rows(enriched)).select(*ENRICHED_COLUMNS)
+        merged = newest_across_files(enriched).select(*ENRICHED_COLUMNS)
         upsert_partitions(session, keyed_path, merged, IDENTITY, "continent", ENRICHED)
         _write_ledger(processed_files(enriched, lines), ledger, batch_id)
         if summary_path is not None:
