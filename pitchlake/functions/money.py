@@ -13,72 +13,52 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pitchlake.functions.numbers import trim_space
 
 # Trimmed, upper-cased money text: optional euro sign, digits, optional
-# fraction, optional thousand (K) or million (M) suffix. Group 1 is the number.
-MONEY_PATTERN = r"^€?([0-9]+(?:\.[0-9]+)?)[KM]?$"
+# fraction, optional thousand (K) or million (M) suffix.
+MONEY_PATTERN = r"^€?[0-9]+(\.[0-9]+)?[KM]?$"
 
 
 def _text(col: Column | str) -> Column:
     return F.upper(trim_space(col))
 
 
-def _number(text: Column) -> Column:
-    # Empty exactly when the text is not money.
-    return F.regexp_extract(text, MONEY_PATTERN, 1)
+def _amount(text: Column) -> Column:
+    """The amount of trimmed, upper-cased money text, rounded to cents; null if not money.
 
-
-def _suffix(text: Column) -> Column:
-    return F.right(text, F.lit(1))
-
-
-def _amount(number: Column, suffix: Column) -> Column:
-    """The amount of a matched number and its last character, rounded to cents.
-
-    Only three fraction digits beyond the shifted point can change a
-    half-away-from-zero rounding to cents, so the fraction is cut there and
-    the arithmetic stays exact in ``decimal(30,9)``. Amounts needing more than
-    16 integer digits do not fit ``decimal(18,2)`` and become null.
+    One regular expression checks the shape; everything else is plain string
+    work, so the expression stays cheap even where the optimizer copies it
+    (into a pushed-down filter, say). The suffix moves the decimal point in
+    the text itself; only three fraction digits beyond it can change a
+    half-away-from-zero rounding to cents, so the rest is cut before the one
+    exact decimal conversion. Amounts needing more than 16 integer digits do
+    not fit ``decimal(18,2)`` and become null.
     """
-    whole = F.substring_index(number, ".", 1)
-    fraction = F.when(F.instr(number, ".") > 0, F.substring_index(number, ".", -1)).otherwise(F.lit(""))
+    suffix = F.right(text, F.lit(1))
     shift = F.when(suffix == "K", 3).when(suffix == "M", 6).otherwise(0)
-    digits = F.substr(F.concat(fraction, F.lit("000000000")), F.lit(1), shift + 3)
-    value = F.concat(whole, F.lit("."), digits).try_cast("decimal(30,9)")
-    scaled = (
-        F.when(suffix == "K", value * F.lit(1000))
-        .when(suffix == "M", value * F.lit(1000000))
-        .otherwise(value)
+    unsigned = F.when(F.startswith(text, F.lit("€")), F.substr(text, F.lit(2))).otherwise(text)
+    number = F.substr(unsigned, F.lit(1), F.length(unsigned) - F.when(shift > 0, 1).otherwise(0))
+    whole = F.substring_index(number, ".", 1)
+    fraction = F.concat(
+        F.when(F.instr(number, ".") > 0, F.substring_index(number, ".", -1)).otherwise(F.lit("")),
+        F.lit("000000000"),
     )
-    return F.when(number != "", scaled.try_cast("decimal(18,2)"))
+    shifted = F.concat(whole, F.substr(fraction, F.lit(1), shift), F.lit("."), F.substr(fraction, shift + 1, F.lit(3)))
+    exact = shifted.try_cast("decimal(38,3)").try_cast("decimal(18,2)")
+    return F.when(text.rlike(MONEY_PATTERN), exact)
 
 
 def money_amount(col: Column | str) -> Column:
-    """Exact ``decimal(18,2)`` amount of money text; null when unreadable or too large.
-
-    A single expression, convenient for one-off use. Jobs that parse whole
-    columns use :func:`with_money_amounts`, which evaluates the regular
-    expression once per value instead of once per use.
-    """
-    text = _text(col)
-    return _amount(_number(text), _suffix(text))
+    """Exact ``decimal(18,2)`` amount of money text; null when unreadable or too large."""
+    return _amount(_text(col))
 
 
 def with_money_amounts(df: DataFrame, targets: Mapping[str, str]) -> DataFrame:
     """Add one exact amount column per ``{output: money text column}`` (as :func:`money_amount`).
 
-    The trimmed text, then its number and suffix, are projected as columns
-    before the amount is built from them. Spark does not merge a projection
-    back into the next when that would evaluate an expensive expression more
-    than once, so the regular expression runs once per value.
+    The trimmed text is projected first, so trimming runs once per value.
     """
     step = df.withColumns({f"_mt_{out}": _text(src) for out, src in targets.items()})
-    step = step.withColumns(
-        {
-            **{f"_mn_{out}": _number(F.col(f"_mt_{out}")) for out in targets},
-            **{f"_ms_{out}": _suffix(F.col(f"_mt_{out}")) for out in targets},
-        }
-    )
-    step = step.withColumns({out: _amount(F.col(f"_mn_{out}"), F.col(f"_ms_{out}")) for out in targets})
-    return step.drop(*[f"_m{k}_{out}" for out in targets for k in ("t", "n", "s")])
+    step = step.withColumns({out: _amount(F.col(f"_mt_{out}")) for out in targets})
+    return step.drop(*[f"_mt_{out}" for out in targets])
 
 
 def money_text_legacy(col: Column | str) -> Column:
