@@ -17,8 +17,6 @@ timeline per identity rather than by replaying files one after another.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +34,6 @@ from pitchlake.operators.keyed import (
     latest_per_key,
     merge_on_read,
     reject_null_keys,
-    upsert,
     upsert_partitions,
 )
 from pitchlake.plans.ingest import countries, enrich_players, enriched_players
@@ -454,11 +451,6 @@ def initialize_then_merge(spark: SparkSession, tables_dir: str, initialize: bool
     return merge_pending_files(spark, tables_dir, run.path("keyed"), run.path("ledger"), initialize)
 
 
-def files_before(kept: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Kept rows of the named files only."""
-    return kept.where(F.col("file_name").isin(list(names)))
-
-
 def register_keyed_table(spark: SparkSession, tables_dir: str, name: str = "keyed_players") -> DataFrame:
     """Load the keyed table, register it by name with all partitions, and read it through the name."""
     path = RunFolder(spark, "registered").path("keyed")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitchlake.functions.numbers import digits_int, parse_int
 from pitchlake.operators.aggregates import max_by_group, row_count
-from pitchlake.operators.ranking import head
+from pitchlake.operators.ranking import head, sort_desc
 from pitchlake.sources.tables import read_table
 
 
@@ -41,4 +41,4 @@ def max_score_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest score of each year (the null year a group), best year first."""
     rows = _scores(spark, tables_dir).select(parse_int("year").alias("year"), parse_int("score").alias("score"))
     tops = max_by_group(rows, ["year"], "score", "top")
-    return tops.orderBy(F.desc_nulls_last("top"), F.asc_nulls_last("year"))
+    return sort_desc(tops, "top", F.asc_nulls_last("year"))

@@ -33,3 +33,29 @@ def test_rerun_without_initialize_applies_nothing_twice(spark, data_root, tmp_pa
     assert again == first
     assert read_parquet(spark, ledger, LEDGER).count() == files
     assert rows(read_keyed(spark, keyed)) == first
+
+
+def test_compaction_retires_folded_stages(spark, data_root, tmp_path):
+    from pitchlake.plans.merge import (
+        _all_kept,
+        _changes,
+        active_stages,
+        compact,
+        read_stages,
+        stage_rows,
+        staged_by_file,
+        store_keyed,
+        keyed_rows,
+    )
+    from pitchlake.plans.ingest import enriched_players
+
+    tables = f"{data_root}/sf0.001"
+    base = store_keyed(spark, keyed_rows(enriched_players(spark, tables)), str(tmp_path / "keyed"))
+    files = _changes(spark, tables).select("file_name", "file_time")
+    stage_rows(staged_by_file(spark, base, _all_kept(spark, tables), files), str(tmp_path / "stages"))
+    stages = read_stages(spark, str(tmp_path / "stages"))
+    assert stages.count() > 0
+    target, retired = str(tmp_path / "keyed_v2"), str(tmp_path / "retired")
+    first = rows(compact(spark, base, stages, target, retired))
+    assert active_stages(spark, str(tmp_path / "stages"), retired).count() == 0
+    assert rows(compact(spark, base, read_stages(spark, str(tmp_path / "stages")), target, retired)) == first
