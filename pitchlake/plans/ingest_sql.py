@@ -91,3 +91,10 @@ PLAYERS_OF_EUROPE_SQL = f"WITH {ENRICHED_CTE} SELECT {ENRICHED_COLUMNS_SQL} FROM
 PLAYERS_OUTSIDE_EUROPE_SQL = (
     f"WITH {ENRICHED_CTE} SELECT {ENRICHED_COLUMNS_SQL} FROM enriched WHERE continent <> 'EU'"
 )
+
+# The CSV export read back: empty text comes back as null, all else is exact.
+WRITE_CONTINENT_CSV_SQL = f"""WITH {ENRICHED_CTE}
+SELECT NULLIF(country_name, '') AS country_name, player_id, NULLIF(player_name, '') AS player_name,
+       NULLIF(country_code, '') AS country_code, age, continent, NULLIF(value, '') AS value, fifa_score,
+       NULLIF(club, '') AS club, NULLIF(salary, '') AS salary, salary_n, value_n, last_update_time
+FROM enriched"""
