@@ -494,3 +494,42 @@ def continent_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("continent").alias("to_continent"),
         F.col("country_code").alias("to_country_code"),
     )
+
+
+def club_salary_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players and salary total of each club after each delivered delta file.
+
+    Position 0 is the keyed table; position k is the state after the k-th
+    delta file (the keyed table upserted with files 1..k). A row is listed for
+    every club and position where some player joined, left or changed within
+    the club. Each event adds its row to its club and takes the replaced row
+    away from the previous club; those deltas are summed per club and position
+    (combined on the map side) and accumulated in position order per club,
+    whose rows are bounded by the number of files. Null salaries count as 0.
+    """
+    run = RunFolder(spark, "club_trend")
+    base = _base(spark, tables_dir, run)
+    changes = _changes(spark, tables_dir)
+    numbers = file_order(changes.select("file_name", "file_time"), "position")
+    events = with_previous(history(base, _all_kept(spark, tables_dir)), IDENTITY, ("club", "salary_n"))
+    events = join_dimension(events, numbers.withColumnRenamed("file_name", EVENT_FILE), EVENT_FILE, how="left")
+    events = events.withColumn("position", F.coalesce("position", F.lit(0)))
+    salary = F.coalesce(F.col("salary_n"), F.lit(0).cast("decimal(18,2)"))
+    previous = F.coalesce(F.col("prev_salary_n"), F.lit(0).cast("decimal(18,2)"))
+    joined = events.select("club", "position", F.lit(1).alias("players"), salary.alias("salary"))
+    left = events.where(F.col("_has_prev")).select(
+        F.col("prev_club").alias("club"), "position", F.lit(-1).alias("players"), (-previous).alias("salary")
+    )
+    deltas = joined.unionByName(left).groupBy("club", "position").agg(
+        F.sum("players").alias("players"), F.sum("salary").alias("salary")
+    )
+    running = Window.partitionBy("club").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    totals = deltas.select(
+        "club",
+        "position",
+        F.sum("players").over(running).cast("bigint").alias("players"),
+        F.sum("salary").over(running).cast("double").alias("total_salary"),
+    )
+    files = numbers.join(changes.groupBy("file_name").agg(F.min("file_time").alias("file_time")), "file_name")
+    out = join_dimension(totals, files, "position", how="left")
+    return out.select("file_name", "file_time", "club", "players", "total_salary")

@@ -202,3 +202,33 @@ SELECT k.player_id, k.file_name, b.continent AS from_continent, b.country_code A
        k.continent AS to_continent, k.country_code AS to_country_code
 FROM (SELECT * FROM kept ANTI JOIN base USING ({_IDENTITY})) k
 JOIN base b ON b.player_id = k.player_id AND b.continent <> k.continent"""
+
+CLUB_SALARY_TREND_SQL = f"""WITH {_WITH_PREVIOUS}, {_FILE_NUMBERS},
+files AS (
+  SELECT n.stage_id AS pos, n.file_name, t.file_time FROM file_numbers n
+  JOIN (SELECT file_name, MIN(file_time) AS file_time FROM player_changes GROUP BY file_name) t USING (file_name)
+),
+ev AS (
+  SELECT r.*, COALESCE(n.stage_id, 0) AS pos,
+         lag(club) OVER (PARTITION BY {_IDENTITY} ORDER BY COALESCE(n.stage_id, 0)) AS prev_club,
+         row_number() OVER (PARTITION BY {_IDENTITY} ORDER BY COALESCE(n.stage_id, 0)) AS nth
+  FROM row_events r LEFT JOIN file_numbers n ON r.f = n.file_name
+),
+positions AS (SELECT 0 AS step UNION ALL SELECT stage_id FROM file_numbers),
+state AS (
+  SELECT p.step, e.club, e.salary_n FROM positions p JOIN ev e ON e.pos <= p.step
+  QUALIFY row_number() OVER (PARTITION BY p.step, e.continent, e.country_code, e.player_id ORDER BY e.pos DESC) = 1
+),
+totals AS (
+  SELECT step, club, COUNT(*) AS players, SUM(COALESCE(salary_n, 0)) AS total FROM state GROUP BY step, club
+),
+touched AS (
+  SELECT pos AS step, club FROM ev
+  UNION
+  SELECT pos, prev_club FROM ev WHERE nth > 1
+)
+SELECT f.file_name, f.file_time, t.club, COALESCE(s.players, 0) AS players,
+       CAST(COALESCE(s.total, 0) AS DOUBLE) AS total_salary
+FROM touched t
+LEFT JOIN totals s ON s.step = t.step AND s.club IS NOT DISTINCT FROM t.club
+LEFT JOIN files f ON f.pos = t.step"""
