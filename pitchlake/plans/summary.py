@@ -72,6 +72,52 @@ def reconcile(summary: DataFrame, enriched: DataFrame, tolerance: float = 0.005)
     )
 
 
+def summary_state(rows: DataFrame) -> DataFrame:
+    """Exact running state of the summary: per group, rows, decimal sums and non-null counts.
+
+    Unlike the stored summary this can be updated by adding and subtracting
+    rows: the counts say when a group has no rows left and when a sum has no
+    value behind it (and so is null).
+    """
+    return rows.groupBy(*SUMMARY_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("value_n").cast("decimal(38,2)").alias("value_sum"),
+        F.count("value_n").alias("value_count"),
+        F.sum("salary_n").cast("decimal(38,2)").alias("salary_sum"),
+        F.count("salary_n").alias("salary_count"),
+    )
+
+
+_STATE_MEASURES = ("rows", "value_sum", "value_count", "salary_sum", "salary_count")
+
+
+def shift_state(state: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The summary state after rows ``added`` come in and rows ``removed`` go out.
+
+    Only the changed rows are aggregated; the old state joins them through one
+    grouped sum, and groups left without rows disappear.
+    """
+    minus = summary_state(removed).select(*SUMMARY_KEYS, *[(-F.col(m)).alias(m) for m in _STATE_MEASURES])
+    parts = state.unionByName(summary_state(added)).unionByName(minus)
+    merged = parts.groupBy(*SUMMARY_KEYS).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("value_sum").cast("decimal(38,2)").alias("value_sum"),
+        F.sum("value_count").cast("bigint").alias("value_count"),
+        F.sum("salary_sum").cast("decimal(38,2)").alias("salary_sum"),
+        F.sum("salary_count").cast("bigint").alias("salary_count"),
+    )
+    return merged.where(F.col("rows") > 0)
+
+
+def summary_of_state(state: DataFrame) -> DataFrame:
+    """The stored summary's rows from a summary state."""
+    return state.select(
+        *SUMMARY_KEYS,
+        F.when(F.col("value_count") > 0, F.col("value_sum")).cast("double").alias("total_value"),
+        F.when(F.col("salary_count") > 0, F.col("salary_sum")).cast("double").alias("total_salary"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 

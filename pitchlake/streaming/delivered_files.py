@@ -34,7 +34,7 @@ from pitchlake.plans.merge import (
     staged_by_file,
     store_keyed,
 )
-from pitchlake.plans.summary import store_summary, summarize
+from pitchlake.plans.summary import shift_state, store_summary, summarize, summary_of_state, summary_state
 from pitchlake.schemas import ENRICHED, ENRICHED_COLUMNS, IDENTITY, PLAYER_CHANGES, PLAYER_DELETES, SUMMARY
 from pitchlake.session import RunFolder
 from pitchlake.sources.files import read_if_present, write_parquet
@@ -58,6 +58,18 @@ _KEPT = T.StructType(
         T.StructField("line_no", T.LongType()),
     ]
 )
+SUMMARY_STATE = T.StructType(
+    [
+        T.StructField("continent", T.StringType()),
+        T.StructField("country_name", T.StringType()),
+        T.StructField("club", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("value_sum", T.DecimalType(38, 2)),
+        T.StructField("value_count", T.LongType()),
+        T.StructField("salary_sum", T.DecimalType(38, 2)),
+        T.StructField("salary_count", T.LongType()),
+    ]
+)
 _DELETE_LEDGER = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -117,8 +129,9 @@ def merge_delta_stream(
     Per batch: enrich the lines, keep each file's newest line per identity,
     let the last file win across the batch's files, rewrite the touched
     continent partitions, and record the files in the ledger. With
-    ``summary_path`` the summary is rebuilt from the table after every batch
-    (a full rebuild, so a replayed batch can never count anything twice).
+    ``summary_path`` the summary is kept current after every batch by
+    adding the batch's rows to an exact summary state and subtracting the
+    rows they replace, so a batch costs in proportion to its own size.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -126,15 +139,52 @@ def merge_delta_stream(
         lines = batch.persist()
         enriched = enrich_players(lines, country_list, keep=("file_name", "file_time", "line_no"))
         merged = newest_across_files(enriched).select(*ENRICHED_COLUMNS)
+        if summary_path is not None:
+            state = _advance_summary_state(session, keyed_path, merged, ledger, summary_path, batch_id)
         upsert_partitions(session, keyed_path, merged, IDENTITY, "continent", ENRICHED)
-        _write_ledger(processed_files(enriched, lines), ledger, batch_id)
         if summary_path is not None:
-            store_summary(session, summarize(read_keyed(session, keyed_path)), summary_path)
+            store_summary(session, summary_of_state(state), summary_path)
+        _write_ledger(processed_files(enriched, lines), ledger, batch_id)
         lines.unpersist()
 
     return _run(file_stream(spark, inbox, PLAYER_CHANGES, max_files_per_trigger=max_files_per_trigger), apply, checkpoint)
 
 
+_STATE_DONE = T.StructType([T.StructField("batch_id", T.LongType())])
+
+
+def _state_path(summary_path: str, batch_id: int) -> str:
+    return f"{summary_path}_state/batch_id={batch_id}"
+
+
+def _state_done(spark: SparkSession, summary_path: str, batch_id: int) -> bool:
+    marker = read_if_present(spark, f"{summary_path}_state_done/batch_id={batch_id}", _STATE_DONE)
+    return marker is not None and marker.count() > 0
+
+
+def _advance_summary_state(
+    spark: SparkSession, keyed_path: str, merged: DataFrame, ledger: str, summary_path: str, batch_id: int
+) -> DataFrame:
+    """The summary state after this batch, computed before the batch's upsert and kept by batch id.
+
+    The rows a batch replaces can only be read before its upsert, so the new
+    state is written and marked done first. A replayed batch finds the marker
+    and reuses the stored state instead of reading a table it already changed.
+    """
+    path = _state_path(summary_path, batch_id)
+    if not _state_done(spark, summary_path, batch_id):
+        previous = read_ledger(spark, ledger).where(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()["b"]
+        stored = read_keyed(spark, keyed_path)
+        if previous is None:
+            state = summary_state(stored)
+        else:
+            state = spark.read.schema(SUMMARY_STATE).parquet(_state_path(summary_path, previous))
+        removed = stored.join(merged.select(*IDENTITY), list(IDENTITY), "left_semi")
+        write_parquet(shift_state(state, merged, removed), path)
+        write_parquet(spark.createDataFrame([(batch_id,)], _STATE_DONE), f"{summary_path}_state_done/batch_id={batch_id}")
+    return spark.read.schema(SUMMARY_STATE).parquet(path)
+
+
 def stage_delta_stream(
     spark: SparkSession,
     inbox: str,

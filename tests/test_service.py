@@ -59,3 +59,19 @@ def test_compaction_retires_folded_stages(spark, data_root, tmp_path):
     first = rows(compact(spark, base, stages, target, retired))
     assert active_stages(spark, str(tmp_path / "stages"), retired).count() == 0
     assert rows(compact(spark, base, read_stages(spark, str(tmp_path / "stages")), target, retired)) == first
+
+
+def test_shifting_the_summary_state_equals_rebuilding_it(spark, data_root):
+    from pitchlake.operators.keyed import upsert
+    from pitchlake.plans.ingest import enriched_players
+    from pitchlake.plans.merge import _file_batch, keyed_rows
+    from pitchlake.plans.summary import shift_state, summarize, summary_of_state, summary_state
+    from pitchlake.schemas import IDENTITY
+
+    tables = f"{data_root}/odd"
+    base = keyed_rows(enriched_players(spark, tables))
+    batch = _file_batch(spark, tables, None).select(*ENRICHED_COLUMNS)
+    removed = base.join(batch.select(*IDENTITY), list(IDENTITY), "left_semi")
+    shifted = summary_of_state(shift_state(summary_state(base), batch, removed))
+    rebuilt = summarize(upsert(base, batch, IDENTITY))
+    assert shifted.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(shifted).count() == 0

@@ -21,6 +21,7 @@ from pitchlake.plans.merge import (
     staged_by_file,
     store_keyed,
 )
+from pitchlake.plans.summary import summarize
 from pitchlake.schemas import ENRICHED_COLUMNS, IDENTITY, PLAYER_CHANGES, PLAYER_DELETES, PLAYER_FEED
 from pitchlake.sources.country_feed import country_rows
 from pitchlake.streaming.delivered_files import (
@@ -143,6 +144,22 @@ def test_merge_stream_equals_batch_upsert(spark, countries, base_path, tmp_path)
     assert sorted_rows(read_keyed(spark, base_path)) == expected
 
 
+def test_summary_kept_current_batch_by_batch(spark, countries, base_path, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    summary = str(tmp_path / "summary")
+    args = (countries, base_path, str(tmp_path / "ledger"), str(tmp_path / "cp"))
+    for name, day, rows in DELTAS[:2]:
+        land(spark, tmp_path, inbox, name, delta(name, day, rows), PLAYER_CHANGES, ts(day, 6))
+    merge_delta_stream(spark, inbox, *args, max_files_per_trigger=1, summary_path=summary)
+    for name, day, rows in DELTAS[2:]:
+        land(spark, tmp_path, inbox, name, delta(name, day, rows), PLAYER_CHANGES, ts(day, 6))
+    merge_delta_stream(spark, inbox, *args, max_files_per_trigger=1, summary_path=summary)
+    stored = spark.read.parquet(summary)
+    rebuilt = summarize(read_keyed(spark, base_path))
+    assert stored.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(stored).count() == 0
+
+
 def test_stage_stream_numbers_files_and_compares_with_state_before(spark, countries, base_path, tmp_path):
     base = read_keyed(spark, base_path)
     before = sorted_rows(base)
