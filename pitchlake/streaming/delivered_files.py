@@ -131,7 +131,7 @@ def merge_delta_stream(
     continent partitions, and record the files in the ledger. With
     ``summary_path`` the summary is kept current after every batch by
     adding the batch's rows to an exact summary state and subtracting the
-    rows they replace, so a batch costs in proportion to its own size.
+    rows they replace; only those rows are aggregated, never the whole table.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
