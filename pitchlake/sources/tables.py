@@ -21,10 +21,13 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     input already has more splits than the cluster has cores, so this never
     adds a shuffle to it.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
