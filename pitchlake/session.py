@@ -25,11 +25,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     an error, because a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    master = ""
+    try:
+        root = root or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        master = spark.sparkContext.master
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) rely on the setting alone.
+        pass
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -75,3 +75,11 @@ def test_shifting_the_summary_state_equals_rebuilding_it(spark, data_root):
     shifted = summary_of_state(shift_state(summary_state(base), batch, removed))
     rebuilt = summarize(upsert(base, batch, IDENTITY))
     assert shifted.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(shifted).count() == 0
+
+
+def test_run_folders_live_under_the_checkpoint_folder(spark):
+    from pitchlake.session import RunFolder, checkpoint_root
+
+    root = checkpoint_root(spark)
+    a, b = RunFolder(spark, "job"), RunFolder(spark, "job")
+    assert a.root.startswith(root) and b.root.startswith(root) and a.root != b.root
