@@ -10,9 +10,8 @@ Two ways to apply a weekly delta file are offered:
 - staging (merge-on-read): only rows whose salary changed are written to a
   numbered stage, and readers combine the base with the stages.
 
-Questions about the whole delivery history (the state as of now, version
-intervals, every salary change, late rows) are answered from one event
-timeline per identity rather than by replaying files one after another.
+The event timeline of every identity (:func:`history`) is built here; the
+questions asked of it live in :mod:`pitchlake.plans.timeline`.
 """
 
 from __future__ import annotations
@@ -20,14 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from pitchlake.operators.history import (
-    EVENT_FILE,
-    EVENT_TIME,
-    state_as_of_now,
-    timeline,
-    versions,
-    with_previous,
-)
+from pitchlake.operators.history import EVENT_FILE, timeline, with_previous
 from pitchlake.operators.joins import changed_rows, differs, join_dimension
 from pitchlake.operators.keyed import (
     apply_deletes,
@@ -37,7 +29,6 @@ from pitchlake.operators.keyed import (
     upsert_partitions,
 )
 from pitchlake.plans.ingest import countries, enrich_players, enriched_players
-from pitchlake.plans.summary import store_summary, summarize
 from pitchlake.schemas import COMPARED_COLUMNS, ENRICHED, ENRICHED_COLUMNS, IDENTITY
 from pitchlake.session import RunFolder
 from pitchlake.sources.files import (
@@ -162,22 +153,22 @@ def read_stages(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned(spark, root, STAGED, "stage_id")
 
 
-def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delta_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "player_changes")
 
 
-def _file_batch(spark: SparkSession, tables_dir: str, file_name: str | None) -> DataFrame:
-    changes = _changes(spark, tables_dir)
+def file_batch(spark: SparkSession, tables_dir: str, file_name: str | None) -> DataFrame:
+    changes = delta_lines(spark, tables_dir)
     name = file_name if file_name is not None else first_file(changes)
     return kept_rows(enrich_changes(spark, changes.where(F.col("file_name") == name), tables_dir))
 
 
-def _base(spark: SparkSession, tables_dir: str, run: RunFolder) -> DataFrame:
+def build_base(spark: SparkSession, tables_dir: str, run: RunFolder) -> DataFrame:
     return store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), run.path("keyed"))
 
 
-def _all_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kept_rows(enrich_changes(spark, _changes(spark, tables_dir), tables_dir))
+def all_kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kept_rows(enrich_changes(spark, delta_lines(spark, tables_dir), tables_dir))
 
 
 def staged_by_file(
@@ -207,7 +198,7 @@ def load_keyed_table(spark: SparkSession, tables_dir: str, target: str | None =
 
 def latest_change_per_key(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
     """One delta file (the first delivered by default) collapsed to its newest line per identity."""
-    return _file_batch(spark, tables_dir, file_name).select(*ENRICHED_COLUMNS, "line_no", "file_name")
+    return file_batch(spark, tables_dir, file_name).select(*ENRICHED_COLUMNS, "line_no", "file_name")
 
 
 def merge_file_upsert(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
@@ -215,7 +206,7 @@ def merge_file_upsert(spark: SparkSession, tables_dir: str, file_name: str | Non
     run = RunFolder(spark, "upsert")
     path = run.path("keyed")
     store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), path)
-    batch = _file_batch(spark, tables_dir, file_name)
+    batch = file_batch(spark, tables_dir, file_name)
     upsert_partitions(spark, path, batch.select(*ENRICHED_COLUMNS), IDENTITY, "continent", ENRICHED)
     return read_keyed(spark, path)
 
@@ -225,8 +216,8 @@ def merge_file_staged(
 ) -> DataFrame:
     """Stage the salary changes of one delta file as stage ``stage``; the keyed table is not touched."""
     run = RunFolder(spark, "staged")
-    base = _base(spark, tables_dir, run)
-    batch = _file_batch(spark, tables_dir, file_name).select(*ENRICHED_COLUMNS)
+    base = build_base(spark, tables_dir, run)
+    batch = file_batch(spark, tables_dir, file_name).select(*ENRICHED_COLUMNS)
     staged = changed_rows(batch, base, IDENTITY, ["salary_n"]).withColumn("stage_id", F.lit(stage).cast("int"))
     stage_rows(staged, run.path("stages"))
     return read_stages(spark, run.path("stages")).where(F.col("stage_id") == stage)
@@ -235,16 +226,16 @@ def merge_file_staged(
 def changed_rows_any_column(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
     """Rows of one delta file that differ from the stored player in any compared column."""
     run = RunFolder(spark, "changed_any")
-    base = _base(spark, tables_dir, run)
-    batch = _file_batch(spark, tables_dir, file_name).select(*ENRICHED_COLUMNS)
+    base = build_base(spark, tables_dir, run)
+    batch = file_batch(spark, tables_dir, file_name).select(*ENRICHED_COLUMNS)
     return changed_rows(batch, base, IDENTITY, COMPARED_COLUMNS)
 
 
 def upsert_outcome_counts(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
     """How one delta file's upsert splits: identities updated, inserted and left untouched."""
     run = RunFolder(spark, "outcome")
-    stored = _base(spark, tables_dir, run).select(*IDENTITY).withColumn("_stored", F.lit(True))
-    batch = _file_batch(spark, tables_dir, file_name).select(*IDENTITY).withColumn("_batch", F.lit(True))
+    stored = build_base(spark, tables_dir, run).select(*IDENTITY).withColumn("_stored", F.lit(True))
+    batch = file_batch(spark, tables_dir, file_name).select(*IDENTITY).withColumn("_batch", F.lit(True))
     both = stored.join(batch, list(IDENTITY), "full_outer")
     return both.agg(
         F.count(F.when(F.col("_stored") & F.col("_batch"), 1)).alias("updated"),
@@ -260,64 +251,15 @@ def apply_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     makes a continent whose last row was deleted disappear.
     """
     run = RunFolder(spark, "deletes")
-    base = _base(spark, tables_dir, run)
+    base = build_base(spark, tables_dir, run)
     deletes = read_table(spark, tables_dir, "player_deletes")
     return store_keyed(spark, apply_deletes(base, deletes, DELETE_KEY), run.path("keyed_v2"))
 
 
-def current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed table with every change and delete file applied, newest event of each identity winning."""
-    run = RunFolder(spark, "current")
-    events = history(_base(spark, tables_dir, run), _all_kept(spark, tables_dir), read_table(spark, tables_dir, "player_deletes"))
-    return state_as_of_now(events, IDENTITY, DELETE_KEY).select(*ENRICHED_COLUMNS)
-
-
-def player_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every version of every identity with its validity interval; deletes close versions."""
-    run = RunFolder(spark, "versions")
-    events = history(_base(spark, tables_dir, run), _all_kept(spark, tables_dir), read_table(spark, tables_dir, "player_deletes"))
-    return versions(events, IDENTITY, DELETE_KEY).select(*ENRICHED_COLUMNS, "valid_from", "valid_to")
-
-
-def salary_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every salary change the delta files brought, with the replaced and the new amount."""
-    run = RunFolder(spark, "salary_history")
-    changed = salary_changes(_base(spark, tables_dir, run), _all_kept(spark, tables_dir))
-    return changed.select(
-        *IDENTITY,
-        F.col(EVENT_FILE).alias("file_name"),
-        F.col(EVENT_TIME).alias("changed_at"),
-        F.col("prev_salary_n").alias("old_salary"),
-        F.col("salary_n").alias("new_salary"),
-    )
-
-
-def late_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delta rows older than the stored row they replaced (late deliveries that won anyway)."""
-    run = RunFolder(spark, "late_rows")
-    events = with_previous(history(_base(spark, tables_dir, run), _all_kept(spark, tables_dir)), IDENTITY, ("last_update_time",))
-    late = events.where(
-        F.col(EVENT_FILE).isNotNull() & F.col("_has_prev") & (F.col("last_update_time") < F.col("prev_last_update_time"))
-    )
-    return late.select(
-        *IDENTITY,
-        F.col(EVENT_FILE).alias("file_name"),
-        F.col("last_update_time").alias("change_time"),
-        F.col("prev_last_update_time").alias("stored_time"),
-    )
-
-
-def summary_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild and store the summary from the current view after all changes and deletes."""
-    run = RunFolder(spark, "summary_after_merge")
-    events = history(_base(spark, tables_dir, run), _all_kept(spark, tables_dir), read_table(spark, tables_dir, "player_deletes"))
-    return store_summary(spark, summarize(state_as_of_now(events, IDENTITY, DELETE_KEY)), run.path("summary"))
-
-
 def unmatched_delete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete lines that remove nothing, with the reason: unknown player or wrong continent."""
     run = RunFolder(spark, "unmatched_deletes")
-    stored = _base(spark, tables_dir, run)
+    stored = build_base(spark, tables_dir, run)
     pairs = stored.select(*DELETE_KEY).distinct().withColumn("_pair", F.lit(True))
     ids = stored.select("player_id").distinct().withColumn("_id", F.lit(True))
     deletes = read_table(spark, tables_dir, "player_deletes")
@@ -369,15 +311,15 @@ def processed_files(enriched_changes: DataFrame, changes: DataFrame) -> DataFram
 
 def processed_file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger of delivered delta files: lines, enriched rows and identities per file."""
-    changes = _changes(spark, tables_dir)
+    changes = delta_lines(spark, tables_dir)
     return processed_files(enrich_changes(spark, changes, tables_dir), changes)
 
 
 def incremental_stage_batch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Every delta file's salary changes, each compared with the state before that file."""
     run = RunFolder(spark, "stage_all")
-    files = _changes(spark, tables_dir).select("file_name", "file_time")
-    staged = staged_by_file(spark, _base(spark, tables_dir, run), _all_kept(spark, tables_dir), files)
+    files = delta_lines(spark, tables_dir).select("file_name", "file_time")
+    staged = staged_by_file(spark, build_base(spark, tables_dir, run), all_kept_rows(spark, tables_dir), files)
     root = target or run.path("stages")
     stage_rows(staged, root)
     return read_stages(spark, root)
@@ -407,9 +349,9 @@ def active_stages(spark: SparkSession, stages_root: str, retired: str) -> DataFr
 def compact_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every delta file's salary changes, then fold them into a fresh base table."""
     run = RunFolder(spark, "compact")
-    base = _base(spark, tables_dir, run)
-    files = _changes(spark, tables_dir).select("file_name", "file_time")
-    stage_rows(staged_by_file(spark, base, _all_kept(spark, tables_dir), files), run.path("stages"))
+    base = build_base(spark, tables_dir, run)
+    files = delta_lines(spark, tables_dir).select("file_name", "file_time")
+    stage_rows(staged_by_file(spark, base, all_kept_rows(spark, tables_dir), files), run.path("stages"))
     return compact(spark, base, read_stages(spark, run.path("stages")), run.path("keyed_v2"), run.path("retired"))
 
 
@@ -425,7 +367,7 @@ def merge_pending_files(
     """
     if initialize:
         store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), keyed_path)
-    changes = _changes(spark, tables_dir)
+    changes = delta_lines(spark, tables_dir)
     ledger_schema = T.StructType(
         [
             T.StructField("file_name", T.StringType()),
@@ -466,70 +408,7 @@ def staged_read_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     stage of each identity winning. The base files are never rewritten.
     """
     run = RunFolder(spark, "read_view")
-    base = _base(spark, tables_dir, run)
-    files = _changes(spark, tables_dir).select("file_name", "file_time")
-    stage_rows(staged_by_file(spark, base, _all_kept(spark, tables_dir), files), run.path("stages"))
+    base = build_base(spark, tables_dir, run)
+    files = delta_lines(spark, tables_dir).select("file_name", "file_time")
+    stage_rows(staged_by_file(spark, base, all_kept_rows(spark, tables_dir), files), run.path("stages"))
     return merge_on_read(base, read_stages(spark, run.path("stages")), IDENTITY)
-
-
-def continent_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delta rows that put a stored player under another continent, creating a second identity.
-
-    One row per (file, new identity, stored identity of the same player id in
-    another continent). Such players appear twice in continent reports until
-    the old identity is deleted.
-    """
-    run = RunFolder(spark, "moves")
-    stored = _base(spark, tables_dir, run).select(
-        "player_id", F.col("continent").alias("from_continent"), F.col("country_code").alias("from_country_code")
-    )
-    kept = _all_kept(spark, tables_dir)
-    fresh = kept.join(stored.withColumnRenamed("from_continent", "continent").withColumnRenamed("from_country_code", "country_code"), list(IDENTITY), "left_anti")
-    moved = fresh.join(stored, "player_id").where(F.col("from_continent") != F.col("continent"))
-    return moved.select(
-        "player_id",
-        "file_name",
-        "from_continent",
-        "from_country_code",
-        F.col("continent").alias("to_continent"),
-        F.col("country_code").alias("to_country_code"),
-    )
-
-
-def club_salary_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Players and salary total of each club after each delivered delta file.
-
-    Position 0 is the keyed table; position k is the state after the k-th
-    delta file (the keyed table upserted with files 1..k). A row is listed for
-    every club and position where some player joined, left or changed within
-    the club. Each event adds its row to its club and takes the replaced row
-    away from the previous club; those deltas are summed per club and position
-    (combined on the map side) and accumulated in position order per club,
-    whose rows are bounded by the number of files. Null salaries count as 0.
-    """
-    run = RunFolder(spark, "club_trend")
-    base = _base(spark, tables_dir, run)
-    changes = _changes(spark, tables_dir)
-    numbers = file_order(changes.select("file_name", "file_time"), "position")
-    events = with_previous(history(base, _all_kept(spark, tables_dir)), IDENTITY, ("club", "salary_n"))
-    events = join_dimension(events, numbers.withColumnRenamed("file_name", EVENT_FILE), EVENT_FILE, how="left")
-    events = events.withColumn("position", F.coalesce("position", F.lit(0)))
-    salary = F.coalesce(F.col("salary_n"), F.lit(0).cast("decimal(18,2)"))
-    previous = F.coalesce(F.col("prev_salary_n"), F.lit(0).cast("decimal(18,2)"))
-    joined = events.select("club", "position", F.lit(1).alias("players"), salary.alias("salary"))
-    left = events.where(F.col("_has_prev")).select(
-        F.col("prev_club").alias("club"), "position", F.lit(-1).alias("players"), (-previous).alias("salary")
-    )
-    deltas = joined.unionByName(left).groupBy("club", "position").agg(
-        F.sum("players").alias("players"), F.sum("salary").alias("salary")
-    )
-    running = Window.partitionBy("club").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    totals = deltas.select(
-        "club",
-        "position",
-        F.sum("players").over(running).cast("bigint").alias("players"),
-        F.sum("salary").over(running).cast("double").alias("total_salary"),
-    )
-    files = numbers.join(changes.groupBy("file_name").agg(F.min("file_time").alias("file_time")), "file_name")
-    out = join_dimension(totals, files, "position", how="left")
-    return out.select("file_name", "file_time", "club", "players", "total_salary")

@@ -37,8 +37,8 @@ def test_rerun_without_initialize_applies_nothing_twice(spark, data_root, tmp_pa
 
 def test_compaction_retires_folded_stages(spark, data_root, tmp_path):
     from pitchlake.plans.merge import (
-        _all_kept,
-        _changes,
+        all_kept_rows,
+        delta_lines,
         active_stages,
         compact,
         read_stages,
@@ -51,8 +51,8 @@ def test_compaction_retires_folded_stages(spark, data_root, tmp_path):
 
     tables = f"{data_root}/sf0.001"
     base = store_keyed(spark, keyed_rows(enriched_players(spark, tables)), str(tmp_path / "keyed"))
-    files = _changes(spark, tables).select("file_name", "file_time")
-    stage_rows(staged_by_file(spark, base, _all_kept(spark, tables), files), str(tmp_path / "stages"))
+    files = delta_lines(spark, tables).select("file_name", "file_time")
+    stage_rows(staged_by_file(spark, base, all_kept_rows(spark, tables), files), str(tmp_path / "stages"))
     stages = read_stages(spark, str(tmp_path / "stages"))
     assert stages.count() > 0
     target, retired = str(tmp_path / "keyed_v2"), str(tmp_path / "retired")
@@ -64,13 +64,13 @@ def test_compaction_retires_folded_stages(spark, data_root, tmp_path):
 def test_shifting_the_summary_state_equals_rebuilding_it(spark, data_root):
     from pitchlake.operators.keyed import upsert
     from pitchlake.plans.ingest import enriched_players
-    from pitchlake.plans.merge import _file_batch, keyed_rows
+    from pitchlake.plans.merge import file_batch, keyed_rows
     from pitchlake.plans.summary import shift_state, summarize, summary_of_state, summary_state
     from pitchlake.schemas import IDENTITY
 
     tables = f"{data_root}/odd"
     base = keyed_rows(enriched_players(spark, tables))
-    batch = _file_batch(spark, tables, None).select(*ENRICHED_COLUMNS)
+    batch = file_batch(spark, tables, None).select(*ENRICHED_COLUMNS)
     removed = base.join(batch.select(*IDENTITY), list(IDENTITY), "left_semi")
     shifted = summary_of_state(shift_state(summary_state(base), batch, removed))
     rebuilt = summarize(upsert(base, batch, IDENTITY))

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.plans import ingest, merge, quality, reports, students, summary
+from pitchlake.plans import ingest, merge, quality, reports, students, summary, timeline
 from pitchlake.schemas import ENRICHED, PLAYER_FEED
 from pitchlake.sources.catalog import register_table, sql_over_views
 from pitchlake.sources.files import (
@@ -108,8 +108,8 @@ JOBS = [
     summary.prepare_summary,
     reports.top_clubs_by_salary,
     reports.report_suite,
-    merge.current_view,
-    merge.player_versions,
+    timeline.current_view,
+    timeline.player_versions,
     merge.merge_file_staged,
     quality.player_line_validation,
 ]
