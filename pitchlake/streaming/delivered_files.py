@@ -83,13 +83,33 @@ _DELETE_LEDGER = T.StructType(
 def file_stream(
     spark: SparkSession, inbox: str, schema: T.StructType, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the files arriving under ``inbox`` (a folder or a glob), oldest first."""
-    reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+    """A stream of the files arriving under ``inbox`` (a folder or a glob), oldest first.
+
+    CSV deliveries are read as text with their header checked against the
+    expected column names (a file whose header differs fails instead of being
+    read into the wrong columns), then typed by name; unreadable numbers and
+    times become null.
+    """
+    if fmt != "csv":
+        reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.load(inbox)
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    reader = (
+        spark.readStream.schema(text)
+        .format("csv")
+        .options(header="true", enforceSchema="false", multiLine="true", escape='"', latestFirst="false")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(inbox)
+    lines = reader.load(inbox)
+    return lines.select(
+        *[
+            F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def _run(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
@@ -123,6 +143,7 @@ def merge_delta_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     summary_path: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Upsert each arriving delta file into the keyed table at ``keyed_path``.
 
@@ -147,7 +168,7 @@ def merge_delta_stream(
         _write_ledger(processed_files(enriched, lines), ledger, batch_id)
         lines.unpersist()
 
-    return _run(file_stream(spark, inbox, PLAYER_CHANGES, max_files_per_trigger=max_files_per_trigger), apply, checkpoint)
+    return _run(file_stream(spark, inbox, PLAYER_CHANGES, fmt, max_files_per_trigger), apply, checkpoint)
 
 
 _STATE_DONE = T.StructType([T.StructField("batch_id", T.LongType())])
@@ -195,6 +216,7 @@ def stage_delta_stream(
     ledger: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Stage each arriving delta file's salary changes under its delivery number.
 
@@ -228,7 +250,7 @@ def stage_delta_stream(
         kept.unpersist()
         lines.unpersist()
 
-    return _run(file_stream(spark, inbox, PLAYER_CHANGES, max_files_per_trigger=max_files_per_trigger), apply, checkpoint)
+    return _run(file_stream(spark, inbox, PLAYER_CHANGES, fmt, max_files_per_trigger), apply, checkpoint)
 
 
 def delete_stream(
@@ -239,6 +261,7 @@ def delete_stream(
     ledger: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Apply each arriving delete file to the keyed table, writing one table version per batch.
 
@@ -258,7 +281,7 @@ def delete_stream(
         per_file = batch.groupBy("file_name").agg(F.min("file_time").alias("file_time"), F.count(F.lit(1)).alias("lines"))
         _write_ledger(per_file, ledger, batch_id)
 
-    return _run(file_stream(spark, inbox, PLAYER_DELETES, max_files_per_trigger=max_files_per_trigger), apply, checkpoint)
+    return _run(file_stream(spark, inbox, PLAYER_DELETES, fmt, max_files_per_trigger), apply, checkpoint)
 
 
 def current_delete_version(spark: SparkSession, initial_path: str, versions_root: str, ledger: str) -> DataFrame:

@@ -205,3 +205,24 @@ def test_delete_stream_versions_and_empties_partitions(spark, base_path, tmp_pat
     assert sorted_rows(result) == sorted_rows(expected)
     assert {r.continent for r in result.select("continent").distinct().collect()} == {"EU", "AF"}
     assert not os.path.exists(os.path.join(versions, "batch=1", "continent=NA"))
+
+
+def test_merge_stream_reads_csv_deliveries_by_header(spark, countries, base_path, tmp_path):
+    base = read_keyed(spark, base_path)
+    kept = kept_rows(enrich_players(all_rows(spark), countries, keep=("file_name", "file_time", "line_no")))
+    expected = sorted_rows(upsert(base, collapse_files(kept).select(*ENRICHED_COLUMNS), IDENTITY))
+
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    for name, day, rows in DELTAS:
+        out = tmp_path / "landing" / name
+        df = spark.createDataFrame(delta(name, day, rows), PLAYER_CHANGES)
+        df.coalesce(1).write.options(header="true", escape='"', timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(str(out))
+        target = os.path.join(inbox, name)
+        shutil.copyfile(glob.glob(str(out / "part-*.csv"))[0], target)
+        stamp = ts(day, 6).replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(target, (stamp, stamp))
+    merge_delta_stream(
+        spark, inbox, countries, base_path, str(tmp_path / "ledger"), str(tmp_path / "cp"), max_files_per_trigger=2, fmt="csv"
+    )
+    assert sorted_rows(read_keyed(spark, base_path)) == expected
