@@ -25,22 +25,19 @@ def _amount(text: Column) -> Column:
     """The amount of trimmed, upper-cased money text, rounded to cents; null if not money.
 
     One regular expression checks the shape; everything else is plain string
-    work, so the expression stays cheap even where the optimizer copies it
-    (into a pushed-down filter, say). The suffix moves the decimal point in
-    the text itself; only three fraction digits beyond it can change a
-    half-away-from-zero rounding to cents, so the rest is cut before the one
-    exact decimal conversion. Amounts needing more than 16 integer digits do
-    not fit ``decimal(18,2)`` and become null.
+    work on few references to the text, so the expression stays cheap even
+    where the optimizer copies it (into a pushed-down filter, say). Once the
+    shape is known, dropping the euro sign and suffix leaves the number, and
+    the suffix's place in ``KM`` gives the shift (K: 3 digits, M: 6). The
+    decimal point is moved in the text itself; only three fraction digits
+    beyond it can change a half-away-from-zero rounding to cents, so the rest
+    is cut before the one exact decimal conversion. Amounts needing more than
+    16 integer digits do not fit ``decimal(18,2)`` and become null.
     """
-    suffix = F.right(text, F.lit(1))
-    shift = F.when(suffix == "K", 3).when(suffix == "M", 6).otherwise(0)
-    unsigned = F.when(F.startswith(text, F.lit("€")), F.substr(text, F.lit(2))).otherwise(text)
-    number = F.substr(unsigned, F.lit(1), F.length(unsigned) - F.when(shift > 0, 1).otherwise(0))
-    whole = F.substring_index(number, ".", 1)
-    fraction = F.concat(
-        F.when(F.instr(number, ".") > 0, F.substring_index(number, ".", -1)).otherwise(F.lit("")),
-        F.lit("000000000"),
-    )
+    number = F.translate(text, "€KM", "")
+    shift = F.instr(F.lit("KM"), F.right(text, F.lit(1))) * 3
+    whole = F.split_part(number, F.lit("."), F.lit(1))
+    fraction = F.concat(F.split_part(number, F.lit("."), F.lit(2)), F.lit("000000000"))
     shifted = F.concat(whole, F.substr(fraction, F.lit(1), shift), F.lit("."), F.substr(fraction, shift + 1, F.lit(3)))
     exact = shifted.try_cast("decimal(38,3)").try_cast("decimal(18,2)")
     return F.when(text.rlike(MONEY_PATTERN), exact)
