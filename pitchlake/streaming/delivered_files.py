@@ -160,10 +160,13 @@ def merge_delta_stream(
         lines = batch.persist()
         enriched = enrich_players(lines, country_list, keep=("file_name", "file_time", "line_no"))
         merged = newest_across_files(enriched).select(*ENRICHED_COLUMNS)
+        state = None
         if summary_path is not None:
             state = _advance_summary_state(session, keyed_path, merged, ledger, summary_path, batch_id)
         upsert_partitions(session, keyed_path, merged, IDENTITY, "continent", ENRICHED)
         if summary_path is not None:
+            if state is None:
+                state = _first_summary_state(session, keyed_path, summary_path, batch_id)
             store_summary(session, summary_of_state(state), summary_path)
         _write_ledger(processed_files(enriched, lines), ledger, batch_id)
         lines.unpersist()
@@ -183,26 +186,38 @@ def _state_done(spark: SparkSession, summary_path: str, batch_id: int) -> bool:
     return marker is not None and marker.count() > 0
 
 
+def _mark_state_done(spark: SparkSession, summary_path: str, batch_id: int) -> None:
+    write_parquet(spark.createDataFrame([(batch_id,)], _STATE_DONE), f"{summary_path}_state_done/batch_id={batch_id}")
+
+
 def _advance_summary_state(
     spark: SparkSession, keyed_path: str, merged: DataFrame, ledger: str, summary_path: str, batch_id: int
-) -> DataFrame:
+) -> DataFrame | None:
     """The summary state after this batch, computed before the batch's upsert and kept by batch id.
 
     The rows a batch replaces can only be read before its upsert, so the new
     state is written and marked done first. A replayed batch finds the marker
     and reuses the stored state instead of reading a table it already changed.
+    Without an earlier state (the first batch) there is nothing to advance:
+    None is returned and the state is taken from the table after the upsert.
     """
     path = _state_path(summary_path, batch_id)
     if not _state_done(spark, summary_path, batch_id):
         previous = read_ledger(spark, ledger).where(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()["b"]
-        stored = read_keyed(spark, keyed_path)
         if previous is None:
-            state = summary_state(stored)
-        else:
-            state = spark.read.schema(SUMMARY_STATE).parquet(_state_path(summary_path, previous))
-        removed = stored.join(merged.select(*IDENTITY), list(IDENTITY), "left_semi")
+            return None
+        state = spark.read.schema(SUMMARY_STATE).parquet(_state_path(summary_path, previous))
+        removed = read_keyed(spark, keyed_path).join(merged.select(*IDENTITY), list(IDENTITY), "left_semi")
         write_parquet(shift_state(state, merged, removed), path)
-        write_parquet(spark.createDataFrame([(batch_id,)], _STATE_DONE), f"{summary_path}_state_done/batch_id={batch_id}")
+        _mark_state_done(spark, summary_path, batch_id)
+    return spark.read.schema(SUMMARY_STATE).parquet(path)
+
+
+def _first_summary_state(spark: SparkSession, keyed_path: str, summary_path: str, batch_id: int) -> DataFrame:
+    """The state after the first batch: aggregated from the table once that batch is applied."""
+    path = _state_path(summary_path, batch_id)
+    write_parquet(summary_state(read_keyed(spark, keyed_path)), path)
+    _mark_state_done(spark, summary_path, batch_id)
     return spark.read.schema(SUMMARY_STATE).parquet(path)
 
 
