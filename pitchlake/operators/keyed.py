@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
+from pitchlake.session import remove_staging
 from pitchlake.sources.files import read_partitioned, stage_parquet, write_partitioned_parquet
 
 
@@ -75,8 +76,9 @@ def upsert_partitions(
     current = read_partitioned(spark, table_path, schema, partition_by)
     touched = batch.select(partition_by).distinct()
     affected = current.join(touched, partition_by, "left_semi")
-    merged = stage_parquet(spark, upsert(affected, batch.select(*schema.fieldNames()), keys), "upsert")
+    merged, staging = stage_parquet(spark, upsert(affected, batch.select(*schema.fieldNames()), keys), "upsert")
     write_partitioned_parquet(merged, table_path, partition_by, mode="overwrite", dynamic=True)
+    remove_staging(spark, staging)
 
 
 def merge_on_read(

@@ -59,3 +59,19 @@ class RunFolder:
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
+
+
+def remove_staging(spark: SparkSession, folder: RunFolder) -> None:
+    """Delete a staging folder this process created with :class:`RunFolder`, once it is consumed.
+
+    Only folders made by this run are removed, never a path that came from an
+    argument or a setting. Where the session gives no filesystem access
+    (Spark Connect) the folder is left for the checkpoint folder's own cleanup.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return
+    path = jvm.org.apache.hadoop.fs.Path(folder.root)
+    path.getFileSystem(conf).delete(path, True)

@@ -96,16 +96,17 @@ def scan_partitions(
     return read_partitioned(spark, path, schema, column).where(F.col(column).isin(list(values)))
 
 
-def stage_parquet(spark: SparkSession, df: DataFrame, name: str = "stage") -> DataFrame:
+def stage_parquet(spark: SparkSession, df: DataFrame, name: str = "stage") -> tuple[DataFrame, RunFolder]:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 
     This cuts the lineage: later stages read the stored files, so a lost
     executor re-runs only the tasks that read them, and a table that is about
-    to be overwritten is no longer read by the plan that overwrites it.
+    to be overwritten is no longer read by the plan that overwrites it. The
+    folder is returned so the caller can remove it once it is consumed.
     """
-    path = RunFolder(spark, name).root
-    write_parquet(df, path, mode="errorifexists")
-    return read_parquet(spark, path, df.schema)
+    folder = RunFolder(spark, name)
+    write_parquet(df, folder.root, mode="errorifexists")
+    return read_parquet(spark, folder.root, df.schema), folder
 
 
 def write_partitioned_csv(

@@ -184,3 +184,19 @@ def test_merge_on_read_newest_stage_and_tombstones(spark):
     got = sorted(tuple(r) for r in merge_on_read(base, stages, ["id", "c"], delete_stages=deletes, delete_keys=["id", "c"]).collect())
     # 2 is updated and deleted at stage 3 (the delete comes after); 4 is deleted before it is staged.
     assert got == [(1, "EU", "a2"), (4, "EU", "d1")]
+
+
+def test_upsert_removes_its_own_staging_copy(spark, tmp_path):
+    from pitchlake.session import checkpoint_root
+
+    schema = T.StructType(
+        [T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType()), T.StructField("p", T.StringType())]
+    )
+    path = str(tmp_path / "table")
+    write_partitioned_parquet(spark.createDataFrame([(1, "a", "EU")], schema), path, "p")
+    runs = os.path.join(checkpoint_root(spark).removeprefix("file:"), "pitchlake-runs")
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    upsert_partitions(spark, path, spark.createDataFrame([(1, "b", "EU")], schema), ["p", "k"], "p", schema)
+    after = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    assert not {name for name in after - before if name.startswith("upsert-")}
+    assert [tuple(r) for r in read_partitioned(spark, path, schema, "p").collect()] == [(1, "b", "EU")]
