@@ -157,7 +157,9 @@ def merge_delta_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = batch.persist()
+        # The batch's files are fixed by the stream's offsets, so re-reading
+        # them is cheaper at scale than caching a large batch.
+        lines = batch
         enriched = enrich_players(lines, country_list, keep=("file_name", "file_time", "line_no"))
         merged = newest_across_files(enriched).select(*ENRICHED_COLUMNS)
         state = None
@@ -169,7 +171,6 @@ def merge_delta_stream(
                 state = _first_summary_state(session, keyed_path, summary_path, batch_id)
             store_summary(session, summary_of_state(state), summary_path)
         _write_ledger(processed_files(enriched, lines), ledger, batch_id)
-        lines.unpersist()
 
     return _run(file_stream(spark, inbox, PLAYER_CHANGES, fmt, max_files_per_trigger), apply, checkpoint)
 
@@ -245,8 +246,9 @@ def stage_delta_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = batch.persist()
+        lines = batch
         enriched = enrich_players(lines, country_list, keep=("file_name", "file_time", "line_no"))
+        # Kept rows come out of a shuffle and feed three steps below.
         kept = kept_rows(enriched).select(*_KEPT.fieldNames()).persist()
         batch_files = lines.select("file_name", "file_time").distinct()
         known = read_ledger(session, ledger).where(F.col("batch_id") < batch_id).select("file_name", "file_time")
@@ -263,7 +265,6 @@ def stage_delta_stream(
         write_parquet(kept, f"{kept_log}/batch={batch_id}")
         _write_ledger(processed_files(enriched, lines), ledger, batch_id)
         kept.unpersist()
-        lines.unpersist()
 
     return _run(file_stream(spark, inbox, PLAYER_CHANGES, fmt, max_files_per_trigger), apply, checkpoint)
 
