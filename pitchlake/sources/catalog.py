@@ -25,11 +25,18 @@ def register_table(
     """Make a partitioned Parquet folder queryable as table ``name``.
 
     The table is external: dropping or re-registering it never deletes the
-    files. Partition folders that already exist are added to the catalog, since
-    a fresh partitioned table otherwise lists none and reads as empty.
+    files. An existing table of the same name is replaced only if it is an
+    external registration too; a managed table (whose drop would delete its
+    data) is left alone and reported. Partition folders that already exist
+    are added to the catalog, since a fresh partitioned table otherwise lists
+    none and reads as empty.
     """
     columns = [f for f in schema.fields if f.name != partition_by] + [schema[partition_by]]
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        existing = spark.catalog.getTable(name)
+        if existing.tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {existing.tableType} table; only external registrations are replaced")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE {name} ({_ddl(T.StructType(columns))}) USING parquet "
         f"PARTITIONED BY (`{partition_by}`) LOCATION '{path}'"

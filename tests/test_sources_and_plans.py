@@ -130,3 +130,17 @@ def test_enrichment_broadcasts_the_country_list(spark, data_root):
 def test_single_file_batch_filter_reaches_the_scan(spark, data_root):
     plan = plan_of(merge.latest_change_per_key(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name" in plan
+
+
+def test_register_table_refuses_to_replace_a_managed_table(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    spark.sql("DROP TABLE IF EXISTS managed_players_probe")
+    spark.createDataFrame([(1, "EU")], "id int, continent string").write.saveAsTable("managed_players_probe")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("continent", T.StringType())])
+    path = str(tmp_path / "t")
+    write_partitioned_parquet(spark.createDataFrame([(2, "NA")], schema), path, "continent")
+    with pytest.raises(ValueError):
+        register_table(spark, "managed_players_probe", path, schema, "continent")
+    assert spark.table("managed_players_probe").count() == 1
+    spark.sql("DROP TABLE managed_players_probe")
