@@ -155,11 +155,10 @@ def merge_delta_stream(
     rows they replace; only those rows are aggregated, never the whole table.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+    def apply(lines: DataFrame, batch_id: int) -> None:
         # The batch's files are fixed by the stream's offsets, so re-reading
         # them is cheaper at scale than caching a large batch.
-        lines = batch
+        session = lines.sparkSession
         enriched = enrich_players(lines, country_list, keep=("file_name", "file_time", "line_no"))
         merged = newest_across_files(enriched).select(*ENRICHED_COLUMNS)
         state = None
@@ -244,9 +243,8 @@ def stage_delta_stream(
     same however the files were split into batches and after a restart.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        lines = batch
+    def apply(lines: DataFrame, batch_id: int) -> None:
+        session = lines.sparkSession
         enriched = enrich_players(lines, country_list, keep=("file_name", "file_time", "line_no"))
         # Kept rows come out of a shuffle and feed three steps below.
         kept = kept_rows(enriched).select(*_KEPT.fieldNames()).persist()
