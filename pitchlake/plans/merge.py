@@ -412,3 +412,34 @@ def staged_read_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = delta_lines(spark, tables_dir).select("file_name", "file_time")
     stage_rows(staged_by_file(spark, base, all_kept_rows(spark, tables_dir), files), run.path("stages"))
     return merge_on_read(base, read_stages(spark, run.path("stages")), IDENTITY)
+
+
+def staged_read_with_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged read view with delete files as key-only tombstone stages.
+
+    Delta and delete files are numbered together by delivery (file time, a
+    delta before a delete at the same time, then file name). Salary stages
+    come from the delta files as in :func:`staged_read_view`; each delete
+    file stages its (player id, continent) keys. Readers take the newest
+    stage of each identity unless a later delete stage covers it.
+    """
+    run = RunFolder(spark, "read_view_deletes")
+    base = build_base(spark, tables_dir, run)
+    deletes = read_table(spark, tables_dir, "player_deletes")
+    files = (
+        delta_lines(spark, tables_dir)
+        .select("file_name", "file_time", F.lit(0).alias("kind"))
+        .unionByName(deletes.select("file_name", "file_time", F.lit(1).alias("kind")))
+        .groupBy("file_name", "kind")
+        .agg(F.min("file_time").alias("file_time"))
+    )
+    order = Window.orderBy(F.asc_nulls_last("file_time"), "kind", F.asc_nulls_last("file_name"))
+    numbers = files.select("file_name", "kind", F.row_number().over(order).cast("int").alias("stage_id"))
+    changed = salary_changes(base, all_kept_rows(spark, tables_dir)).withColumn("file_name", F.col(EVENT_FILE))
+    salary_stages = join_dimension(changed, numbers.where(F.col("kind") == 0).drop("kind"), "file_name")
+    delete_stages = join_dimension(
+        deletes.select("file_name", *DELETE_KEY), numbers.where(F.col("kind") == 1).drop("kind"), "file_name"
+    ).select(*DELETE_KEY, "stage_id").distinct()
+    return merge_on_read(
+        base, salary_stages.select(*STAGED.fieldNames()), IDENTITY, delete_stages=delete_stages, delete_keys=DELETE_KEY
+    )

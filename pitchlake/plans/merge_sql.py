@@ -232,3 +232,32 @@ SELECT f.file_name, f.file_time, t.club, COALESCE(s.players, 0) AS players,
 FROM touched t
 LEFT JOIN totals s ON s.step = t.step AND s.club IS NOT DISTINCT FROM t.club
 LEFT JOIN files f ON f.pos = t.step"""
+
+STAGED_READ_WITH_DELETES_SQL = f"""WITH {_WITH_PREVIOUS},
+numbers AS (
+  SELECT file_name, kind, row_number() OVER (ORDER BY file_time, kind, file_name) AS stage_id FROM (
+    SELECT file_name, 0 AS kind, MIN(file_time) AS file_time FROM player_changes GROUP BY file_name
+    UNION ALL
+    SELECT file_name, 1, MIN(file_time) FROM player_deletes GROUP BY file_name)
+),
+staged AS (
+  SELECT o.*, n.stage_id FROM ordered o JOIN numbers n ON o.f = n.file_name AND n.kind = 0
+  WHERE o.f IS NOT NULL AND o.pos > 1 AND o.salary_n IS DISTINCT FROM o.prev_salary
+),
+candidates AS (
+  SELECT {ENRICHED_COLUMNS_SQL}, 0 AS stage_id FROM base
+  UNION ALL
+  SELECT {ENRICHED_COLUMNS_SQL}, stage_id FROM staged
+),
+latest AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY {_IDENTITY} ORDER BY stage_id DESC) = 1
+),
+tombstones AS (
+  SELECT d.player_id, d.continent, MAX(n.stage_id) AS deleted_at
+  FROM player_deletes d JOIN numbers n ON d.file_name = n.file_name AND n.kind = 1
+  GROUP BY d.player_id, d.continent
+)
+SELECT {', '.join('l.' + c.strip() for c in ENRICHED_COLUMNS_SQL.split(','))}
+FROM latest l LEFT JOIN tombstones t ON l.player_id = t.player_id AND l.continent = t.continent
+WHERE t.deleted_at IS NULL OR l.stage_id > t.deleted_at"""
