@@ -39,7 +39,7 @@ QUARANTINE_BAD_MONEY_SQL = f"""SELECT * FROM (
 WHERE bad_value OR bad_salary"""
 
 
-def _checks(matched: str, extra: dict[str, str]) -> dict[str, str]:
+def _check_conditions(matched: str, extra: dict[str, str]) -> dict[str, str]:
     checks = {
         "nationality_unmatched": f"NOT {matched}",
         "value_bad": _bad_money("value"),
@@ -52,7 +52,7 @@ def _checks(matched: str, extra: dict[str, str]) -> dict[str, str]:
     return checks
 
 
-_FEED_CHECKS = _checks("(nationality IN (SELECT name FROM names))", {"time_missing": "last_update_time IS NULL"})
+_FEED_CHECKS = _check_conditions("(nationality IN (SELECT name FROM names))", {"time_missing": "last_update_time IS NULL"})
 
 PLAYER_LINE_VALIDATION_SQL = (
     f"WITH {_NAMES}\n"
@@ -67,7 +67,7 @@ SELECT 'repeated_line', CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) FROM (
   GROUP BY player_id, name, age, nationality, fifa_score, club, value, salary, last_update_time)"""
 )
 
-_FILE_CHECKS = _checks(
+_FILE_CHECKS = _check_conditions(
     "(nationality IN (SELECT name FROM names))",
     {"late": "last_update_time < file_time - INTERVAL 7 DAYS"},
 )
