@@ -200,3 +200,13 @@ def test_upsert_removes_its_own_staging_copy(spark, tmp_path):
     after = set(os.listdir(runs)) if os.path.isdir(runs) else set()
     assert not {name for name in after - before if name.startswith("upsert-")}
     assert [tuple(r) for r in read_partitioned(spark, path, schema, "p").collect()] == [(1, "b", "EU")]
+
+
+def test_spread_only_adds_a_shuffle_to_inputs_with_few_splits(spark, tmp_path):
+    from pitchlake.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(10).coalesce(1)
+    assert spread(spark, few).rdd.getNumPartitions() == cores
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread(spark, many) is many
