@@ -83,3 +83,20 @@ def test_run_folders_live_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     a, b = RunFolder(spark, "job"), RunFolder(spark, "job")
     assert a.root.startswith(root) and b.root.startswith(root) and a.root != b.root
+
+
+def test_stages_after_a_compaction_stay_active(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pitchlake.plans.merge import STAGED, active_stages, compact, read_stages, stage_rows
+
+    # Made-up base and stages.
+    base = spark.createDataFrame(
+        [("Alba", 1, "P1", "AA", 20, "EU", "€1M", 70, "Club", "€1K", None, None, None)],
+        T.StructType([f for f in STAGED.fields if f.name != "stage_id"]),
+    )
+    stages_root = str(tmp_path / "stages")
+    stage_rows(base.withColumn("stage_id", F.lit(1)), stages_root)
+    compact(spark, base, read_stages(spark, stages_root), str(tmp_path / "keyed_v2"), str(tmp_path / "retired"))
+    stage_rows(base.withColumn("stage_id", F.lit(2)), stages_root)
+    assert [r.stage_id for r in active_stages(spark, stages_root, str(tmp_path / "retired")).collect()] == [2]
