@@ -21,7 +21,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pitchlake.llm.tables import documents, staged
+from pitchlake.llm.tables import documents, join_groups, staged
 from pitchlake.session import RunFolder
 
 _WHITE = r"[\x20\x09-\x0D]+"
@@ -93,7 +93,13 @@ def mark_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("code_points")).alias("rank"), F.col("doc_id"))).alias("stays"),
         F.count("*").alias("group_size"),
     )
-    compared = possible.join(groups, "key").select("doc_id", "key", F.col("stays.doc_id").alias("keep_id"), "group_size")
+    several = F.col("group_size").isNotNull()
+    compared = join_groups(possible, groups.where("group_size > 1"), "key", "doc_id").select(
+        "doc_id",
+        "key",
+        F.when(several, F.col("stays.doc_id")).otherwise(F.col("doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )
     unique = flagged.where("not repeated").select(
         "doc_id", "key", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size")
     )

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitchlake.llm.components import connected_components
 from pitchlake.llm.shingles import band_keys, set_id, shingles, sketch
-from pitchlake.llm.tables import documents, slices, staged
+from pitchlake.llm.tables import documents, join_groups, slices, staged
 from pitchlake.session import RunFolder
 
 SIMILARITY_PERCENT = 85
@@ -148,9 +148,11 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     grouped = rows.join(roots, rows["set_id"] == roots["vertex"], "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")
     )
-    first = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    groups = grouped.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    placed = join_groups(grouped, groups, "root", "doc_id")
+    placed = placed.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
     empty = sketches.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    everything = grouped.join(first, "root").select("doc_id", "n_shingles", "component_id").unionByName(empty)
+    everything = placed.unionByName(empty)
     return everything.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitchlake.session import RunFolder
 
@@ -28,6 +28,17 @@ def staged(spark: SparkSession, df: DataFrame, folder: RunFolder, name: str) ->
     return spark.read.schema(df.schema).parquet(folder.path(name))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, row_id: str, parts: int = 32) -> DataFrame:
+    """Join each row with its group's row, the rows of a group spread over ``parts`` tasks.
+
+    ``groups`` has one row per ``key``. It is repeated for each part, so it should leave
+    out groups of a single row. A group that holds a third of all rows is shared by many tasks.
+    """
+    spread = rows.withColumn("part", F.pmod(F.xxhash64(row_id), F.lit(parts)).cast("int"))
+    repeated = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return spread.join(repeated, [key, "part"], "left").drop("part")
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The same rows in small slices, so that few texts exist as Python objects at once."""
     for batch in batches:
