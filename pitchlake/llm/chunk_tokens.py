@@ -22,11 +22,12 @@ class ChunkEncoder:
 
     ``keeps_spaces`` says how the tokenizer treats white space: if it keeps it, a
     text is cut before each single space between two words, and the space goes
-    with the word that follows; if it drops it, a text is cut at ASCII white space.
-    At most ``max_chunks`` chunks are kept in memory.
+    with the word that follows; if it drops it, a text is cut at ASCII white space. The
+    comma or full stop after a word is a token of its own, so the word is looked up alone.
+    Up to twice ``max_chunks`` chunks are kept in memory; those not seen for long go first.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool, max_chunks: int = 300_000):
+    def __init__(self, path: str, keeps_spaces: bool, max_chunks: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from tokenizers import Tokenizer
 
@@ -36,6 +37,7 @@ class ChunkEncoder:
         self.keeps_spaces = keeps_spaces
         self.max_chunks = max_chunks
         self.known: dict = {}
+        self.older: dict = {}
 
     def _chunks(self, text: str) -> list:
         if not self.keeps_spaces:
@@ -44,16 +46,25 @@ class ChunkEncoder:
             return _BEFORE_SINGLE_SPACE.split(text)
         return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BEFORE_SINGLE_SPACE.split(text)
 
+    def _learn(self, chunks: set) -> None:
+        older = self.older
+        self.known.update((c, older[c]) for c in chunks if c in older)
+        new = list(chunks.difference(self.known))
+        texts = new if self.keeps_spaces else [c.decode("utf-8", "surrogatepass") for c in new]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+
     def encode(self, text: str) -> bytes:
         chunks = self._chunks(text)
-        new = list(set(chunks).difference(self.known))
+        new = set(chunks).difference(self.known)
         if new:
-            if len(self.known) + len(new) > self.max_chunks:
-                self.known = {}
-                new = list(set(chunks))
-            texts = new if self.keeps_spaces else [c.decode("utf-8", "surrogatepass") for c in new]
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            if len(self.known) + 2 * len(new) > self.max_chunks:
+                self.known, self.older = {}, self.known
+                new = set(chunks)
+            marks = (",", ".") if self.keeps_spaces else (b",", b".")
+            marked = {c for c in new if c.endswith(marks) and c[-2:-1].isalpha()}
+            self._learn((new - marked).union(marks, (c[:-1] for c in marked)))
+            self.known.update((c, self.known[c[:-1]] + self.known[c[-1:]]) for c in marked)
         return b"".join(map(self.known.__getitem__, chunks))
 
 
