@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pitchlake.llm.tables import documents, staged
-from pitchlake.llm.text_statistics import text_statistics
+from pitchlake.llm.text_statistics import share, text_statistics
 from pitchlake.session import RunFolder
 
 MIN_WORDS = 50
@@ -28,23 +28,23 @@ MAX_REPEATED_PERCENT = 50
 KEEP_PROBABILITY = 0.5
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
-# Each rule: a share, up to which value it votes good, and from which value it votes bad.
-RULES: dict[str, tuple[Column, float, float]] = {
-    "symbols": (_share("n_symbols", "n_words"), 0.05, 0.25),
-    "capitals": (_share("n_capitals", "word_chars"), 0.15, 0.40),
-    "repeats": (_share("n_repeat_words", "n_words"), 0.25, 0.50),
-    "marked_words": (_share("n_marked_words", "n_words"), 0.10, 0.30),
-    "repeated_lines": (_share("n_dup_lines", "n_words"), 0.01, 0.05),
+# Each rule looks at the share of one statistic in another: up to the first limit it votes
+# good, and from the second one bad.
+RULES: dict[str, tuple[str, str, float, float]] = {
+    "symbols": ("n_symbols", "n_words", 0.05, 0.25),
+    "capitals": ("n_capitals", "word_chars", 0.15, 0.40),
+    "repeats": ("n_repeat_words", "n_words", 0.25, 0.50),
+    "marked_words": ("n_marked_words", "n_words", 0.10, 0.30),
+    "repeated_lines": ("n_dup_lines", "n_words", 0.01, 0.05),
 }
 
 
 def votes() -> list[Column]:
     """One column per rule: 1 for bad, 0 for good, null for no vote."""
-    return [F.when(share <= good, 0).when(share >= bad, 1).alias(name) for name, (share, good, bad) in RULES.items()]
+    return [
+        F.when(share(part, whole) <= good, 0).when(share(part, whole) >= bad, 1).alias(name)
+        for name, (part, whole, good, bad) in RULES.items()
+    ]
 
 
 def estimate_rules(patterns: list[tuple[tuple[int | None, ...], int]], rounds: int = 50) -> tuple[float, list[tuple[float, float]]]:

@@ -26,7 +26,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pitchlake.llm.tables import documents, staged
-from pitchlake.llm.text_statistics import text_statistics
+from pitchlake.llm.text_statistics import share, text_statistics
 from pitchlake.session import RunFolder
 
 TRAINING_ROWS = 20_000
@@ -34,18 +34,15 @@ ACCEPT_SCORE = 0.3
 FOLDS = 5
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
-FEATURES: dict[str, Column] = {
-    "word_length": _share("word_chars", "n_words"),
-    "symbols": _share("n_symbols", "n_words"),
-    "capitals": _share("n_capitals", "word_chars"),
-    "repeats": _share("n_repeat_words", "n_words"),
-    "distinct_words": _share("n_distinct_words", "n_words"),
-    "marked_words": _share("n_marked_words", "n_words"),
-    "repeated_lines": _share("n_dup_lines", "n_words"),
+# Each feature is the share of one statistic in another.
+FEATURES: dict[str, tuple[str, str]] = {
+    "word_length": ("word_chars", "n_words"),
+    "symbols": ("n_symbols", "n_words"),
+    "capitals": ("n_capitals", "word_chars"),
+    "repeats": ("n_repeat_words", "n_words"),
+    "distinct_words": ("n_distinct_words", "n_words"),
+    "marked_words": ("n_marked_words", "n_words"),
+    "repeated_lines": ("n_dup_lines", "n_words"),
 }
 
 _SPLIT = re.compile(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
@@ -84,7 +81,7 @@ def fit_score(statistics: DataFrame, labels: DataFrame) -> Column:
     """Learn from ``labels`` (doc_id, quality) and return the score as an expression of ``FEATURES``."""
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     sample = statistics.join(known.dropDuplicates(["doc_id"]), "doc_id").orderBy(F.xxhash64("doc_id")).limit(TRAINING_ROWS)
-    sample = sample.select(F.col("quality").cast("double").alias("label"), *(c.alias(n) for n, c in FEATURES.items()))
+    sample = sample.select(F.col("quality").cast("double").alias("label"), *(share(*f).alias(n) for n, f in FEATURES.items()))
     sample = sample.repartition(6).cache()
     counts = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(counts) < 2:
@@ -103,9 +100,9 @@ def fit_score(statistics: DataFrame, labels: DataFrame) -> Column:
     sample.unpersist()
 
     odds = F.lit(float(fitted.intercept))
-    for rule, share in zip(rules, fitted.coefficients.toArray().tolist()):
-        if not math.isclose(share, 0.0, abs_tol=1e-9):
-            odds = odds + rule.column() * share
+    for rule, factor in zip(rules, fitted.coefficients.toArray().tolist()):
+        if not math.isclose(factor, 0.0, abs_tol=1e-9):
+            odds = odds + rule.column() * factor
     return 1 / (1 + F.exp(-odds))
 
 
@@ -113,7 +110,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) ->
     """doc_id, held_out, score and predicted quality of every document."""
     statistics = staged(spark, text_statistics(docs), RunFolder(spark, "rule-ensemble"), "statistics")
     score = fit_score(statistics, labels)
-    features = statistics.select("doc_id", *(c.alias(n) for n, c in FEATURES.items()))
+    features = statistics.select("doc_id", *(share(*f).alias(n) for n, f in FEATURES.items()))
     scored = features.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT_SCORE).cast("int"))
 

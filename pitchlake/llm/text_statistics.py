@@ -29,6 +29,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def share(part: str, whole: str) -> Column:
+    """One statistic as a share of another; 0 where there is nothing."""
+    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
+
+
 def _without(text: Column, pattern: str) -> Column:
     return F.char_length(F.regexp_replace(text, pattern, "")).cast("bigint")
 
