@@ -48,11 +48,11 @@ def row_count(df: DataFrame, alias: str = "rows") -> DataFrame:
 def count_failing(df: DataFrame, checks: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
     """Number of rows failing each check, as one row per (keys..., check).
 
-    Every check is counted in the same single pass (a conditional sum per
+    Every check is counted in the same single pass (a conditional count per
     check), and the wide row is then unpivoted, so checks with no failing row
     still appear with 0.
     """
     counts = df.groupBy(*keys).agg(
-        *[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name) for name, cond in checks.items()]
+        *[F.count_if(cond).alias(name) for name, cond in checks.items()]
     )
     return counts.unpivot(list(keys), list(checks), "check", "failing_lines")

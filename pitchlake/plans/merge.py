@@ -16,6 +16,8 @@ questions asked of it live in :mod:`pitchlake.plans.timeline`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
@@ -163,8 +165,9 @@ def file_batch(spark: SparkSession, tables_dir: str, file_name: str | None) -> D
     return kept_rows(enrich_changes(spark, changes.where(F.col("file_name") == name), tables_dir))
 
 
-def build_base(spark: SparkSession, tables_dir: str, run: RunFolder) -> DataFrame:
-    return store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), run.path("keyed"))
+def build_base(spark: SparkSession, tables_dir: str, keyed_path: str | None = None) -> DataFrame:
+    """The keyed table stored at ``keyed_path``; without a path, its rows worked out in the plan and not stored."""
+    return read_keyed(spark, keyed_path) if keyed_path else keyed_rows(enriched_players(spark, tables_dir))
 
 
 def all_kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,18 +175,17 @@ def all_kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_by_file(
-    spark: SparkSession, base: DataFrame, kept: DataFrame, files: DataFrame, only: DataFrame | None = None
+    spark: SparkSession, base: DataFrame, kept: DataFrame, files: DataFrame, numbers: DataFrame | None = None
 ) -> DataFrame:
     """Every file's salary changes, staged under the file's delivery number.
 
     ``files`` lists every delivered file (file_name, file_time), including
     files none of whose lines matched a country, so numbering never shifts.
-    With ``only`` (a list of file names) just those files' changes are kept.
+    With ``numbers`` (file_name, stage_id) files keep the numbers given there, and
+    only those files' changes are kept.
     """
-    numbers = file_order(files, "stage_id")
+    numbers = file_order(files, "stage_id") if numbers is None else numbers
     changed = salary_changes(base, kept).withColumn("file_name", F.col(EVENT_FILE))
-    if only is not None:
-        changed = changed.join(only.select("file_name").distinct(), "file_name", "left_semi")
     return join_dimension(changed, numbers, "file_name").select(*STAGED.fieldNames())
 
 
@@ -216,7 +218,7 @@ def merge_file_staged(
 ) -> DataFrame:
     """Stage the salary changes of one delta file as stage ``stage``; the keyed table is not touched."""
     run = RunFolder(spark, "staged")
-    base = build_base(spark, tables_dir, run)
+    base = build_base(spark, tables_dir)
     batch = file_batch(spark, tables_dir, file_name).select(*ENRICHED_COLUMNS)
     staged = changed_rows(batch, base, IDENTITY, ["salary_n"]).withColumn("stage_id", F.lit(stage).cast("int"))
     stage_rows(staged, run.path("stages"))
@@ -225,16 +227,14 @@ def merge_file_staged(
 
 def changed_rows_any_column(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
     """Rows of one delta file that differ from the stored player in any compared column."""
-    run = RunFolder(spark, "changed_any")
-    base = build_base(spark, tables_dir, run)
+    base = build_base(spark, tables_dir)
     batch = file_batch(spark, tables_dir, file_name).select(*ENRICHED_COLUMNS)
     return changed_rows(batch, base, IDENTITY, COMPARED_COLUMNS)
 
 
 def upsert_outcome_counts(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
     """How one delta file's upsert splits: identities updated, inserted and left untouched."""
-    run = RunFolder(spark, "outcome")
-    stored = build_base(spark, tables_dir, run).select(*IDENTITY).withColumn("_stored", F.lit(True))
+    stored = build_base(spark, tables_dir).select(*IDENTITY).withColumn("_stored", F.lit(True))
     batch = file_batch(spark, tables_dir, file_name).select(*IDENTITY).withColumn("_batch", F.lit(True))
     both = stored.join(batch, list(IDENTITY), "full_outer")
     return both.agg(
@@ -251,15 +251,14 @@ def apply_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     makes a continent whose last row was deleted disappear.
     """
     run = RunFolder(spark, "deletes")
-    base = build_base(spark, tables_dir, run)
+    base = build_base(spark, tables_dir)
     deletes = read_table(spark, tables_dir, "player_deletes")
     return store_keyed(spark, apply_deletes(base, deletes, DELETE_KEY), run.path("keyed_v2"))
 
 
 def unmatched_delete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete lines that remove nothing, with the reason: unknown player or wrong continent."""
-    run = RunFolder(spark, "unmatched_deletes")
-    stored = build_base(spark, tables_dir, run)
+    stored = build_base(spark, tables_dir)
     pairs = stored.select(*DELETE_KEY).distinct().withColumn("_pair", F.lit(True))
     ids = stored.select("player_id").distinct().withColumn("_id", F.lit(True))
     deletes = read_table(spark, tables_dir, "player_deletes")
@@ -319,7 +318,7 @@ def incremental_stage_batch(spark: SparkSession, tables_dir: str, target: str |
     """Every delta file's salary changes, each compared with the state before that file."""
     run = RunFolder(spark, "stage_all")
     files = delta_lines(spark, tables_dir).select("file_name", "file_time")
-    staged = staged_by_file(spark, build_base(spark, tables_dir, run), all_kept_rows(spark, tables_dir), files)
+    staged = staged_by_file(spark, build_base(spark, tables_dir), all_kept_rows(spark, tables_dir), files)
     root = target or run.path("stages")
     stage_rows(staged, root)
     return read_stages(spark, root)
@@ -329,13 +328,15 @@ def compact(spark: SparkSession, base: DataFrame, stages: DataFrame, target: str
     """Fold staged rows into the base: each staged identity takes its newest stage's row.
 
     The new base is written to ``target`` and the folded stage numbers are
-    recorded in ``retired`` so that readers of the stages skip them. Rerunning
-    with the same inputs writes the same table and record.
+    recorded in ``retired`` so that readers of the stages skip them. Each
+    compaction adds its own record, named after ``target``, and leaves earlier
+    ones alone; rerunning it writes the same table and record.
     """
     folded = merge_on_read(base.select(*ENRICHED_COLUMNS), stages, IDENTITY)
     table = store_keyed(spark, folded, target)
     record = stages.select("stage_id").distinct().withColumn("base_path", F.lit(target))
-    write_parquet(record.coalesce(1), retired, mode="overwrite")
+    name = hashlib.sha256(target.encode()).hexdigest()[:16]
+    write_parquet(record.coalesce(1), f"{retired}/compaction={name}")
     return table
 
 
@@ -349,7 +350,7 @@ def active_stages(spark: SparkSession, stages_root: str, retired: str) -> DataFr
 def compact_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every delta file's salary changes, then fold them into a fresh base table."""
     run = RunFolder(spark, "compact")
-    base = build_base(spark, tables_dir, run)
+    base = build_base(spark, tables_dir)
     files = delta_lines(spark, tables_dir).select("file_name", "file_time")
     stage_rows(staged_by_file(spark, base, all_kept_rows(spark, tables_dir), files), run.path("stages"))
     return compact(spark, base, read_stages(spark, run.path("stages")), run.path("keyed_v2"), run.path("retired"))
@@ -387,10 +388,23 @@ def merge_pending_files(
     return read_keyed(spark, keyed_path)
 
 
-def initialize_then_merge(spark: SparkSession, tables_dir: str, initialize: bool = True) -> DataFrame:
-    """Build the keyed table, merge every delta file in delivery order, record the files."""
+def initialize_then_merge(
+    spark: SparkSession,
+    tables_dir: str,
+    initialize: bool = True,
+    keyed_path: str | None = None,
+    ledger_path: str | None = None,
+) -> DataFrame:
+    """Build the keyed table, merge every delta file in delivery order, record the files.
+
+    With ``initialize=False`` the table stored at ``keyed_path`` is kept, and only
+    files that the ledger at ``ledger_path`` doesn't list are merged into it.
+    """
+    if not initialize and not (keyed_path and ledger_path):
+        raise ValueError("merging into an existing table needs its keyed_path and ledger_path")
     run = RunFolder(spark, "service")
-    return merge_pending_files(spark, tables_dir, run.path("keyed"), run.path("ledger"), initialize)
+    keyed_path, ledger_path = keyed_path or run.path("keyed"), ledger_path or run.path("ledger")
+    return merge_pending_files(spark, tables_dir, keyed_path, ledger_path, initialize)
 
 
 def register_keyed_table(spark: SparkSession, tables_dir: str, name: str = "keyed_players") -> DataFrame:
@@ -408,7 +422,7 @@ def staged_read_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     stage of each identity winning. The base files are never rewritten.
     """
     run = RunFolder(spark, "read_view")
-    base = build_base(spark, tables_dir, run)
+    base = build_base(spark, tables_dir)
     files = delta_lines(spark, tables_dir).select("file_name", "file_time")
     stage_rows(staged_by_file(spark, base, all_kept_rows(spark, tables_dir), files), run.path("stages"))
     return merge_on_read(base, read_stages(spark, run.path("stages")), IDENTITY)
@@ -423,8 +437,7 @@ def staged_read_with_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     file stages its (player id, continent) keys. Readers take the newest
     stage of each identity unless a later delete stage covers it.
     """
-    run = RunFolder(spark, "read_view_deletes")
-    base = build_base(spark, tables_dir, run)
+    base = build_base(spark, tables_dir)
     deletes = read_table(spark, tables_dir, "player_deletes")
     files = (
         delta_lines(spark, tables_dir)

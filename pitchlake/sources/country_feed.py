@@ -15,6 +15,8 @@ def country_rows(feed: DataFrame, body: str = "body") -> DataFrame:
     an array holding other values, broken JSON) contributes no rows. Repeated
     elements stay repeated, and ``page_no`` tells where each came from.
     """
-    is_array = F.col(body).rlike(r"^\s*\[")
-    parsed = F.when(is_array, F.from_json(F.col(body), T.ArrayType(COUNTRY_ELEMENT)))
+    is_array = F.col(body).rlike(r"^\s*\[[\s\S]*\]\s*$")
+    elements = F.from_json(F.col(body), T.ArrayType(T.StringType()))
+    all_objects = F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False)))
+    parsed = F.when(is_array & all_objects, F.from_json(F.col(body), T.ArrayType(COUNTRY_ELEMENT)))
     return feed.select("page_no", F.inline(parsed))

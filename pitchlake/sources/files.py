@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -41,9 +41,15 @@ _CSV_READ = {
 }
 
 
+def _writer(df: DataFrame, mode: str, overwrite: str = "static") -> DataFrameWriter:
+    """A writer whose overwrite replaces the whole table unless asked otherwise, whatever the session's default."""
+    options = {"maxRecordsPerFile": MAX_RECORDS_PER_FILE, "partitionOverwriteMode": overwrite}
+    return df.write.mode(mode).options(**options)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a result, replacing an earlier one by default."""
-    df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+    _writer(df, mode).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -69,10 +75,7 @@ def write_partitioned_parquet(
     overwrite replaces only the partitions present in ``df`` and leaves the
     others untouched.
     """
-    writer = df.write.mode(mode).partitionBy(column).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    _writer(df, mode, "dynamic" if dynamic else "static").partitionBy(column).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
@@ -119,13 +122,7 @@ def write_partitioned_csv(
     """
     if values is not None:
         df = df.where(F.col(column).isin(list(values)))
-    (
-        df.write.mode(mode)
-        .partitionBy(column)
-        .options(**_CSV_WRITE)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .csv(path)
-    )
+    _writer(df, mode).partitionBy(column).options(**_CSV_WRITE).csv(path)
 
 
 def _typed(col: str, dtype: T.DataType):
@@ -141,9 +138,14 @@ def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType, c
 
     Columns are read as text and typed by name, because a declared CSV schema
     binds by position and would silently mislabel files whose header order
-    differs.
+    differs. An export without rows has no files and reads as an empty table.
     """
-    raw = spark.read.options(**_CSV_READ).csv(path)
+    try:
+        raw = spark.read.options(**_CSV_READ).csv(path)
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err.getCondition() or err):
+            return spark.createDataFrame([], schema)
+        raise
     return raw.select(*[_typed(f.name, f.dataType) for f in schema.fields])
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.schemas import RAW_TABLES
 
+INPUT_PARTITIONS = "spark.pitchlake.inputPartitions"
 # Tables that grow with the data set; the country list has a fixed size.
 GROWING_TABLES = frozenset({"player_feed", "player_changes", "player_deletes", "student_scores"})
 
@@ -13,21 +14,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer splits than there are cores.
+    """Deal a scan into as many partitions as the setting ``spark.pitchlake.inputPartitions`` names.
 
-    A delivery that is a single file with one row group scans as one task, and
-    every row-level step after it (parsing, the dimension join) would then run
-    on one core. A round-robin repartition fixes that for small inputs. A large
-    input already has more splits than the cluster has cores, so this never
-    adds a shuffle to it.
+    Without the setting a scan keeps its own splits and no shuffle is added. It helps
+    where a delivery is one small file, whose rows would all be worked on by one core.
     """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

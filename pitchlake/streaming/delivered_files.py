@@ -24,6 +24,7 @@ from pitchlake.operators.keyed import apply_deletes, upsert_partitions
 from pitchlake.plans.ingest import countries, enrich_players, enriched_players
 from pitchlake.plans.merge import (
     DELETE_KEY,
+    file_order,
     keyed_rows,
     kept_rows,
     newest_across_files,
@@ -238,9 +239,9 @@ def stage_delta_stream(
     The base table is never rewritten. Each file is compared with the state
     before it: the base upserted with all earlier files. Earlier files' kept
     rows are kept in ``kept_log`` (one folder per batch) and only those of the
-    identities in the current batch are read back. Stage numbers come from the
-    order of all files recorded so far plus the batch's own, so they are the
-    same however the files were split into batches and after a restart.
+    identities in the current batch are read back. A batch's files are numbered
+    in delivery order after all files recorded before, so a file that arrives late
+    takes the next number and never that of another file, also after a restart.
     """
 
     def apply(lines: DataFrame, batch_id: int) -> None:
@@ -258,8 +259,10 @@ def stage_delta_stream(
             else earlier_log.where(F.col("batch") < batch_id).drop("batch").join(identities, list(IDENTITY), "left_semi")
         )
         base = read_keyed(session, base_path).join(identities, list(IDENTITY), "left_semi")
-        all_files = known.unionByName(batch_files)
-        stage_rows(staged_by_file(session, base, earlier.unionByName(kept), all_files, only=batch_files), stages_root)
+        # A file's number is given once: those of earlier batches are never dealt again.
+        order = file_order(batch_files, "stage_id")
+        numbers = order.withColumn("stage_id", (F.col("stage_id") + known.count()).cast("int"))
+        stage_rows(staged_by_file(session, base, earlier.unionByName(kept), batch_files, numbers), stages_root)
         write_parquet(kept, f"{kept_log}/batch={batch_id}")
         _write_ledger(processed_files(enriched, lines), ledger, batch_id)
         kept.unpersist()

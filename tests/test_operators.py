@@ -202,11 +202,13 @@ def test_upsert_removes_its_own_staging_copy(spark, tmp_path):
     assert [tuple(r) for r in read_partitioned(spark, path, schema, "p").collect()] == [(1, "b", "EU")]
 
 
-def test_spread_only_adds_a_shuffle_to_inputs_with_few_splits(spark, tmp_path):
-    from pitchlake.sources.tables import spread
+def test_inputs_are_spread_only_where_the_setting_asks_for_it(spark):
+    from pitchlake.sources.tables import INPUT_PARTITIONS, spread
 
-    cores = spark.sparkContext.defaultParallelism
     few = spark.range(10).coalesce(1)
-    assert spread(spark, few).rdd.getNumPartitions() == cores
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread(spark, many) is many
+    assert spread(spark, few) is few
+    spark.conf.set(INPUT_PARTITIONS, "3")
+    try:
+        assert spread(spark, few).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)

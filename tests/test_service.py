@@ -5,6 +5,7 @@ from __future__ import annotations
 from pitchlake.plans.merge import merge_pending_files, read_keyed
 from pitchlake.sources.files import read_parquet
 from pitchlake.schemas import ENRICHED_COLUMNS
+import pytest
 from pyspark.sql import types as T
 
 LEDGER = T.StructType(
@@ -100,3 +101,17 @@ def test_stages_after_a_compaction_stay_active(spark, tmp_path):
     compact(spark, base, read_stages(spark, stages_root), str(tmp_path / "keyed_v2"), str(tmp_path / "retired"))
     stage_rows(base.withColumn("stage_id", F.lit(2)), stages_root)
     assert [r.stage_id for r in active_stages(spark, stages_root, str(tmp_path / "retired")).collect()] == [2]
+    # A second compaction folds stage 2 and leaves the record of the first one alone.
+    newer = active_stages(spark, stages_root, str(tmp_path / "retired"))
+    compact(spark, base, newer, str(tmp_path / "keyed_v3"), str(tmp_path / "retired"))
+    assert active_stages(spark, stages_root, str(tmp_path / "retired")).isEmpty()
+
+
+def test_merging_into_an_existing_table_keeps_it(spark, data_root, tmp_path):
+    from pitchlake.plans.merge import initialize_then_merge
+
+    paths = {"keyed_path": str(tmp_path / "keyed"), "ledger_path": str(tmp_path / "ledger")}
+    built = rows(initialize_then_merge(spark, f"{data_root}/sf0.001", **paths))
+    assert rows(initialize_then_merge(spark, f"{data_root}/sf0.001", initialize=False, **paths)) == built
+    with pytest.raises(ValueError):
+        initialize_then_merge(spark, f"{data_root}/sf0.001", initialize=False)

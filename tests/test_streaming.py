@@ -184,6 +184,23 @@ def test_stage_stream_numbers_files_and_compares_with_state_before(spark, countr
     assert sorted_rows(read_keyed(spark, base_path)) == before
 
 
+def test_a_late_file_leaves_the_stages_of_other_files_alone(spark, countries, base_path, tmp_path):
+    inbox, stages = str(tmp_path / "inbox"), str(tmp_path / "stages")
+    os.makedirs(inbox)
+    args = (countries, base_path, stages, str(tmp_path / "log"), str(tmp_path / "ledger"), str(tmp_path / "cp"))
+    first, late, third = DELTAS[:3]
+    for name, day, rows in (first, third):
+        land(spark, tmp_path, inbox, name, delta(name, day, rows), PLAYER_CHANGES, ts(day, 6))
+    stage_delta_stream(spark, inbox, *args)
+    before = {tuple(r) for r in read_stages(spark, stages).collect()}
+    name, day, rows = late
+    land(spark, tmp_path, inbox, name, delta(name, day, rows), PLAYER_CHANGES, ts(third[1], 12))
+    stage_delta_stream(spark, inbox, *args)
+    after = {tuple(r) for r in read_stages(spark, stages).collect()}
+    assert before and before <= after
+    assert {r[-1] for r in after - before} <= {3}
+
+
 def test_delete_stream_versions_and_empties_partitions(spark, base_path, tmp_path):
     inbox = str(tmp_path / "inbox")
     os.makedirs(inbox)
