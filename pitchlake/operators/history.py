@@ -128,6 +128,13 @@ def versions(
     return _internal(out.drop("_order", "_next_delete"))
 
 
+def with_last_delete(events: DataFrame, delete_keys: Sequence[str], column: str = "_last_delete") -> DataFrame:
+    """Row events only, each with the place of the last delete before it that covers its key (null: none)."""
+    before = Window.partitionBy(*delete_keys).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = _with_order(events).withColumn(column, F.max(F.when(F.col(DELETED), F.col("_order"))).over(before))
+    return ordered.where(~F.col(DELETED)).drop("_order")
+
+
 def with_previous(events: DataFrame, keys: Sequence[str], columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Each event with the named columns of the key's previous event and ``_has_prev``.
 

@@ -24,6 +24,7 @@ from pitchlake.sources.country_feed import country_rows
 from pitchlake.sources.files import (
     read_partitioned,
     read_partitioned_csv,
+    read_players_csv,
     scan_partitions,
     write_partitioned_csv,
     write_partitioned_parquet,
@@ -130,10 +131,16 @@ def cast_player_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_enriched_players(spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "errorifexists") -> DataFrame:
-    """Build and store the enriched players table; return its stored rows."""
+def ingest_enriched_players(
+    spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "errorifexists", players_csv: str | None = None
+) -> DataFrame:
+    """Build and store the enriched players table; return its stored rows.
+
+    With ``players_csv`` the player lines come from that header CSV file or folder.
+    """
     path = target or RunFolder(spark, "ingest").path("players")
-    return write_enriched(spark, enriched_players(spark, tables_dir), path, mode=mode)
+    lines = read_players_csv(spark, players_csv) if players_csv else read_table(spark, tables_dir, "player_feed")
+    return write_enriched(spark, enrich_players(lines, countries(spark, tables_dir)), path, mode=mode)
 
 
 def write_continent_csv(spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "errorifexists") -> DataFrame:

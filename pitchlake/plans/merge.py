@@ -21,7 +21,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from pitchlake.operators.history import EVENT_FILE, timeline, with_previous
+from pitchlake.operators.history import EVENT_FILE, timeline, with_last_delete, with_previous
 from pitchlake.operators.joins import changed_rows, differs, join_dimension
 from pitchlake.operators.keyed import (
     apply_deletes,
@@ -134,16 +134,21 @@ def history(base: DataFrame, kept: DataFrame, deletes: DataFrame | None = None)
     return timeline(base.select(*ENRICHED_COLUMNS), changes, dels)
 
 
-def salary_changes(base: DataFrame, kept: DataFrame) -> DataFrame:
+def salary_changes(base: DataFrame, kept: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
     """Delta rows whose identity was already stored and whose salary differs from it.
 
     The state a file is compared with is the base upserted with all earlier
-    files; deletes do not take part. Carries the previous salary and time as
+    files. With ``deletes``, a row that brings a deleted identity back counts as a
+    change even if its salary is the same. Carries the previous salary and time as
     ``prev_salary_n`` and ``prev_last_update_time``.
     """
-    events = with_previous(history(base, kept), IDENTITY, ("salary_n", "last_update_time"))
-    from_files = events.where(F.col(EVENT_FILE).isNotNull() & F.col("_has_prev"))
-    return from_files.where(differs(F.col("salary_n"), F.col("prev_salary_n")))
+    events, compared = history(base, kept, deletes), ("salary_n", "last_update_time")
+    changed = differs(F.col("salary_n"), F.col("prev_salary_n"))
+    if deletes is not None:
+        events, compared = with_last_delete(events, DELETE_KEY), (*compared, "_last_delete")
+        changed = changed | ~F.col("_last_delete").eqNullSafe(F.col("prev__last_delete"))
+    events = with_previous(events, IDENTITY, compared)
+    return events.where(F.col(EVENT_FILE).isNotNull() & F.col("_has_prev") & changed)
 
 
 def stage_rows(staged: DataFrame, root: str) -> None:
@@ -420,6 +425,8 @@ def staged_read_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every delta file's salary changes are staged under the file's delivery
     number; readers combine the base (stage 0) with all stages, the newest
     stage of each identity winning. The base files are never rewritten.
+    Stages hold changes of known players only: a player whom a delta file
+    brings for the first time appears once a later file changes the salary.
     """
     run = RunFolder(spark, "read_view")
     base = build_base(spark, tables_dir)
@@ -435,7 +442,8 @@ def staged_read_with_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     delta before a delete at the same time, then file name). Salary stages
     come from the delta files as in :func:`staged_read_view`; each delete
     file stages its (player id, continent) keys. Readers take the newest
-    stage of each identity unless a later delete stage covers it.
+    stage of each identity unless a later delete stage covers it. A player who
+    is deleted and delivered again is staged again, whatever the salary.
     """
     base = build_base(spark, tables_dir)
     deletes = read_table(spark, tables_dir, "player_deletes")
@@ -448,7 +456,10 @@ def staged_read_with_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     order = Window.orderBy(F.asc_nulls_last("file_time"), "kind", F.asc_nulls_last("file_name"))
     numbers = files.select("file_name", "kind", F.row_number().over(order).cast("int").alias("stage_id"))
-    changed = salary_changes(base, all_kept_rows(spark, tables_dir)).withColumn("file_name", F.col(EVENT_FILE))
+    # A file arrives once: all its lines take the time that it is numbered by.
+    times = files.where(F.col("kind") == 1).select("file_name", "file_time")
+    deletes = join_dimension(deletes.drop("file_time"), times, "file_name")
+    changed = salary_changes(base, all_kept_rows(spark, tables_dir), deletes).withColumn("file_name", F.col(EVENT_FILE))
     salary_stages = join_dimension(changed, numbers.where(F.col("kind") == 0).drop("kind"), "file_name")
     delete_stages = join_dimension(
         deletes.select("file_name", *DELETE_KEY), numbers.where(F.col("kind") == 1).drop("kind"), "file_name"

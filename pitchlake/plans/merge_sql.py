@@ -197,11 +197,19 @@ FROM lines l LEFT JOIN made m USING (file_name)"""
 
 STAGED_READ_VIEW_SQL = COMPACT_STAGES_SQL
 
-CONTINENT_MOVES_SQL = f"""WITH {BASE_CTE}
-SELECT k.player_id, k.file_name, b.continent AS from_continent, b.country_code AS from_country_code,
+CONTINENT_MOVES_SQL = f"""WITH {BASE_CTE}, {_FILE_NUMBERS},
+first_seen AS (
+  SELECT {_IDENTITY}, MIN(pos) AS pos FROM (
+    SELECT {_IDENTITY}, 0 AS pos FROM base
+    UNION ALL
+    SELECT {_IDENTITY}, stage_id FROM kept JOIN file_numbers USING (file_name))
+  GROUP BY {_IDENTITY}
+)
+SELECT k.player_id, f.file_name, b.continent AS from_continent, b.country_code AS from_country_code,
        k.continent AS to_continent, k.country_code AS to_country_code
-FROM (SELECT * FROM kept ANTI JOIN base USING ({_IDENTITY})) k
-JOIN base b ON b.player_id = k.player_id AND b.continent <> k.continent"""
+FROM first_seen k
+JOIN first_seen b ON b.player_id = k.player_id AND b.continent <> k.continent AND b.pos < k.pos
+JOIN file_numbers f ON f.stage_id = k.pos"""
 
 CLUB_SALARY_TREND_SQL = f"""WITH {_WITH_PREVIOUS}, {_FILE_NUMBERS},
 files AS (
@@ -211,6 +219,7 @@ files AS (
 ev AS (
   SELECT r.*, COALESCE(n.stage_id, 0) AS pos,
          lag(club) OVER (PARTITION BY {_IDENTITY} ORDER BY COALESCE(n.stage_id, 0)) AS prev_club,
+         lag(salary_n) OVER (PARTITION BY {_IDENTITY} ORDER BY COALESCE(n.stage_id, 0)) AS prev_pay,
          row_number() OVER (PARTITION BY {_IDENTITY} ORDER BY COALESCE(n.stage_id, 0)) AS nth
   FROM row_events r LEFT JOIN file_numbers n ON r.f = n.file_name
 ),
@@ -222,10 +231,13 @@ state AS (
 totals AS (
   SELECT step, club, COUNT(*) AS players, SUM(COALESCE(salary_n, 0)) AS total FROM state GROUP BY step, club
 ),
+effective AS (
+  SELECT * FROM ev WHERE nth = 1 OR club IS DISTINCT FROM prev_club OR salary_n IS DISTINCT FROM prev_pay
+),
 touched AS (
-  SELECT pos AS step, club FROM ev
+  SELECT pos AS step, club FROM effective
   UNION
-  SELECT pos, prev_club FROM ev WHERE nth > 1
+  SELECT pos, prev_club FROM effective WHERE nth > 1
 )
 SELECT f.file_name, f.file_time, t.club, COALESCE(s.players, 0) AS players,
        CAST(COALESCE(s.total, 0) AS DOUBLE) AS total_salary
@@ -240,9 +252,20 @@ numbers AS (
     UNION ALL
     SELECT file_name, 1, MIN(file_time) FROM player_deletes GROUP BY file_name)
 ),
+delete_stages AS (
+  SELECT DISTINCT d.player_id, d.continent, n.stage_id
+  FROM player_deletes d JOIN numbers n ON d.file_name = n.file_name AND n.kind = 1
+),
+numbered AS (
+  SELECT o.*, COALESCE(n.stage_id, 0) AS stage_id,
+         lag(COALESCE(n.stage_id, 0)) OVER (PARTITION BY {_IDENTITY} ORDER BY COALESCE(n.stage_id, 0)) AS prev_stage
+  FROM ordered o LEFT JOIN numbers n ON o.f = n.file_name AND n.kind = 0
+),
 staged AS (
-  SELECT o.*, n.stage_id FROM ordered o JOIN numbers n ON o.f = n.file_name AND n.kind = 0
-  WHERE o.f IS NOT NULL AND o.pos > 1 AND o.salary_n IS DISTINCT FROM o.prev_salary
+  SELECT * FROM numbered o
+  WHERE o.f IS NOT NULL AND o.pos > 1 AND (o.salary_n IS DISTINCT FROM o.prev_salary OR EXISTS (
+    SELECT 1 FROM delete_stages d WHERE d.player_id = o.player_id AND d.continent = o.continent
+      AND d.stage_id > o.prev_stage AND d.stage_id < o.stage_id))
 ),
 candidates AS (
   SELECT {ENRICHED_COLUMNS_SQL}, 0 AS stage_id FROM base

@@ -17,13 +17,18 @@ from pitchlake.operators.ranking import top_k, top_k_per_group
 from pitchlake.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group
 from pitchlake.plans.ingest import enriched_players
 from pitchlake.plans.summary import build_summary
+from pitchlake.schemas import SUMMARY
 from pitchlake.session import RunFolder
+from pitchlake.sources.catalog import sql_over_views
 from pitchlake.sources.files import read_parquet, write_parquet
 
 # Blocs compared by the bloc report: label and member continents, in the
 # order that wins a tie.
 BLOCS = (("America", ("SA", "NA")), ("Europe", ("EU",)))
 
+YOUNG_PLAYERS_QUERY = """SELECT continent, country_name, COUNT(DISTINCT player_id) AS players, MAX(fifa_score) AS best_score
+FROM players_now WHERE age <= 21 GROUP BY continent, country_name"""
+
 
 def _by_total(total: str, label: str, *then: str) -> list[Column]:
     return [F.desc_nulls_last(total), F.asc_nulls_last(label), *[F.asc_nulls_last(c) for c in then]]
@@ -112,36 +117,53 @@ def focus_vs_rival(totals: DataFrame, focus: str = "EU") -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _stored_summary(spark: SparkSession, tables_dir: str, run: RunFolder) -> DataFrame:
-    return build_summary(spark, tables_dir, run.path("summary"))
+# The report jobs read the summary stored at ``summary_path`` and replace the report at
+# ``target``. Without these paths they build the summary and write to a fresh folder.
+
+
+def _stored_summary(spark: SparkSession, tables_dir: str, run: RunFolder, summary_path: str | None = None) -> DataFrame:
+    return read_parquet(spark, summary_path, SUMMARY) if summary_path else build_summary(spark, tables_dir, run.path("summary"))
 
 
-def top_countries_by_salary(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def top_countries_by_salary(
+    spark: SparkSession, tables_dir: str, k: int = 3, summary_path: str | None = None, target: str | None = None
+) -> DataFrame:
     """Report and store the k countries whose players earn the most in total."""
     run = RunFolder(spark, "top_countries")
-    report = top_countries(_stored_summary(spark, tables_dir, run), k)
-    return store_report(spark, report, run.path("top_countries"), _by_total("total_value", "country_name"))
+    report = top_countries(_stored_summary(spark, tables_dir, run, summary_path), k)
+    return store_report(spark, report, target or run.path("top_countries"), _by_total("total_value", "country_name"))
 
 
-def top_clubs_by_salary(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def top_clubs_by_salary(
+    spark: SparkSession, tables_dir: str, k: int = 5, summary_path: str | None = None, target: str | None = None
+) -> DataFrame:
     """Report and store the k clubs whose players earn the most in total."""
     run = RunFolder(spark, "top_clubs")
-    report = top_clubs(_stored_summary(spark, tables_dir, run), k)
-    return store_report(spark, report, run.path("top_clubs"), _by_total("total_value", "club"))
+    report = top_clubs(_stored_summary(spark, tables_dir, run, summary_path), k)
+    return store_report(spark, report, target or run.path("top_clubs"), _by_total("total_value", "club"))
 
 
-def most_valuable_club(spark: SparkSession, tables_dir: str) -> DataFrame:
+def most_valuable_club(
+    spark: SparkSession, tables_dir: str, summary_path: str | None = None, target: str | None = None
+) -> DataFrame:
     """Report and store the club whose players have the highest total market value."""
     run = RunFolder(spark, "most_valuable_club")
-    report = most_valuable(_stored_summary(spark, tables_dir, run), 1)
-    return store_report(spark, report, run.path("most_valuable_club"), _by_total("total_value", "club"))
+    report = most_valuable(_stored_summary(spark, tables_dir, run, summary_path), 1)
+    return store_report(spark, report, target or run.path("most_valuable_club"), _by_total("total_value", "club"))
 
 
-def best_bloc(spark: SparkSession, tables_dir: str) -> DataFrame:
+def best_bloc(
+    spark: SparkSession, tables_dir: str, summary_path: str | None = None, target: str | None = None
+) -> DataFrame:
     """Report and store whichever of America and Europe has the greater player value."""
     run = RunFolder(spark, "best_bloc")
-    report = best_bloc_of(_stored_summary(spark, tables_dir, run))
-    return store_report(spark, report, run.path("best_bloc"), [F.desc_nulls_last("total_value")])
+    report = best_bloc_of(_stored_summary(spark, tables_dir, run, summary_path))
+    return store_report(spark, report, target or run.path("best_bloc"), [F.desc_nulls_last("total_value")])
+
+
+def query_players(spark: SparkSession, tables_dir: str, query: str = YOUNG_PLAYERS_QUERY) -> DataFrame:
+    """Answer an analyst's SQL over the enriched players, named ``players_now``; by default the young players per country."""
+    return sql_over_views(spark, {"players_now": enriched_players(spark, tables_dir)}, query)
 
 
 def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the summary and report jobs return."""
 
-from pitchlake.plans.ingest_sql import ENRICHED_CTE, legacy_text, trimmed
+from pitchlake.plans.ingest_sql import ENRICHED_CTE, ENRICHED_PLAYERS_SQL, legacy_text, trimmed
 
 SUMMARY_CTE = f"""{ENRICHED_CTE},
 summary AS (
@@ -113,3 +113,7 @@ ORDER BY total_value DESC NULLS LAST, continent LIMIT 1"""
 CLUB_CONTINENT_SPREAD_SQL = f"""WITH {ENRICHED_CTE}
 SELECT club, COUNT(DISTINCT continent) AS continents, CAST(SUM(salary_n) AS DOUBLE) AS total_salary
 FROM enriched WHERE club IS NOT NULL GROUP BY club HAVING COUNT(DISTINCT continent) >= 2"""
+
+YOUNG_PLAYERS_SQL = f"""WITH players_now AS ({ENRICHED_PLAYERS_SQL})
+SELECT continent, country_name, COUNT(DISTINCT player_id) AS players, MAX(fifa_score) AS best_score
+FROM players_now WHERE age <= 21 GROUP BY continent, country_name"""

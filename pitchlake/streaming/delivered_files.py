@@ -9,7 +9,9 @@ instead of adding to it.
 
 A micro-batch may hold several files; they are applied as if one after
 another in delivery order (file time, then file name), so the result does not
-depend on how many files arrive per trigger.
+depend on how many files arrive per trigger. The merge also remembers which file
+each identity was last taken from, so a file that lands late never replaces rows
+of a file that comes after it in that order.
 """
 
 from __future__ import annotations
@@ -59,6 +61,15 @@ _KEPT = T.StructType(
         T.StructField("line_no", T.LongType()),
     ]
 )
+# The file that a batch took each identity's row from.
+_APPLIED = T.StructType(
+    [ENRICHED[name] for name in IDENTITY]
+    + [
+        T.StructField("file_time", T.TimestampNTZType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
 SUMMARY_STATE = T.StructType(
     [
         T.StructField("continent", T.StringType()),
@@ -135,6 +146,16 @@ def read_ledger(spark: SparkSession, ledger: str, schema: T.StructType = LEDGER)
     return spark.createDataFrame([], schema) if found is None else found
 
 
+def _without_outdated(spark: SparkSession, rows: DataFrame, applied: str, batch_id: int) -> DataFrame:
+    """``rows`` without identities that an earlier batch took from a file later in delivery order."""
+    log = read_if_present(spark, applied, _APPLIED)
+    if log is None:
+        return rows
+    source = F.struct("file_time", "file_name")
+    latest = log.where(F.col("batch") < batch_id).groupBy(*IDENTITY).agg(F.max(source).alias("_applied"))
+    return rows.join(latest, list(IDENTITY), "left").where(F.col("_applied").isNull() | (source >= F.col("_applied")))
+
+
 def merge_delta_stream(
     spark: SparkSession,
     inbox: str,
@@ -149,7 +170,7 @@ def merge_delta_stream(
     """Upsert each arriving delta file into the keyed table at ``keyed_path``.
 
     Per batch: enrich the lines, keep each file's newest line per identity,
-    let the last file win across the batch's files, rewrite the touched
+    let the last file win across all files taken so far, rewrite the touched
     continent partitions, and record the files in the ledger. With
     ``summary_path`` the summary is kept current after every batch by
     adding the batch's rows to an exact summary state and subtracting the
@@ -161,7 +182,10 @@ def merge_delta_stream(
         # them is cheaper at scale than caching a large batch.
         session = lines.sparkSession
         enriched = enrich_players(lines, country_list, keep=("file_name", "file_time", "line_no"))
-        merged = newest_across_files(enriched).select(*ENRICHED_COLUMNS)
+        applied = f"{ledger}_applied"
+        newest = _without_outdated(session, newest_across_files(enriched), applied, batch_id)
+        write_parquet(newest.select(*IDENTITY, "file_time", "file_name"), f"{applied}/batch={batch_id}")
+        merged = newest.select(*ENRICHED_COLUMNS)
         state = None
         if summary_path is not None:
             state = _advance_summary_state(session, keyed_path, merged, ledger, summary_path, batch_id)
@@ -182,13 +206,14 @@ def _state_path(summary_path: str, batch_id: int) -> str:
     return f"{summary_path}_state/batch_id={batch_id}"
 
 
-def _state_done(spark: SparkSession, summary_path: str, batch_id: int) -> bool:
-    marker = read_if_present(spark, f"{summary_path}_state_done/batch_id={batch_id}", _STATE_DONE)
+def _is_done(spark: SparkSession, path: str, batch_id: int = 0) -> bool:
+    """Whether the step that writes ``path`` was marked as finished for this batch."""
+    marker = read_if_present(spark, f"{path}_done/batch_id={batch_id}", _STATE_DONE)
     return marker is not None and marker.count() > 0
 
 
-def _mark_state_done(spark: SparkSession, summary_path: str, batch_id: int) -> None:
-    write_parquet(spark.createDataFrame([(batch_id,)], _STATE_DONE), f"{summary_path}_state_done/batch_id={batch_id}")
+def _mark_done(spark: SparkSession, path: str, batch_id: int = 0) -> None:
+    write_parquet(spark.createDataFrame([(batch_id,)], _STATE_DONE), f"{path}_done/batch_id={batch_id}")
 
 
 def _advance_summary_state(
@@ -203,14 +228,14 @@ def _advance_summary_state(
     None is returned and the state is taken from the table after the upsert.
     """
     path = _state_path(summary_path, batch_id)
-    if not _state_done(spark, summary_path, batch_id):
+    if not _is_done(spark, f"{summary_path}_state", batch_id):
         previous = read_ledger(spark, ledger).where(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()["b"]
         if previous is None:
             return None
         state = spark.read.schema(SUMMARY_STATE).parquet(_state_path(summary_path, previous))
         removed = read_keyed(spark, keyed_path).join(merged.select(*IDENTITY), list(IDENTITY), "left_semi")
         write_parquet(shift_state(state, merged, removed), path)
-        _mark_state_done(spark, summary_path, batch_id)
+        _mark_done(spark, f"{summary_path}_state", batch_id)
     return spark.read.schema(SUMMARY_STATE).parquet(path)
 
 
@@ -218,7 +243,7 @@ def _first_summary_state(spark: SparkSession, keyed_path: str, summary_path: str
     """The state after the first batch: aggregated from the table once that batch is applied."""
     path = _state_path(summary_path, batch_id)
     write_parquet(summary_state(read_keyed(spark, keyed_path)), path)
-    _mark_state_done(spark, summary_path, batch_id)
+    _mark_done(spark, f"{summary_path}_state", batch_id)
     return spark.read.schema(SUMMARY_STATE).parquet(path)
 
 
@@ -314,21 +339,28 @@ def all_stages(spark: SparkSession, stages_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 #
-# Each job starts from a freshly loaded keyed table and lets the stream take
-# the delivered files of ``tables_dir``; the stream's checkpoint, ledger and
-# tables live in a fresh folder under the shared checkpoint folder.
+# Each job loads the keyed table and lets the stream take the delivered files of
+# ``tables_dir``. The stream's checkpoint, ledger and tables live in the folder
+# ``state``: a later call with the same folder goes on where the last one stopped and
+# takes new files only. Without it they live in a fresh folder of this call.
 
 
-def _start(spark: SparkSession, tables_dir: str, job: str) -> tuple[RunFolder, str]:
+def _start(spark: SparkSession, tables_dir: str, job: str, state: str | None) -> tuple[RunFolder, str]:
     run = RunFolder(spark, job)
+    if state:
+        run.root = state.rstrip("/")
     keyed = run.path("keyed")
-    store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), keyed)
+    if not _is_done(spark, keyed):
+        store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), keyed)
+        _mark_done(spark, keyed)
     return run, keyed
 
 
-def incremental_file_merge(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def incremental_file_merge(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state: str | None = None
+) -> DataFrame:
     """Upsert every delivered delta file, once and in order, into the keyed table; return the table."""
-    run, keyed = _start(spark, tables_dir, "file_merge")
+    run, keyed = _start(spark, tables_dir, "file_merge", state)
     inbox = exact_glob(table_path(tables_dir, "player_changes"))
     merge_delta_stream(
         spark, inbox, countries(spark, tables_dir), keyed, run.path("ledger"), run.path("checkpoint"), max_files_per_trigger
@@ -336,9 +368,11 @@ def incremental_file_merge(spark: SparkSession, tables_dir: str, max_files_per_t
     return read_keyed(spark, keyed)
 
 
-def incremental_file_stage(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def incremental_file_stage(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state: str | None = None
+) -> DataFrame:
     """Stage every delivered delta file's salary changes under its delivery number; return all stages."""
-    run, keyed = _start(spark, tables_dir, "file_stage")
+    run, keyed = _start(spark, tables_dir, "file_stage", state)
     inbox = exact_glob(table_path(tables_dir, "player_changes"))
     stage_delta_stream(
         spark,
@@ -354,17 +388,21 @@ def incremental_file_stage(spark: SparkSession, tables_dir: str, max_files_per_t
     return all_stages(spark, run.path("stages"))
 
 
-def stream_deletes(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_deletes(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state: str | None = None
+) -> DataFrame:
     """Apply every delivered delete file, once and in order, to the keyed table; return the last version."""
-    run, keyed = _start(spark, tables_dir, "delete_stream")
+    run, keyed = _start(spark, tables_dir, "delete_stream", state)
     inbox = exact_glob(table_path(tables_dir, "player_deletes"))
     delete_stream(spark, inbox, keyed, run.path("versions"), run.path("ledger"), run.path("checkpoint"), max_files_per_trigger)
     return current_delete_version(spark, keyed, run.path("versions"), run.path("ledger"))
 
 
-def stream_summary_refresh(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_summary_refresh(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state: str | None = None
+) -> DataFrame:
     """Keep the summary current while delta files are merged; return the summary after the last file."""
-    run, keyed = _start(spark, tables_dir, "summary_stream")
+    run, keyed = _start(spark, tables_dir, "summary_stream", state)
     inbox = exact_glob(table_path(tables_dir, "player_changes"))
     summary_path = run.path("summary")
     merge_delta_stream(

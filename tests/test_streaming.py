@@ -27,6 +27,7 @@ from pitchlake.sources.country_feed import country_rows
 from pitchlake.streaming.delivered_files import (
     current_delete_version,
     delete_stream,
+    incremental_file_merge,
     merge_delta_stream,
     read_ledger,
     stage_delta_stream,
@@ -243,3 +244,28 @@ def test_merge_stream_reads_csv_deliveries_by_header(spark, countries, base_path
         spark, inbox, countries, base_path, str(tmp_path / "ledger"), str(tmp_path / "cp"), max_files_per_trigger=2, fmt="csv"
     )
     assert sorted_rows(read_keyed(spark, base_path)) == expected
+
+
+def test_merge_stream_gives_one_table_whatever_the_order_of_arrival(spark, countries, base_path, tmp_path):
+    base = read_keyed(spark, base_path)
+    kept = kept_rows(enrich_players(all_rows(spark), countries, keep=("file_name", "file_time", "line_no")))
+    expected = sorted_rows(upsert(base, collapse_files(kept).select(*ENRICHED_COLUMNS), IDENTITY))
+
+    inbox, summary = str(tmp_path / "inbox"), str(tmp_path / "summary")
+    os.makedirs(inbox)
+    # The files land in reverse order and are taken one at a time.
+    for n, (name, day, rows) in enumerate(reversed(DELTAS)):
+        land(spark, tmp_path, inbox, name, delta(name, day, rows), PLAYER_CHANGES, ts(1 + n))
+    merge_delta_stream(
+        spark, inbox, countries, base_path, str(tmp_path / "ledger"), str(tmp_path / "cp"), max_files_per_trigger=1, summary_path=summary
+    )
+    assert sorted_rows(read_keyed(spark, base_path)) == expected
+    stored, rebuilt = spark.read.parquet(summary), summarize(read_keyed(spark, base_path))
+    assert stored.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(stored).count() == 0
+
+
+def test_a_job_resumes_from_its_state_folder(spark, data_root, tmp_path):
+    state = str(tmp_path / "state")
+    first = sorted_rows(incremental_file_merge(spark, f"{data_root}/sf0.001", state=state))
+    assert sorted_rows(incremental_file_merge(spark, f"{data_root}/sf0.001", state=state)) == first
+    assert {r.batch_id for r in read_ledger(spark, f"{state}/ledger").collect()} == {0}
