@@ -10,20 +10,23 @@ from __future__ import annotations
 import functools
 import os
 import re
-
-import numpy as np
+from array import array
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# Marks that are never part of the word before them. Special tokens end in none of these.
+_MARKS = ",.!?:;#$%&*"
 
 
 class ChunkEncoder:
-    """Ids of a text as little-endian unsigned 32-bit integers.
+    """Ids of a text as unsigned 32-bit integers.
 
     ``keeps_spaces`` says how the tokenizer treats white space: if it keeps it, a
     text is cut before each single space between two words, and the space goes
-    with the word that follows; if it drops it, a text is cut at ASCII white space. The
-    comma or full stop after a word is a token of its own, so the word is looked up alone.
+    with the word that follows; if it drops it, a text is cut at ASCII white space.
+    Punctuation after a word is split from it by the tokenizer, so both are looked up
+    alone. A tokenizer that ignores case gets texts in lower case, unless that could
+    make or break one of its special tokens.
     Up to twice ``max_chunks`` chunks are kept in memory; those not seen for long go first.
     """
 
@@ -35,13 +38,19 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keeps_spaces = keeps_spaces
+        self.marks = _MARKS if keeps_spaces else _MARKS.encode()
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_chunks = max_chunks
         self.known: dict = {}
         self.older: dict = {}
 
     def _chunks(self, text: str) -> list:
         if not self.keeps_spaces:
-            return text.encode("utf-8", "surrogatepass").split()
+            raw = text.encode("utf-8", "surrogatepass")
+            low = raw.lower() if self.ignores_case else raw
+            return (raw if any(token in low for token in self.special) else low).split()
         if _DOUBLE_SPACE.search(text):
             return _BEFORE_SINGLE_SPACE.split(text)
         return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BEFORE_SINGLE_SPACE.split(text)
@@ -52,7 +61,7 @@ class ChunkEncoder:
         new = list(chunks.difference(self.known))
         texts = new if self.keeps_spaces else [c.decode("utf-8", "surrogatepass") for c in new]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
 
     def encode(self, text: str) -> bytes:
         chunks = self._chunks(text)
@@ -61,10 +70,10 @@ class ChunkEncoder:
             if len(self.known) + 2 * len(new) > self.max_chunks:
                 self.known, self.older = {}, self.known
                 new = set(chunks)
-            marks = (",", ".") if self.keeps_spaces else (b",", b".")
-            marked = {c for c in new if c.endswith(marks) and c[-2:-1].isalpha()}
-            self._learn((new - marked).union(marks, (c[:-1] for c in marked)))
-            self.known.update((c, self.known[c[:-1]] + self.known[c[-1:]]) for c in marked)
+            words = {c: word for c in new if (word := c.rstrip(self.marks)) != c and word[-1:].isalpha()}
+            marks = {c: c[len(word) :] for c, word in words.items()}
+            self._learn(new.difference(words).union(words.values(), marks.values()))
+            self.known.update((c, self.known[word] + self.known[marks[c]]) for c, word in words.items())
         return b"".join(map(self.known.__getitem__, chunks))
 
 
