@@ -14,6 +14,8 @@ from array import array
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# Plain words that are encoded as one text.
+_WORDS_AT_ONCE = 256
 # Marks that are never part of the word before them. Special tokens end in none of these.
 _MARKS = ",.!?:;#$%&*"
 
@@ -42,6 +44,8 @@ class ChunkEncoder:
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.word_ends = {n for token, n in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)}
         self.max_chunks = max_chunks
         self.known: dict = {}
         self.older: dict = {}
@@ -58,11 +62,24 @@ class ChunkEncoder:
     def _learn(self, chunks: set) -> None:
         older = self.older
         self.known.update((c, older[c]) for c in chunks if c in older)
-        new = list(chunks.difference(self.known))
+        new = chunks.difference(self.known)
+        if self.word_ends and not self.keeps_spaces:
+            self._learn_words([c for c in new if c.isalpha()])
+        new = list(new.difference(self.known))
         texts = new if self.keeps_spaces else [c.decode("utf-8", "surrogatepass") for c in new]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
 
+    def _learn_words(self, words: list[bytes]) -> None:
+        """Encode words of ASCII letters, many to a text, and cut the ids after each that ends a word."""
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            part = words[start : start + _WORDS_AT_ONCE]
+            ids = self.tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids
+            ends = [4 * n for n, i in enumerate(ids, 1) if i in self.word_ends]
+            if len(ends) == len(part):  # otherwise they are encoded one by one
+                raw = array("I", ids).tobytes()
+                self.known.update((word, raw[a:b]) for word, a, b in zip(part, [0, *ends], ends))
+
     def encode(self, text: str) -> bytes:
         chunks = self._chunks(text)
         new = set(chunks).difference(self.known)
