@@ -42,17 +42,17 @@ PATTERN = re.compile(
     r"""
     (?P<email>[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\b))
     | (?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)
-    | (?P<secret>(?:(?<=[=:])|(?<=[=:]\s)|(?<=[=:]["'])|(?<=[=:]\s["']))[A-Za-z0-9+/_-]{12,})
+    | (?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential)[sS]?["']?\s*[=:]\s?["']?
+      (?!(?:AKIA|ASIA)[A-Z0-9]{16}\b|[\w.%+-]+@)(?P<secret>[A-Za-z0-9+/_-]{12,})
     | (?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))
     | (?P<date>(?<![\w-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w-]))
     | (?P<social>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-    | (?P<phone>(?<![\w.])(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w))
+    | (?P<phone>(?<![\w.])(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+1[ .-]?\d{10}(?!\w))
     | (?P<foreign_phone>(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w))
     | (?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))
     """,
     re.VERBOSE,
 )
-_SECRET_NAME = re.compile(r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential)s?[\"']?\s*[=:]\s*[\"']?$", re.IGNORECASE)
 _WORTH_A_LOOK = re.compile(r"[0-9@=:]")
 
 
@@ -176,10 +176,9 @@ class Pseudonyms:
             return text
 
         def new(match: re.Match) -> str:
+            # A secret's name before it stays.
             kind = match.lastgroup
-            if kind == "secret" and not _SECRET_NAME.search(text, max(0, match.start() - 40), match.start()):
-                return match[0]
-            return self.of(kind, match[0])
+            return text[match.start() : match.start(kind)] + self.of(kind, match[kind])
 
         return PATTERN.sub(new, text)
 
