@@ -12,6 +12,9 @@ from pitchlake.llm import exact_copies, near_copies, packing, pseudonyms, rule_e
 from pitchlake.llm.tables import documents, staged, tokenizer_path
 from pitchlake.session import RunFolder
 
+# Texts that share this part of their word runs count as near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -25,7 +28,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return near_copies.drop_near_copies(spark, docs)
+    return near_copies.drop_near_copies(spark, docs, NEAR_COPY_PERCENT)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

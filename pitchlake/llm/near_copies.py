@@ -2,9 +2,10 @@
 
 1. Every document gets a fast similarity sketch of its word shingles, cut into bands.
    Documents with the same set of shingles are one set from here on.
-2. Different sets that agree in a whole band may be similar. With 32 bands of 7
-   coordinates, two sets at the threshold of 0.85 miss each other about 4 times in a
-   million; sets below 0.3 rarely meet.
+2. Different sets that agree in a whole band may be similar. The bands are as long as
+   the wanted similarity allows: with 32 bands of 7 coordinates, two sets at 0.85 miss
+   each other about 4 times in a million, and with bands of 5 two sets at 0.8 about 3
+   times. Sets below 0.3 rarely meet.
 3. Sets connected by shared bands form a neighbourhood. One task compares a whole
    neighbourhood by its full sets, walking from each set to the similar ones it has
    not reached yet, and returns one link per set reached, never all pairs. A
@@ -35,21 +36,29 @@ from pitchlake.llm.tables import documents, join_groups, slices, staged
 from pitchlake.session import RunFolder
 
 SIMILARITY_PERCENT = 85
-BANDS, BAND_ROWS = 32, 7
+BANDS = 32
+# The share of pairs at the wanted similarity that may agree in no band.
+MISSED = 1e-5
 # Shingles that one task holds and compares at once.
 TASK_SHINGLES = 2_000_000
 # Sets to compare whose list is small enough for every executor (24 bytes each).
 BROADCAST_SETS = 500_000
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def band_rows(percent: int) -> int:
+    """The most coordinates a band can have so that hardly any pair of this similarity is missed."""
+    return max((n for n in range(2, 17) if (1 - (percent / 100) ** n) ** BANDS <= MISSED), default=1)
+
+
+def sketch_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """doc_id, set_id and n_shingles of every document, with its band keys."""
+    size = BANDS * band_rows(percent)
 
     def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1024):
             sets = (shingles(text.as_py()) for text in batch.column(1))
             rows = [
-                (set_id(s), len(s), band_keys(sketch(s, BANDS * BAND_ROWS), BANDS)) if len(s) else (None, 0, None)
+                (set_id(s), len(s), band_keys(sketch(s, size), BANDS)) if len(s) else (None, 0, None)
                 for s in sets
             ]
             ids, sizes, bands = zip(*rows)
@@ -86,18 +95,18 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _link_group(table: pa.Table) -> pa.Table:
+def _link_group(table: pa.Table, percent: int) -> pa.Table:
     """Links within one group of texts; a text whose set is not the wanted one shares only its doc_id."""
     found: dict[int, np.ndarray] = {}
     for wanted, text in zip(table["set_id"].to_pylist(), table["text"]):
         if wanted not in found and set_id(elements := shingles(text.as_py())) == wanted:
             found[wanted] = elements
     ids = np.array(list(found), np.int64)
-    links = np.array(spanning_links(list(found.values()), SIMILARITY_PERCENT) if len(ids) > 1 else [], np.int64).reshape(-1, 2)
+    links = np.array(spanning_links(list(found.values()), percent) if len(ids) > 1 else [], np.int64).reshape(-1, 2)
     return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
 
-def similar_sets(spark: SparkSession, docs: DataFrame, sketches: DataFrame, folder: RunFolder) -> DataFrame:
+def similar_sets(spark: SparkSession, docs: DataFrame, sketches: DataFrame, folder: RunFolder, percent: int) -> DataFrame:
     """Links (a, b) between different sets of at least the wanted similarity, enough to connect every group."""
     sets = sketches.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
@@ -123,7 +132,11 @@ def similar_sets(spark: SparkSession, docs: DataFrame, sketches: DataFrame, fold
         compared = F.broadcast(compared)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
     texts = texts.join(compared, F.col("id").eqNullSafe(F.col("doc_id")))
-    return texts.select("task", "set_id", "text").groupBy("task").applyInArrow(_link_group, "a bigint, b bigint")
+
+    def link(table: pa.Table) -> pa.Table:
+        return _link_group(table, percent)
+
+    return texts.select("task", "set_id", "text").groupBy("task").applyInArrow(link, "a bigint, b bigint")
 
 
 def _by_band(large: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -137,11 +150,11 @@ def _by_band(large: DataFrame, meetings: DataFrame) -> DataFrame:
     return dealt.select("doc_id", "set_id", task.alias("task"))
 
 
-def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row per document with the smallest doc_id of its group of near copies."""
+def group_near_copies(spark: SparkSession, docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """One row per document with the smallest doc_id of its group of near copies, similar by at least ``percent``."""
     folder = RunFolder(spark, "near-copies")
-    sketches = staged(spark, sketch_documents(docs), folder, "sketches")
-    links = staged(spark, similar_sets(spark, docs, sketches, folder), folder, "links")
+    sketches = staged(spark, sketch_documents(docs, percent), folder, "sketches")
+    links = staged(spark, similar_sets(spark, docs, sketches, folder, percent), folder, "links")
     roots = connected_components(spark, links, folder, "groups")
 
     rows = sketches.where("set_id is not null").select("doc_id", "n_shingles", "set_id")
@@ -156,12 +169,12 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return everything.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns kept.
 
     Rows without a doc_id stay, and so do all rows of a doc_id of which one stays.
     """
-    stays = group_near_copies(spark, docs).groupBy(F.col("doc_id").alias("dropped_id")).agg(F.bool_or("kept").alias("any"))
+    stays = group_near_copies(spark, docs, percent).groupBy(F.col("doc_id").alias("dropped_id")).agg(F.bool_or("kept").alias("any"))
     return docs.join(stays.where("not any"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
 
 
