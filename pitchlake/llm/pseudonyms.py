@@ -45,7 +45,7 @@ PATTERN = re.compile(
     | (?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential)[sS]?["']?\s*[=:]\s?["']?
       (?!(?:AKIA|ASIA)[A-Z0-9]{16}\b|[\w.%+-]+@)(?P<secret>[A-Za-z0-9+/_-]{12,})
     | (?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))
-    | (?P<date>(?<![\w-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w-]))
+    | (?P<date>(?<![\w-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w-]))
     | (?P<social>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
     | (?P<phone>(?<![\w.])(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+1[ .-]?\d{10}(?!\w))
     | (?P<foreign_phone>(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w))
@@ -100,6 +100,25 @@ def _social_number(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
+def read_date(text: str) -> tuple[int, str, list[int], list[bool]] | None:
+    """A date's day number and form: the order of its parts, their widths, and which of them are padded.
+
+    The day comes before the month unless only the other order gives a date. Padding
+    tells forms apart only where some part has a single digit.
+    """
+    parts = re.split("[-/.]", text)
+    widths = [len(part) for part in parts]
+    padded = [part[0] == "0" for part in parts] if 1 in widths else []
+    for order in ("ymd",) if widths[0] == 4 else ("dmy", "mdy"):
+        numbers = dict(zip(order, map(int, parts)))
+        try:
+            day = datetime.date(numbers["y"], numbers["m"], numbers["d"]).toordinal() - _FIRST_DAY
+        except ValueError:
+            continue
+        return (day, order, widths, padded) if 0 <= day < _DAYS else None
+    return None
+
+
 class Pseudonyms:
     """Pseudonyms of the values found in texts, under one key."""
 
@@ -161,14 +180,18 @@ class Pseudonyms:
         return self._characters(value, kind, fixed=4 if kind == "cloud_key" else 0)
 
     def _date(self, value: str) -> str:
-        form = "%Y-%m-%d" if value[4] == "-" else f"%d{value[2]}%m{value[2]}%Y"
-        try:
-            day = datetime.datetime.strptime(value, form).toordinal() - _FIRST_DAY
-        except ValueError:
+        if not (found := read_date(value)):
             return value
-        if not 0 <= day < _DAYS:
-            return value
-        return datetime.date.fromordinal(_FIRST_DAY + self.permutation.next(day, _DAYS, "date")).strftime(form)
+        day, order, widths, _ = found
+        mark = value[widths[0]]
+        while True:
+            day = self.permutation.next(day, _DAYS, "date")
+            date = datetime.date.fromordinal(_FIRST_DAY + day)
+            numbers = {"d": date.day, "m": date.month, "y": date.year}
+            new = mark.join(f"{numbers[part]:0{width}}" for part, width in zip(order, widths))
+            # Only dates of the same form take each other's place, so no two share a pseudonym.
+            if read_date(new)[1:] == found[1:]:
+                return new
 
     def replace(self, text: str | None) -> str | None:
         """The text with every value that is found and valid replaced."""
