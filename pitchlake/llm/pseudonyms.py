@@ -1,8 +1,9 @@
 """Replace personal data and secrets in texts by pseudonyms of the same format.
 
-A value is found by its pattern and validated: card numbers by their check digit,
-social-security, phone and IP numbers by their ranges, dates by the calendar. Each
-character or group of digits that may vary is a digit of one large number, and a keyed
+A value is found by its pattern and validated: card and bank account numbers by their
+check digits, social-security, phone and IP numbers by their ranges, dates by the
+calendar; passwords and keys are found by the name before them. Each character or group
+of digits that may vary is a digit of one large number, and a keyed
 Feistel network permutes that number among all values of the same format. So a card
 number stays a valid card number and an address an address, equal values get equal
 pseudonyms in all documents, and two different values never share one. No value keeps
@@ -22,6 +23,7 @@ import functools
 import hashlib
 import re
 import secrets
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -32,25 +34,52 @@ from pitchlake.llm.tables import documents, slices
 KEY_SETTING = "spark.pitchlake.pseudonymKey"
 
 _ROUNDS = 8
-_DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HEX = "0123456789abcdef"
 # Numbers from 0 to 255 by their length as text.
 _OCTETS = {n: [str(x) for x in range(256) if len(str(x)) == n] for n in (1, 2, 3)}
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
 
+# Countries by the length of their bank account numbers.
+_IBAN_LANDS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
+# After a secret's name the whole value counts. 'pass', 'key' and 'token' alone also name
+# sort keys, words and counts, so there a value must be long or mix letters and digits.
 PATTERN = re.compile(
     r"""
     (?P<email>[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\b))
     | (?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)
-    | (?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential)[sS]?["']?\s*[=:]\s?["']?
-      (?!(?:AKIA|ASIA)[A-Z0-9]{16}\b|[\w.%+-]+@)(?P<secret>[A-Za-z0-9+/_-]{12,})
+    | (?i:passw(?:or)?d|passphrase|pwd|secret|credential|(?:access|api|auth|client|encryption|master|private|secret|session|signing)[ _-]?(?:key|token))[sS]?
+      \\?["']?[ \t]*[=:]{1,3}>?(?:[ \t]*|\s(?=[A-Za-z0-9+/_-]{12}))(?!["']?(?:AKIA|ASIA)[A-Z0-9]{16}\b)
+      (?P<secret>"(?:\\.|[^"\\\n])+"|'(?:\\.|[^'\\\n])+'|[+(]?\d[\d().-]*(?:[ ][\d().-]+)+(?![^\s"'])|(?:\\?["'])?[^\s"']+)
+    | (?i:pass|key|token)[sS]?\\?["']?\s*[=:]\s?\\?["']?(?!(?:AKIA|ASIA)[A-Z0-9]{16}\b|[\w.%+-]+@)
+      (?P<generated>[A-Za-z0-9+/_-]{12,}|(?=[A-Za-z+/_-]*\d)(?=[\d+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{6,})
+    | (?P<iban>\b(?:IBAN_FORMS)(?!\w))
     | (?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))
     | (?P<date>(?<![\w-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w-]))
     | (?P<social>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
     | (?P<phone>(?<![\w.])(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+1[ .-]?\d{10}(?!\w))
     | (?P<foreign_phone>(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w))
     | (?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))
-    """,
+    """.replace("IBAN_FORMS", "|".join(rf"(?:{lands})\d\d(?:[ ]?[A-Z0-9]){{{length - 4}}}" for length, lands in _IBAN_LANDS.items())),
     re.VERBOSE,
 )
 _WORTH_A_LOOK = re.compile(r"[0-9@=:]")
@@ -92,6 +121,18 @@ def has_check_digit(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def iban_check_digits(iban: str) -> str:
+    """The two digits after the country that make a bank account number valid."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in iban[4:] + iban[:2] + '00')) % 97:02}"
+
+
+@functools.lru_cache(maxsize=10_000)
+def alphabet(character: str) -> str:
+    """The letters or digits of the same kind and script that may take a character's place."""
+    start, kind = ord(character) & ~63, unicodedata.category(character)
+    return "".join(c for c in map(chr, range(start, start + 64)) if unicodedata.category(c) == kind)
+
+
 def _phone_number(digits: str) -> bool:
     return digits[-10] >= "2" and digits[-7] >= "2"
 
@@ -150,7 +191,7 @@ class Pseudonyms:
         # Long values are permuted in parts, which bounds the numbers' size.
         for start in range(0, len(at), 64):
             part = at[start : start + 64]
-            alphabets = [_HEX if is_hex else next(a for a in (_DIGITS, _LOWER, _UPPER) if value[n] in a) for n in part]
+            alphabets = [_HEX if is_hex else alphabet(value[n]) for n in part]
             new = self.rewrite([value[n] for n in part], alphabets, f"{kind}{start}", lambda text: valid(head + text))
             for n, c in zip(part, new):
                 chars[n] = c
@@ -168,6 +209,12 @@ class Pseudonyms:
         if kind == "card":
             # The last digit follows from the others.
             return self._characters(value, kind, has_check_digit, fixed=1) if has_check_digit(digits) else value
+        if kind == "iban":
+            plain = value.replace(" ", "")
+            if plain[2:4] != iban_check_digits(plain):
+                return value[0] + self.replace(value[1:])  # other numbers may be in it
+            new = self._characters(value, kind, fixed=4)
+            return new[:2] + iban_check_digits(new.replace(" ", "")) + new[4:]
         if kind == "social":
             return self._characters(value, kind, _social_number) if _social_number(digits) else value
         if kind == "phone":
@@ -201,7 +248,7 @@ class Pseudonyms:
         def new(match: re.Match) -> str:
             # A secret's name before it stays.
             kind = match.lastgroup
-            return text[match.start() : match.start(kind)] + self.of(kind, match[kind])
+            return text[match.start() : match.start(kind)] + self.of("secret" if kind == "generated" else kind, match[kind])
 
         return PATTERN.sub(new, text)
 
