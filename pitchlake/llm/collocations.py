@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from pitchlake.llm.tables import documents, mix, slices, staged
+from pitchlake.llm.tables import documents, join_groups, mix, slices, staged
 from pitchlake.session import RunFolder
 
 MAX_WORDS = 5
@@ -251,7 +251,9 @@ def score_phrases(counted: DataFrame) -> DataFrame:
     parts = counted.where("words between 1 and 4").select("lang", "phrase", "times")
     cut = phrases.withColumns({"k": F.explode(F.sequence(F.lit(1), F.col("words") - 1)), "list": F.split("phrase", " ")})
     cut = cut.withColumns({"head": F.array_join(F.slice("list", F.lit(1), F.col("k")), " "), "tail": F.array_join(F.slice("list", F.col("k") + 1, F.col("words")), " ")})
-    cut = cut.join(parts.toDF("lang", "head", "l"), ["lang", "head"]).join(parts.toDF("lang", "tail", "r"), ["lang", "tail"]).join(totals, "lang")
+    cut = cut.join(parts.toDF("lang", "head", "l"), ["lang", "head"]).join(parts.toDF("lang", "tail", "r"), ["lang", "tail"])
+    # One language may hold most phrases.
+    cut = join_groups(cut, totals, "lang", "phrase")
     wide = {c: F.col(c).cast("decimal(19,0)") for c in ("a", "n", "l", "r")}
     cut = cut.withColumns({"above": F.lit(1000).cast("decimal(4,0)") * wide["a"] * wide["n"], "below": wide["l"] * wide["r"]})
     cut = cut.withColumn("score", F.expr("above div below"))
