@@ -302,7 +302,9 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts, folder = keyed_texts(docs), RunFolder(spark, "repeated-passages")
     found = texts.mapInArrow(_find_anchors, _columns(_ANCHOR))
     counted = found.groupBy("anchor").agg(F.count("*").alias("places"), (F.min("around") != F.max("around")).alias("mixed"))
-    shared = staged(spark, found.join(counted.where("places > 1"), "anchor"), folder, "shared-anchors")
+    # Stored first, so that Spark can split the rows of a very common anchor in the join.
+    common = staged(spark, counted.where("places > 1"), folder, "common-anchors")
+    shared = staged(spark, found.join(common, "anchor"), folder, "shared-anchors")
 
     mixed = shared.where("mixed")
     place = F.struct(*_KEY, "at").alias("place")
