@@ -320,7 +320,8 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     # Surroundings that occur twice repeat as a whole; others as far as a partner was found.
     reach = reach.groupBy("anchor", "around").agg(F.max("before").alias("far_before"), F.max("after").alias("far_after"))
-    settled = mixed.join(kinds.select("anchor", "around", "copies"), ["anchor", "around"]).join(reach, ["anchor", "around"], "left")
+    kinds = kinds.select("anchor", "around", "copies").join(reach, ["anchor", "around"], "left")
+    settled = mixed.join(staged(spark, kinds, folder, "reach"), ["anchor", "around"])
     whole = F.col("copies") > 1
     before = F.greatest(F.when(whole, F.col("before")), "far_before")
     after = F.greatest(F.when(whole, F.col("after")), "far_after")
