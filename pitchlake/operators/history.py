@@ -15,6 +15,7 @@ files, however skewed the data is.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
@@ -105,6 +106,40 @@ def state_as_of_now(events: DataFrame, keys: Sequence[str], delete_keys: Sequenc
     return _internal(alive.drop("_pick", "_order", "_last_delete"))
 
 
+def net_changes(events: DataFrame, keys: Sequence[str], delete_keys: Sequence[str], since: datetime | None) -> DataFrame:
+    """Keys whose values now differ from those at ``since`` (null: time zero), marked in ``change``.
+
+    Both states are worked out in one pass over the events. An insert or update has the
+    values of now, a delete those of then; null equals null.
+    """
+    columns = [c for c in events.columns if c not in (EVENT_TIME, EVENT_FILE, EVENT_KIND, DELETED)]
+    by_then = F.col(EVENT_TIME).isNull()
+    if since is not None:
+        by_then = by_then | (F.col(EVENT_TIME) <= F.lit(since).cast(T.TimestampNTZType()))
+    covering, ordered = Window.partitionBy(*delete_keys), _with_order(events).withColumn("_by_then", by_then)
+    rows = ordered.withColumns(
+        {
+            "_deleted_now": F.max(F.when(F.col(DELETED), F.col("_order"))).over(covering),
+            "_deleted_then": F.max(F.when(F.col(DELETED) & F.col("_by_then"), F.col("_order"))).over(covering),
+        }
+    ).where(~F.col(DELETED))
+    newest = F.struct("_order", F.struct(*columns).alias("row"))
+    states = rows.groupBy(*keys).agg(
+        F.max(newest).alias("_now"),
+        F.max(F.when(F.col("_by_then"), newest)).alias("_then"),
+        F.max("_deleted_now").alias("_deleted_now"),
+        F.max("_deleted_then").alias("_deleted_then"),
+    )
+
+    def alive(state: str) -> Column:
+        deleted = F.col(f"_deleted_{state}")
+        return F.when(deleted.isNull() | (F.col(f"_{state}._order") > deleted), F.col(f"_{state}.row"))
+
+    pairs = states.select(alive("now").alias("_new"), alive("then").alias("_old")).where(~F.col("_new").eqNullSafe(F.col("_old")))
+    change = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update")
+    return pairs.select(change.alias("change"), F.coalesce("_new", "_old").alias("_row")).select("change", "_row.*")
+
+
 def versions(
     events: DataFrame,
     keys: Sequence[str],

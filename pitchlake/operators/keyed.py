@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from pitchlake.session import remove_staging
-from pitchlake.sources.files import read_partitioned, stage_parquet, write_partitioned_parquet
+from pitchlake.sources.versions import read_current, switch_partitions
 
 
 def reject_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,20 +64,27 @@ def upsert_partitions(
     partition_by: str,
     schema: T.StructType,
 ) -> None:
-    """Upsert ``batch`` into the stored table, rewriting only the partitions it touches.
+    """Upsert ``batch`` into the stored table, writing only the partitions it touches.
 
-    The merged rows of the touched partitions are first written to the shared
-    checkpoint folder, which cuts the plan loose from the files it is about to
-    replace; a dynamic overwrite then swaps in exactly those partitions and
-    leaves every other partition untouched. Rerunning with the same batch gives
-    the same table.
+    Their merged rows are written once, beside the old ones, and then switched to; a run
+    that dies before leaves the table as it was. Rerunning with the same batch gives the
+    same table. The batch is read three times, so store one that is costly to work out.
     """
-    current = read_partitioned(spark, table_path, schema, partition_by)
-    touched = batch.select(partition_by).distinct()
-    affected = current.join(touched, partition_by, "left_semi")
-    merged, staging = stage_parquet(spark, upsert(affected, batch.select(*schema.fieldNames()), keys), "upsert")
-    write_partitioned_parquet(merged, table_path, partition_by, mode="overwrite", dynamic=True)
-    remove_staging(spark, staging)
+    touched = [row[0] for row in batch.select(partition_by).distinct().collect()]
+    if touched:
+        stored = read_current(spark, table_path, schema, partition_by, touched)
+        switch_partitions(spark, table_path, upsert(stored, batch.select(*schema.fieldNames()), keys), partition_by, touched)
+
+
+def delete_from_partitions(
+    spark: SparkSession, table_path: str, delete_keys: DataFrame, keys: Sequence[str], partition_by: str, schema: T.StructType
+) -> None:
+    """Remove the rows whose key is in ``delete_keys``, writing only the partitions that lose any."""
+    stored, gone = read_current(spark, table_path, schema, partition_by), delete_keys.select(*keys).distinct()
+    touched = [row[0] for row in stored.join(gone, list(keys), "left_semi").select(partition_by).distinct().collect()]
+    if touched:
+        stored = read_current(spark, table_path, schema, partition_by, touched)
+        switch_partitions(spark, table_path, apply_deletes(stored, gone, keys), partition_by, touched)
 
 
 def merge_on_read(

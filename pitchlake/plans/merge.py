@@ -31,16 +31,18 @@ from pitchlake.operators.keyed import (
     upsert_partitions,
 )
 from pitchlake.plans.ingest import countries, enrich_players, enriched_players
-from pitchlake.schemas import COMPARED_COLUMNS, ENRICHED, ENRICHED_COLUMNS, IDENTITY
-from pitchlake.session import RunFolder
+from pitchlake.schemas import COMPARED_COLUMNS, ENRICHED, ENRICHED_COLUMNS, IDENTITY, KEYED, SOURCE_COLUMNS
+from pitchlake.session import RunFolder, remove_staging
 from pitchlake.sources.files import (
     read_if_present,
     read_parquet,
     read_partitioned,
+    stage_parquet,
     write_parquet,
     write_partitioned_parquet,
 )
 from pitchlake.sources.catalog import register_table
+from pitchlake.sources.versions import current_folders, read_current, switch_partitions
 from pitchlake.sources.tables import read_table
 
 STAGED = T.StructType(ENRICHED.fields + [T.StructField("stage_id", T.IntegerType())])
@@ -65,14 +67,32 @@ def keyed_rows(enriched: DataFrame) -> DataFrame:
     return latest_per_key(reject_null_keys(enriched, IDENTITY), IDENTITY, _newest_first(_LOAD_ORDER)).select(*ENRICHED_COLUMNS)
 
 
+def with_source(rows: DataFrame) -> DataFrame:
+    """Rows as the keyed table stores them; the file they came from is null where ``rows`` doesn't say."""
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in KEYED])
+
+
 def store_keyed(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Create or replace the keyed table at ``path``, partitioned by continent."""
-    write_partitioned_parquet(rows.select(*ENRICHED_COLUMNS), path, "continent", mode="overwrite")
+    switch_partitions(spark, path, with_source(rows), "continent")
     return read_keyed(spark, path)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, ENRICHED, "continent")
+    return read_current(spark, path, ENRICHED, "continent")
+
+
+def without_outdated(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` without those whose identity is ``stored`` from a file later in delivery order."""
+    source = F.struct(*SOURCE_COLUMNS)
+    latest = stored.select(*IDENTITY, source.alias("_stored"))
+    return rows.join(latest, list(IDENTITY), "left").where(F.col("_stored").isNull() | (source >= F.col("_stored"))).drop("_stored")
+
+
+def effective_changes(spark: SparkSession, enriched_changes: DataFrame, keyed_path: str) -> tuple[DataFrame, RunFolder]:
+    """The rows that merging these change files puts into the keyed table, stored once for the steps that read them."""
+    newest = with_source(newest_across_files(enriched_changes))
+    return stage_parquet(spark, without_outdated(read_current(spark, keyed_path, KEYED, "continent"), newest), "changes")
 
 
 def enrich_changes(spark: SparkSession, changes: DataFrame, tables_dir: str) -> DataFrame:
@@ -213,8 +233,9 @@ def merge_file_upsert(spark: SparkSession, tables_dir: str, file_name: str | Non
     run = RunFolder(spark, "upsert")
     path = run.path("keyed")
     store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), path)
-    batch = file_batch(spark, tables_dir, file_name)
-    upsert_partitions(spark, path, batch.select(*ENRICHED_COLUMNS), IDENTITY, "continent", ENRICHED)
+    batch, staging = stage_parquet(spark, with_source(file_batch(spark, tables_dir, file_name)), "changes")
+    upsert_partitions(spark, path, batch, IDENTITY, "continent", KEYED)
+    remove_staging(spark, staging)
     return read_keyed(spark, path)
 
 
@@ -348,8 +369,9 @@ def compact(spark: SparkSession, base: DataFrame, stages: DataFrame, target: str
 def active_stages(spark: SparkSession, stages_root: str, retired: str) -> DataFrame:
     """Stages not yet folded into a base."""
     schema = T.StructType([T.StructField("stage_id", T.IntegerType()), T.StructField("base_path", T.StringType())])
-    done = read_parquet(spark, retired, schema).select("stage_id")
-    return read_stages(spark, stages_root).join(done, "stage_id", "left_anti")
+    done = read_if_present(spark, retired, schema)
+    stages = read_stages(spark, stages_root)
+    return stages if done is None else stages.join(done.select("stage_id"), "stage_id", "left_anti")
 
 
 def compact_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,8 +390,9 @@ def merge_pending_files(
 
     Files already in the ledger are skipped, so a rerun applies nothing twice.
     Pending files are applied together as if one after another in delivery
-    order (the last file containing an identity wins), the touched partitions
-    are rewritten once, and the files are recorded in the ledger.
+    order (the last file containing an identity wins, also against files merged
+    before), the touched partitions are written once, and the files are recorded
+    in the ledger.
     """
     if initialize:
         store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), keyed_path)
@@ -386,8 +409,9 @@ def merge_pending_files(
     done = None if initialize else read_if_present(spark, ledger_path, ledger_schema)
     pending = changes if done is None else changes.join(done.select("file_name"), "file_name", "left_anti")
     enriched = enrich_changes(spark, pending, tables_dir)
-    batch = newest_across_files(enriched).select(*ENRICHED_COLUMNS)
-    upsert_partitions(spark, keyed_path, batch, IDENTITY, "continent", ENRICHED)
+    batch, staging = effective_changes(spark, enriched, keyed_path)
+    upsert_partitions(spark, keyed_path, batch, IDENTITY, "continent", KEYED)
+    remove_staging(spark, staging)
     mode = "overwrite" if initialize else "append"
     write_parquet(processed_files(enriched, pending), ledger_path, mode=mode)
     return read_keyed(spark, keyed_path)
@@ -416,7 +440,8 @@ def register_keyed_table(spark: SparkSession, tables_dir: str, name: str = "keye
     """Load the keyed table, register it by name with all partitions, and read it through the name."""
     path = RunFolder(spark, "registered").path("keyed")
     store_keyed(spark, keyed_rows(enriched_players(spark, tables_dir)), path)
-    return register_table(spark, name, path, ENRICHED, "continent")
+    folders = {value: f"{path}/{folder}/continent={value}" for value, folder in current_folders(spark, path)[1].items()}
+    return register_table(spark, name, path, ENRICHED, "continent", folders)
 
 
 def staged_read_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,11 +173,15 @@ def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     with its report name and rank.
     """
     run = RunFolder(spark, "report_suite")
-    summary = _stored_summary(spark, tables_dir, run)
+    return store_standard_reports(spark, _stored_summary(spark, tables_dir, run), run)
+
+
+def store_standard_reports(spark: SparkSession, summary: DataFrame, folder: RunFolder) -> DataFrame:
+    """Replace the three standard reports in ``folder``; return every line with its report name and rank."""
     stored = [
-        ("top_countries", store_report(spark, top_countries(summary), run.path("top_countries"), []), "country_name"),
-        ("top_clubs", store_report(spark, top_clubs(summary), run.path("top_clubs"), []), "club"),
-        ("best_bloc", store_report(spark, best_bloc_of(summary), run.path("best_bloc"), []), None),
+        ("top_countries", store_report(spark, top_countries(summary), folder.path("top_countries"), []), "country_name"),
+        ("top_clubs", store_report(spark, top_clubs(summary), folder.path("top_clubs"), []), "club"),
+        ("best_bloc", store_report(spark, best_bloc_of(summary), folder.path("best_bloc"), []), None),
     ]
     lines = None
     for name, rows, label in stored:

@@ -101,6 +101,10 @@ ENRICHED = T.StructType(
 )
 ENRICHED_COLUMNS = tuple(ENRICHED.fieldNames())
 
+# The keyed table also remembers the change file that each row came from; null for the full player file.
+SOURCE_COLUMNS = ("file_time", "file_name")
+KEYED = T.StructType(ENRICHED.fields + [T.StructField("file_time", T.TimestampNTZType()), T.StructField("file_name", T.StringType())])
+
 # Columns whose change makes a stored player row differ from a batch row;
 # the identity and last_update_time do not count.
 COMPARED_COLUMNS = (

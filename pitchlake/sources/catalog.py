@@ -20,7 +20,12 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: str
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: T.StructType,
+    partition_by: str,
+    folders: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Make a partitioned Parquet folder queryable as table ``name``.
 
@@ -29,7 +34,8 @@ def register_table(
     external registration too; a managed table (whose drop would delete its
     data) is left alone and reported. Partition folders that already exist
     are added to the catalog, since a fresh partitioned table otherwise lists
-    none and reads as empty.
+    none and reads as empty. ``folders`` names the folder of each partition where
+    they don't all lie in ``path``.
     """
     columns = [f for f in schema.fields if f.name != partition_by] + [schema[partition_by]]
     if spark.catalog.tableExists(name):
@@ -41,5 +47,8 @@ def register_table(
         f"CREATE TABLE {name} ({_ddl(T.StructType(columns))}) USING parquet "
         f"PARTITIONED BY (`{partition_by}`) LOCATION '{path}'"
     )
-    spark.catalog.recoverPartitions(name)
+    if folders is None:
+        spark.catalog.recoverPartitions(name)
+    for value, folder in (folders or {}).items():
+        spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{partition_by}` = '{value}') LOCATION '{folder}'")
     return spark.table(name).select(*schema.fieldNames())

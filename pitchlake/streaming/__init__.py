@@ -11,6 +11,7 @@ from pitchlake.streaming.delivered_files import (
     stream_deletes,
     stream_summary_refresh,
 )
+from pitchlake.streaming.weekly import refresh_stream, weekly_refresh, withdraw_delivery
 
 __all__ = [
     "delete_stream",
@@ -19,7 +20,10 @@ __all__ = [
     "incremental_file_stage",
     "merge_delta_stream",
     "read_ledger",
+    "refresh_stream",
     "stage_delta_stream",
     "stream_deletes",
     "stream_summary_refresh",
+    "weekly_refresh",
+    "withdraw_delivery",
 ]

@@ -9,8 +9,8 @@ instead of adding to it.
 
 A micro-batch may hold several files; they are applied as if one after
 another in delivery order (file time, then file name), so the result does not
-depend on how many files arrive per trigger. The merge also remembers which file
-each identity was last taken from, so a file that lands late never replaces rows
+depend on how many files arrive per trigger. The keyed table remembers which file
+each row came from, so a file that lands late never replaces rows
 of a file that comes after it in that order.
 """
 
@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchlake.operators.keyed import apply_deletes, upsert_partitions
+from pitchlake.operators.keyed import delete_from_partitions, upsert_partitions
 from pitchlake.plans.ingest import countries, enrich_players, enriched_players
 from pitchlake.plans.merge import (
     DELETE_KEY,
+    effective_changes,
     file_order,
     keyed_rows,
     kept_rows,
-    newest_across_files,
     processed_files,
     read_keyed,
     read_stages,
@@ -38,8 +38,8 @@ from pitchlake.plans.merge import (
     store_keyed,
 )
 from pitchlake.plans.summary import shift_state, store_summary, summarize, summary_of_state, summary_state
-from pitchlake.schemas import ENRICHED, ENRICHED_COLUMNS, IDENTITY, PLAYER_CHANGES, PLAYER_DELETES, SUMMARY
-from pitchlake.session import RunFolder
+from pitchlake.schemas import ENRICHED, IDENTITY, KEYED, PLAYER_CHANGES, PLAYER_DELETES, SUMMARY
+from pitchlake.session import RunFolder, remove_staging
 from pitchlake.sources.files import read_if_present, write_parquet
 from pitchlake.sources.tables import exact_glob, table_path
 
@@ -61,15 +61,6 @@ _KEPT = T.StructType(
         T.StructField("line_no", T.LongType()),
     ]
 )
-# The file that a batch took each identity's row from.
-_APPLIED = T.StructType(
-    [ENRICHED[name] for name in IDENTITY]
-    + [
-        T.StructField("file_time", T.TimestampNTZType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
 SUMMARY_STATE = T.StructType(
     [
         T.StructField("continent", T.StringType()),
@@ -82,15 +73,6 @@ SUMMARY_STATE = T.StructType(
         T.StructField("salary_count", T.LongType()),
     ]
 )
-_DELETE_LEDGER = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("file_time", T.TimestampNTZType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
 
 def file_stream(
     spark: SparkSession, inbox: str, schema: T.StructType, fmt: str = "parquet", max_files_per_trigger: int | None = None
@@ -146,16 +128,6 @@ def read_ledger(spark: SparkSession, ledger: str, schema: T.StructType = LEDGER)
     return spark.createDataFrame([], schema) if found is None else found
 
 
-def _without_outdated(spark: SparkSession, rows: DataFrame, applied: str, batch_id: int) -> DataFrame:
-    """``rows`` without identities that an earlier batch took from a file later in delivery order."""
-    log = read_if_present(spark, applied, _APPLIED)
-    if log is None:
-        return rows
-    source = F.struct("file_time", "file_name")
-    latest = log.where(F.col("batch") < batch_id).groupBy(*IDENTITY).agg(F.max(source).alias("_applied"))
-    return rows.join(latest, list(IDENTITY), "left").where(F.col("_applied").isNull() | (source >= F.col("_applied")))
-
-
 def merge_delta_stream(
     spark: SparkSession,
     inbox: str,
@@ -178,18 +150,14 @@ def merge_delta_stream(
     """
 
     def apply(lines: DataFrame, batch_id: int) -> None:
-        # The batch's files are fixed by the stream's offsets, so re-reading
-        # them is cheaper at scale than caching a large batch.
         session = lines.sparkSession
         enriched = enrich_players(lines, country_list, keep=("file_name", "file_time", "line_no"))
-        applied = f"{ledger}_applied"
-        newest = _without_outdated(session, newest_across_files(enriched), applied, batch_id)
-        write_parquet(newest.select(*IDENTITY, "file_time", "file_name"), f"{applied}/batch={batch_id}")
-        merged = newest.select(*ENRICHED_COLUMNS)
+        merged, staging = effective_changes(session, enriched, keyed_path)
         state = None
         if summary_path is not None:
             state = _advance_summary_state(session, keyed_path, merged, ledger, summary_path, batch_id)
-        upsert_partitions(session, keyed_path, merged, IDENTITY, "continent", ENRICHED)
+        upsert_partitions(session, keyed_path, merged, IDENTITY, "continent", KEYED)
+        remove_staging(session, staging)
         if summary_path is not None:
             if state is None:
                 state = _first_summary_state(session, keyed_path, summary_path, batch_id)
@@ -298,40 +266,25 @@ def stage_delta_stream(
 def delete_stream(
     spark: SparkSession,
     inbox: str,
-    initial_path: str,
-    versions_root: str,
+    keyed_path: str,
     ledger: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Apply each arriving delete file to the keyed table, writing one table version per batch.
+    """Apply each arriving delete file to the keyed table, writing only the continents that lose players.
 
-    Batch ``n`` reads the version of batch ``n - 1`` (the initial table for
-    the first batch) and writes ``versions_root/batch=n``. Writing whole
-    versions is what drops a continent whose last row was deleted, and a
-    replayed batch rewrites its own version from the same input.
+    A continent whose last player was deleted disappears, and a replayed batch changes nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        done = read_ledger(session, ledger, _DELETE_LEDGER).where(F.col("batch_id") < batch_id)
-        previous = done.agg(F.max("batch_id").alias("b")).first()["b"]
-        source = initial_path if previous is None else f"{versions_root}/batch={previous}"
-        current = read_keyed(session, source)
-        store_keyed(session, apply_deletes(current, batch, DELETE_KEY), f"{versions_root}/batch={batch_id}")
+        delete_from_partitions(batch.sparkSession, keyed_path, batch, DELETE_KEY, "continent", KEYED)
         per_file = batch.groupBy("file_name").agg(F.min("file_time").alias("file_time"), F.count(F.lit(1)).alias("lines"))
         _write_ledger(per_file, ledger, batch_id)
 
     return _run(file_stream(spark, inbox, PLAYER_DELETES, fmt, max_files_per_trigger), apply, checkpoint)
 
 
-def current_delete_version(spark: SparkSession, initial_path: str, versions_root: str, ledger: str) -> DataFrame:
-    """The keyed table after every delete batch committed so far."""
-    last = read_ledger(spark, ledger, _DELETE_LEDGER).agg(F.max("batch_id").alias("b")).first()["b"]
-    return read_keyed(spark, initial_path if last is None else f"{versions_root}/batch={last}")
-
-
 def all_stages(spark: SparkSession, stages_root: str) -> DataFrame:
     """All staged rows written so far, with their stage numbers."""
     return read_stages(spark, stages_root)
@@ -391,11 +344,11 @@ def incremental_file_stage(
 def stream_deletes(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state: str | None = None
 ) -> DataFrame:
-    """Apply every delivered delete file, once and in order, to the keyed table; return the last version."""
+    """Apply every delivered delete file, once and in order, to the keyed table; return the table."""
     run, keyed = _start(spark, tables_dir, "delete_stream", state)
     inbox = exact_glob(table_path(tables_dir, "player_deletes"))
-    delete_stream(spark, inbox, keyed, run.path("versions"), run.path("ledger"), run.path("checkpoint"), max_files_per_trigger)
-    return current_delete_version(spark, keyed, run.path("versions"), run.path("ledger"))
+    delete_stream(spark, inbox, keyed, run.path("ledger"), run.path("checkpoint"), max_files_per_trigger)
+    return read_keyed(spark, keyed)
 
 
 def stream_summary_refresh(

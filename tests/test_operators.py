@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-import os
-
+import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.operators.aggregates import count_failing, filtered_total, sum_by
 from pitchlake.operators.history import state_as_of_now, timeline, versions
 from pitchlake.operators.joins import changed_rows, join_dimension
-from pitchlake.operators.keyed import apply_deletes, latest_per_key, upsert, upsert_partitions
+from pitchlake.operators.keyed import apply_deletes, delete_from_partitions, latest_per_key, upsert, upsert_partitions
 from pitchlake.operators.ranking import top_k, top_k_per_group
 from pitchlake.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group
-from pitchlake.sources.files import read_partitioned, write_partitioned_parquet
+from pitchlake.sources.versions import current_folders, read_current, switch_partitions
 from pyspark.sql import types as T
 
+TABLE = T.StructType().add("k", T.IntegerType()).add("v", T.StringType()).add("p", T.StringType())
+
+
+def table_rows(spark, path):
+    return sorted(tuple(r) for r in read_current(spark, path, TABLE, "p").collect())
+
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -148,20 +153,48 @@ def test_later_change_brings_a_deleted_key_back(spark):
 
 
 def test_upsert_partitions_leaves_untouched_partitions_alone(spark, tmp_path):
-    schema = T.StructType(
-        [T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType()), T.StructField("p", T.StringType())]
-    )
     path = str(tmp_path / "table")
-    base = spark.createDataFrame([(1, "a", "EU"), (2, "b", "AF"), (3, "c", "NA")], schema)
-    write_partitioned_parquet(base, path, "p")
-    untouched = tmp_path / "table" / "p=AF"
-    before = {f: os.path.getmtime(untouched / f) for f in os.listdir(untouched)}
-    batch = spark.createDataFrame([(1, "A", "EU"), (4, "d", "NA")], schema)
-    upsert_partitions(spark, path, batch, ["p", "k"], "p", schema)
-    upsert_partitions(spark, path, batch, ["p", "k"], "p", schema)
-    got = sorted(tuple(r) for r in read_partitioned(spark, path, schema, "p").collect())
-    assert got == [(1, "A", "EU"), (2, "b", "AF"), (3, "c", "NA"), (4, "d", "NA")]
-    assert {f: os.path.getmtime(untouched / f) for f in os.listdir(untouched)} == before
+    switch_partitions(spark, path, spark.createDataFrame([(1, "a", "EU"), (2, "b", "AF"), (3, "c", "NA")], TABLE), "p")
+    before = current_folders(spark, path)[1]
+    batch = spark.createDataFrame([(1, "A", "EU"), (4, "d", "NA")], TABLE)
+    upsert_partitions(spark, path, batch, ["p", "k"], "p", TABLE)
+    upsert_partitions(spark, path, batch, ["p", "k"], "p", TABLE)
+    assert table_rows(spark, path) == [(1, "A", "EU"), (2, "b", "AF"), (3, "c", "NA"), (4, "d", "NA")]
+    after = current_folders(spark, path)[1]
+    assert after["AF"] == before["AF"] and after["EU"] != before["EU"]
+
+
+def test_an_interrupted_upsert_loses_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    switch_partitions(spark, path, spark.createDataFrame([(1, "a", "EU"), (2, "b", "EU"), (3, "c", "NA")], TABLE), "p")
+    batch = spark.createDataFrame([(1, "A", "EU"), (4, "d", "AF")], TABLE)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as m:
+        m.setattr("pitchlake.sources.versions._record", stop)
+        with pytest.raises(RuntimeError, match="before the switch"):
+            upsert_partitions(spark, path, batch, ["p", "k"], "p", TABLE)
+    assert table_rows(spark, path) == [(1, "a", "EU"), (2, "b", "EU"), (3, "c", "NA")]
+    upsert_partitions(spark, path, batch, ["p", "k"], "p", TABLE)
+    assert table_rows(spark, path) == [(1, "A", "EU"), (2, "b", "EU"), (3, "c", "NA"), (4, "d", "AF")]
+
+
+def test_deletes_write_only_partitions_that_lose_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    switch_partitions(spark, path, spark.createDataFrame([(1, "a", "EU"), (2, "b", "AF"), (3, "c", "NA"), (4, "d", "NA")], TABLE), "p")
+    before = current_folders(spark, path)[1]
+    # 9 is unknown, and 1 lies in another partition than its line says.
+    lines = spark.createDataFrame([(3, "NA"), (3, "NA"), (2, "AF"), (9, "EU"), (1, "NA")], "k int, p string")
+    delete_from_partitions(spark, path, lines, ["k", "p"], "p", TABLE)
+    assert table_rows(spark, path) == [(1, "a", "EU"), (4, "d", "NA")]
+    after = current_folders(spark, path)[1]
+    assert set(after) == {"EU", "NA"} and after["EU"] == before["EU"]
+    delete_from_partitions(spark, path, lines, ["k", "p"], "p", TABLE)
+    assert current_folders(spark, path)[1] == after
+    delete_from_partitions(spark, path, spark.createDataFrame([(1, "EU"), (4, "NA")], "k int, p string"), ["k", "p"], "p", TABLE)
+    assert table_rows(spark, path) == []
 
 
 def test_sketches_stay_within_bounds(spark):
@@ -186,22 +219,6 @@ def test_merge_on_read_newest_stage_and_tombstones(spark):
     assert got == [(1, "EU", "a2"), (4, "EU", "d1")]
 
 
-def test_upsert_removes_its_own_staging_copy(spark, tmp_path):
-    from pitchlake.session import checkpoint_root
-
-    schema = T.StructType(
-        [T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType()), T.StructField("p", T.StringType())]
-    )
-    path = str(tmp_path / "table")
-    write_partitioned_parquet(spark.createDataFrame([(1, "a", "EU")], schema), path, "p")
-    runs = os.path.join(checkpoint_root(spark).removeprefix("file:"), "pitchlake-runs")
-    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
-    upsert_partitions(spark, path, spark.createDataFrame([(1, "b", "EU")], schema), ["p", "k"], "p", schema)
-    after = set(os.listdir(runs)) if os.path.isdir(runs) else set()
-    assert not {name for name in after - before if name.startswith("upsert-")}
-    assert [tuple(r) for r in read_partitioned(spark, path, schema, "p").collect()] == [(1, "b", "EU")]
-
-
 def test_inputs_are_spread_only_where_the_setting_asks_for_it(spark):
     from pitchlake.sources.tables import INPUT_PARTITIONS, spread
 

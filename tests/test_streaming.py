@@ -24,8 +24,8 @@ from pitchlake.plans.merge import (
 from pitchlake.plans.summary import summarize
 from pitchlake.schemas import ENRICHED_COLUMNS, IDENTITY, PLAYER_CHANGES, PLAYER_DELETES, PLAYER_FEED
 from pitchlake.sources.country_feed import country_rows
+from pitchlake.sources.versions import current_folders
 from pitchlake.streaming.delivered_files import (
-    current_delete_version,
     delete_stream,
     incremental_file_merge,
     merge_delta_stream,
@@ -202,7 +202,7 @@ def test_a_late_file_leaves_the_stages_of_other_files_alone(spark, countries, ba
     assert {r[-1] for r in after - before} <= {3}
 
 
-def test_delete_stream_versions_and_empties_partitions(spark, base_path, tmp_path):
+def test_delete_stream_empties_partitions(spark, base_path, tmp_path):
     inbox = str(tmp_path / "inbox")
     os.makedirs(inbox)
     first = [("players_delete_20260105.csv", ts(8), 3, "P. Three", "NA"), ("players_delete_20260105.csv", ts(8), 3, "P. Three", "NA")]
@@ -211,18 +211,17 @@ def test_delete_stream_versions_and_empties_partitions(spark, base_path, tmp_pat
         ("players_delete_20260112.csv", ts(15), 2, "P. Two", "EU"),
         ("players_delete_20260112.csv", ts(15), 99, "Nobody", "EU"),
     ]
-    versions, ledger, cp = str(tmp_path / "versions"), str(tmp_path / "ledger"), str(tmp_path / "cp")
+    before = read_keyed(spark, base_path)
+    ledger, cp = str(tmp_path / "ledger"), str(tmp_path / "cp")
     land(spark, tmp_path, inbox, "players_delete_20260105.csv", first, PLAYER_DELETES, ts(8))
-    delete_stream(spark, inbox, base_path, versions, ledger, cp)
+    delete_stream(spark, inbox, base_path, ledger, cp)
     land(spark, tmp_path, inbox, "players_delete_20260112.csv", second, PLAYER_DELETES, ts(15))
-    delete_stream(spark, inbox, base_path, versions, ledger, cp)
-    delete_stream(spark, inbox, base_path, versions, ledger, cp)
-    result = current_delete_version(spark, base_path, versions, ledger)
-    deletes = spark.createDataFrame(first + second, PLAYER_DELETES)
-    expected = apply_deletes(read_keyed(spark, base_path), deletes, DELETE_KEY)
-    assert sorted_rows(result) == sorted_rows(expected)
-    assert {r.continent for r in result.select("continent").distinct().collect()} == {"EU", "AF"}
-    assert not os.path.exists(os.path.join(versions, "batch=1", "continent=NA"))
+    delete_stream(spark, inbox, base_path, ledger, cp)
+    delete_stream(spark, inbox, base_path, ledger, cp)
+    # Rows read before a switch stay readable.
+    expected = apply_deletes(before, spark.createDataFrame(first + second, PLAYER_DELETES), DELETE_KEY)
+    assert sorted_rows(read_keyed(spark, base_path)) == sorted_rows(expected)
+    assert set(current_folders(spark, base_path)[1]) == {"EU", "AF"}
 
 
 def test_merge_stream_reads_csv_deliveries_by_header(spark, countries, base_path, tmp_path):
