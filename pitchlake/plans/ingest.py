@@ -18,14 +18,15 @@ from pitchlake.functions.numbers import parse_int
 from pitchlake.functions.sql_functions import call_named, register_legacy_money_function
 from pitchlake.operators.joins import join_dimension
 from pitchlake.operators.ranking import head
-from pitchlake.schemas import CONTINENTS, ENRICHED, ENRICHED_COLUMNS
+from pitchlake.schemas import CONTINENTS, ENRICHED, ENRICHED_COLUMNS, PLAYER_FEED
 from pitchlake.session import RunFolder
 from pitchlake.sources.country_feed import country_rows
 from pitchlake.sources.files import (
+    read_delivered_csv,
     read_partitioned,
     read_partitioned_csv,
-    read_players_csv,
     scan_partitions,
+    write_parquet,
     write_partitioned_csv,
     write_partitioned_parquet,
 )
@@ -132,15 +133,30 @@ def cast_player_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_enriched_players(
-    spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "errorifexists", players_csv: str | None = None
+    spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Build and store the enriched players table; return its stored rows.
+    """Build and store the enriched players table; return its stored rows."""
+    path = target or RunFolder(spark, "ingest").path("players")
+    return write_enriched(spark, enriched_players(spark, tables_dir), path, mode=mode)
+
 
-    With ``players_csv`` the player lines come from that header CSV file or folder.
+def ingest_player_csv(
+    spark: SparkSession,
+    players_csv: str,
+    country_list: DataFrame,
+    target: str,
+    misfits: str,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Load a delivered player CSV file or folder into the enriched players table at ``target``; return its stored rows.
+
+    Lines with more or fewer fields than the header are stored in ``misfits`` instead,
+    for somebody to look at. An existing table is replaced only with ``mode="overwrite"``.
     """
-    path = target or RunFolder(spark, "ingest").path("players")
-    lines = read_players_csv(spark, players_csv) if players_csv else read_table(spark, tables_dir, "player_feed")
-    return write_enriched(spark, enrich_players(lines, countries(spark, tables_dir)), path, mode=mode)
+    lines, unfit = read_delivered_csv(spark, players_csv, PLAYER_FEED)
+    stored = write_enriched(spark, enrich_players(lines, country_list), target, mode=mode)
+    write_parquet(unfit, misfits, mode=mode)
+    return stored
 
 
 def write_continent_csv(spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "errorifexists") -> DataFrame:

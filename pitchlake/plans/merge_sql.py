@@ -6,6 +6,7 @@ window functions over the identity's events.
 """
 
 from pitchlake.plans.ingest_sql import COUNTRIES_CTE, ENRICHED_COLUMNS_SQL, enriched_from
+from pitchlake.plans.reports_sql import REPORT_LINES
 
 _IDENTITY = "continent, country_code, player_id"
 
@@ -98,6 +99,22 @@ SELECT {ENRICHED_COLUMNS_SQL} FROM (
   FROM events)
 WHERE rn = 1 AND kind = 0"""
 
+# Changes since the initial load: the current view against the keyed table.
+CHANGES_SINCE_SQL = f"""WITH now AS ({CURRENT_VIEW_SQL}),
+loaded AS ({LOAD_KEYED_TABLE_SQL})
+SELECT 'insert' AS change, n.* FROM now n ANTI JOIN loaded USING ({_IDENTITY})
+UNION ALL
+SELECT 'delete', l.* FROM loaded l ANTI JOIN now USING ({_IDENTITY})
+UNION ALL
+SELECT 'update', n.* FROM (SELECT * FROM now EXCEPT SELECT * FROM loaded) n SEMI JOIN loaded USING ({_IDENTITY})"""
+
+# The current view without the first delivered change file.
+WITHDRAW_DELIVERY_SQL = f"""WITH player_changes AS (
+  SELECT * FROM main.player_changes
+  WHERE file_name <> (SELECT file_name FROM main.player_changes ORDER BY file_time, file_name LIMIT 1)
+),
+{CURRENT_VIEW_SQL.removeprefix("WITH ")}"""
+
 PLAYER_VERSIONS_SQL = f"""WITH {_EVENTS}
 SELECT {ENRICHED_COLUMNS_SQL}, t AS valid_from, valid_to FROM (
   SELECT *, lead(t) OVER (PARTITION BY {_IDENTITY} ORDER BY t ASC NULLS FIRST, kind ASC, f ASC NULLS FIRST) AS valid_to
@@ -176,6 +193,8 @@ SELECT continent, country_name, club, CAST(SUM(value_n) AS DOUBLE) AS total_valu
        CAST(SUM(salary_n) AS DOUBLE) AS total_salary
 FROM current_rows GROUP BY continent, country_name, club"""
 
+WEEKLY_REFRESH_SQL = f"WITH summary AS ({SUMMARY_AFTER_MERGE_SQL}),\n{REPORT_LINES}"
+
 STAGE_DELETES_SQL = """WITH numbers AS (
   SELECT file_name, CAST(row_number() OVER (ORDER BY file_time, file_name) AS INTEGER) AS stage_id
   FROM (SELECT file_name, MIN(file_time) AS file_time FROM player_deletes GROUP BY file_name)

@@ -15,12 +15,13 @@ from pyspark.sql import types as T
 from pitchlake.operators.aggregates import filtered_total, reaggregate, sum_by
 from pitchlake.operators.ranking import top_k, top_k_per_group
 from pitchlake.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group
-from pitchlake.plans.ingest import enriched_players
+from pitchlake.plans.ingest import countries, enriched_players
 from pitchlake.plans.summary import build_summary
 from pitchlake.schemas import SUMMARY
 from pitchlake.session import RunFolder
 from pitchlake.sources.catalog import sql_over_views
 from pitchlake.sources.files import read_parquet, write_parquet
+from pitchlake.sources.tables import read_table
 
 # Blocs compared by the bloc report: label and member continents, in the
 # order that wins a tie.
@@ -30,6 +31,20 @@ YOUNG_PLAYERS_QUERY = """SELECT continent, country_name, COUNT(DISTINCT player_i
 FROM players_now WHERE age <= 21 GROUP BY continent, country_name"""
 
 
+# Countries, player lines and salaries of each continent. Players are counted by nationality
+# first, so a common one meets its countries as a single row.
+CONTINENTS_QUERY = """WITH listed AS (
+  SELECT countryContinent AS continent, COUNT(*) AS countries FROM countries
+  WHERE countryContinent IS NOT NULL GROUP BY countryContinent),
+names AS (SELECT DISTINCT countryContinent AS continent, name FROM countries),
+players AS (SELECT nationality, COUNT(*) AS player_lines FROM fifa_players GROUP BY nationality),
+lines AS (
+  SELECT continent, SUM(player_lines) AS player_lines FROM names JOIN players ON name = nationality GROUP BY continent),
+pay AS (SELECT continent, SUM(total_salary) AS total_salary FROM fifa_prepare GROUP BY continent)
+SELECT continent, countries, COALESCE(player_lines, 0) AS player_lines, total_salary
+FROM listed LEFT JOIN lines USING (continent) LEFT JOIN pay USING (continent)"""
+
+
 def _by_total(total: str, label: str, *then: str) -> list[Column]:
     return [F.desc_nulls_last(total), F.asc_nulls_last(label), *[F.asc_nulls_last(c) for c in then]]
 
@@ -166,6 +181,21 @@ def query_players(spark: SparkSession, tables_dir: str, query: str = YOUNG_PLAYE
     return sql_over_views(spark, {"players_now": enriched_players(spark, tables_dir)}, query)
 
 
+def query_views(
+    spark: SparkSession, tables_dir: str, query: str = CONTINENTS_QUERY, summary_path: str | None = None
+) -> DataFrame:
+    """Answer any SELECT over the views ``countries``, ``fifa_players`` (the raw lines) and ``fifa_prepare`` (the summary).
+
+    By default: how many countries and players each continent has, and what they earn.
+    """
+    views = {
+        "countries": countries(spark, tables_dir),
+        "fifa_players": read_table(spark, tables_dir, "player_feed"),
+        "fifa_prepare": _stored_summary(spark, tables_dir, RunFolder(spark, "views"), summary_path),
+    }
+    return sql_over_views(spark, views, query)
+
+
 def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysis stage: rebuild the summary, then store the three standard reports.
 

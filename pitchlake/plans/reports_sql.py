@@ -41,17 +41,18 @@ MOST_VALUABLE_CLUB_SQL = f"""WITH {SUMMARY_CTE}
 SELECT club, SUM(total_value) AS total_value FROM summary GROUP BY club
 ORDER BY total_value DESC NULLS LAST, club ASC NULLS LAST LIMIT 1"""
 
-_BLOCS = f"""{SUMMARY_CTE},
-blocs AS (
+_BLOCS = """blocs AS (
   SELECT 'America' AS continent, (SELECT SUM(total_value) FROM summary WHERE continent IN ('SA', 'NA')) AS total_value, 0 AS tie
   UNION ALL
   SELECT 'Europe', (SELECT SUM(total_value) FROM summary WHERE continent = 'EU'), 1
 )"""
 
-BEST_BLOC_SQL = f"""WITH {_BLOCS}
+BEST_BLOC_SQL = f"""WITH {SUMMARY_CTE},
+{_BLOCS}
 SELECT continent, total_value FROM blocs ORDER BY total_value DESC NULLS LAST, tie LIMIT 1"""
 
-REPORT_SUITE_SQL = f"""WITH {_BLOCS},
+# The report lines over a summary named ``summary``.
+REPORT_LINES = f"""{_BLOCS},
 countries_r AS (
   SELECT country_name AS label, SUM(total_salary) AS total_value FROM summary GROUP BY country_name
   ORDER BY total_value DESC NULLS LAST, label ASC NULLS LAST LIMIT 3),
@@ -68,6 +69,15 @@ SELECT 'top_clubs', CAST(row_number() OVER (ORDER BY total_value DESC NULLS LAST
 UNION ALL
 SELECT 'best_bloc', 1, label, total_value FROM bloc_r"""
 
+REPORT_SUITE_SQL = f"WITH {SUMMARY_CTE},\n{REPORT_LINES}"
+
+CONTINENTS_SQL = f"""WITH {SUMMARY_CTE}
+SELECT g.countryContinent AS continent, COUNT(*) AS countries,
+  (SELECT COUNT(*) FROM player_feed p WHERE EXISTS (
+     SELECT 1 FROM countries c WHERE c.countryContinent = g.countryContinent AND c.name = p.nationality)) AS player_lines,
+  (SELECT SUM(s.total_salary) FROM summary s WHERE s.continent = g.countryContinent) AS total_salary
+FROM countries g WHERE g.countryContinent IS NOT NULL GROUP BY g.countryContinent"""
+
 
 def _per_continent(label: str, k: int) -> str:
     return f"""per_continent AS (

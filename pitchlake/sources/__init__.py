@@ -2,9 +2,9 @@
 
 from pitchlake.sources.country_feed import country_rows
 from pitchlake.sources.files import (
+    read_delivered_csv,
     read_partitioned,
     read_partitioned_csv,
-    read_players_csv,
     scan_partitions,
     stage_parquet,
     write_parquet,
@@ -15,9 +15,9 @@ from pitchlake.sources.tables import read_table
 
 __all__ = [
     "country_rows",
+    "read_delivered_csv",
     "read_partitioned",
     "read_partitioned_csv",
-    "read_players_csv",
     "read_table",
     "scan_partitions",
     "stage_parquet",

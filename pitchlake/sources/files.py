@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from pitchlake.schemas import PLAYER_FEED, partitioned_last
+from pitchlake.schemas import partitioned_last
 from pitchlake.session import RunFolder
 
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -149,20 +149,31 @@ def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType, c
     return raw.select(*[_typed(f.name, f.dataType) for f in schema.fields])
 
 
-def read_players_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw player lines delivered as header CSV, every field as text.
+def _column_name(heading: str) -> str:
+    """The column that a heading such as ``Fifa Score`` names."""
+    return "_".join(heading.lower().split())
 
-    The header names the columns in any order; ``player_id`` and
-    ``last_update_time`` are typed by name, the rest stays text for the jobs
-    to parse.
+
+def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Lines of a delivered CSV file or folder, and the lines that don't fit its header.
+
+    Headings name the columns of ``schema`` in any order, case and with spaces for
+    underscores; others are ignored, and a missing one is an error. Fields are read as text and
+    typed by name, an empty one as null; all other text is kept as it is, white space and
+    line breaks included. A line with more or fewer fields than the header goes, as text, to
+    the second table (``line``). All files of a folder must have the same header.
     """
-    raw = spark.read.options(**_CSV_READ).csv(path)
-    cols = []
-    for f in PLAYER_FEED.fields:
-        if isinstance(f.dataType, T.TimestampNTZType):
-            cols.append(F.col(f.name).try_cast("timestamp_ntz").alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            cols.append(F.col(f.name))
-        else:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    headings = spark.read.options(**_CSV_READ).csv(path).columns
+    named = {_column_name(h): F.col(f"`{h}`") for h in reversed(headings)}
+    missing = [f.name for f in schema if f.name not in named]
+    if missing:
+        raise ValueError(f"{path} has no heading for {', '.join(missing)}; it has {', '.join(headings)}")
+    # With only some columns parsed, Spark would not count a line's fields.
+    options = _CSV_READ | {"enforceSchema": "false", "columnPruning": "false", "columnNameOfCorruptRecord": "_line"}
+    text = T.StructType([T.StructField(h, T.StringType()) for h in [*headings, "_line"]])
+    lines = spark.read.schema(text).options(**options).csv(path)
+    # Spark answers no query on the raw line alone, so a field, whatever its text, takes part.
+    read = F.coalesce(F.col(f"`{headings[0]}`"), F.lit("")) >= ""
+    fitting, unfit = lines.where(read & F.col("_line").isNull()), lines.where(read & F.col("_line").isNotNull())
+    typed = [F.nullif(named[f.name], F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema]
+    return fitting.select(*typed), unfit.select(F.col("_line").alias("line"))

@@ -7,7 +7,6 @@ import json
 
 import pytest
 
-from pitchlake.plans.ingest import ingest_enriched_players
 from pitchlake.plans.merge import staged_read_with_deletes
 from pitchlake.plans.reports import top_countries_by_salary
 from pitchlake.plans.summary import prepare_summary
@@ -66,9 +65,3 @@ def test_a_report_reads_the_stored_summary_and_replaces_the_last_report(spark, t
     for k in (3, 1):
         top_countries_by_salary(spark, tables, k, summary_path=summary, target=target)
     assert [r.country_name for r in spark.read.parquet(target).collect()] == ["Alba"]
-
-
-def test_players_come_from_a_csv_file(spark, tables, tmp_path):
-    lines = spark.read.parquet(f"{tables}/player_feed.parquet").where("player_id < 3")
-    lines.write.csv(str(tmp_path / "players"), header=True)
-    assert sorted(r.player_id for r in ingest_enriched_players(spark, tables, players_csv=str(tmp_path / "players")).collect()) == [1, 2]
