@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import heapq
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -46,6 +47,11 @@ def byte_letters(word: str, letters: dict[int, str] = _byte_letters()) -> str:
     return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(letters)
 
 
+def byte_values(token: str, values: dict[str, int] = {c: b for b, c in _byte_letters().items()}) -> bytes:
+    """The bytes that a token's visible characters stand for."""
+    return bytes(map(values.__getitem__, token))
+
+
 class Vocabulary:
     """Tokens, merges and word pattern of a tokenizer file."""
 
@@ -76,6 +82,8 @@ class Vocabulary:
 
     def merge_exactly(self, symbols: list[int]) -> list[int]:
         """Apply merges in order of rank, leftmost first."""
+        if len(symbols) > 100:
+            return self._merge_long(symbols)
         size, find = self.size, self.merges.get
         options = [find(a * size + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
         while options and (best := min(options)) != _NEVER:
@@ -88,6 +96,33 @@ class Vocabulary:
                 options[at] = find(token * size + symbols[at + 1], _NEVER)
         return symbols
 
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """The same with a heap of possible merges, for words that are too long to search for each merge."""
+        size, find, count = self.size, self.merges.get, len(symbols)
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        options = [find(a * size + b, _NEVER) for a, b in zip(symbols, symbols[1:])] + [_NEVER]
+        heap = [(option, at) for at, option in enumerate(options) if option != _NEVER]
+        heapq.heapify(heap)
+        while heap:
+            option, at = heapq.heappop(heap)
+            if options[at] != option:  # one of the two has been merged with another
+                continue
+            gone, symbols[at] = after[at], option % size
+            options[gone], after[at] = _NEVER, after[gone]
+            if after[at] < count:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0:
+                    right = after[left]
+                    options[left] = find(symbols[left] * size + symbols[right], _NEVER) if right < count else _NEVER
+                    if options[left] != _NEVER:
+                        heapq.heappush(heap, (options[left], left))
+        kept, at = [], 0
+        while at < count:
+            kept.append(symbols[at])
+            at = after[at]
+        return kept
+
     def symbols(self, word: str) -> list[int]:
         return [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.suffix]]
 

@@ -1,8 +1,10 @@
-"""Token ids of whole texts from the tokenizers library, each distinct chunk of text encoded once.
+"""Token ids of whole texts as the tokenizers library gives them, in less time.
 
-A byte-pair tokenizer never merges across certain places in a text. Texts are cut
-there, and the ids of each distinct chunk are kept, because most words of a corpus
-have been seen before. The result equals encoding each text in one call.
+The work goes to a byte-pair encoder that needs only the rank of each token. It knows
+neither special tokens nor rules for case and white space, so texts in which those matter go
+to the library itself. Tokenizers that keep white space get whole texts. For those that
+drop it, texts are cut at white space and the ids of each distinct chunk are kept, because
+most words of a corpus have been seen before.
 """
 
 from __future__ import annotations
@@ -12,73 +14,99 @@ import os
 import re
 from array import array
 
-_DOUBLE_SPACE = re.compile(r"\s\s")
-_BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-# Plain words that are encoded as one text.
-_WORDS_AT_ONCE = 256
+import tiktoken
+from tokenizers import Tokenizer
+
+from pitchlake.llm.bpe import byte_values
+
+# How byte-level tokenizers split a text; no part of it is tried in two ways.
+_PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# The rank encoder gives up on very long white space.
+_LONG_SPACE = re.compile(r"\s{5000}")
+# Stands for the end of a word among the bytes of its token.
+_WORD_END = "\0"
 # Marks that are never part of the word before them. Special tokens end in none of these.
-_MARKS = ",.!?:;#$%&*"
+_MARKS = b",.!?:;#$%&*"
+
+
+def open_tokenizer(path: str) -> Tokenizer:
+    """The library's tokenizer, for whole texts and one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def rank_encoder(tokenizer: Tokenizer, pattern: str) -> tiktoken.Encoding:
+    """An encoder with the tokens of ``tokenizer``, whose ids follow the order of its merges."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {}
+    for token, number in tokenizer.get_vocab().items():
+        if token not in special:
+            ends = bool(suffix) and token.endswith(suffix)
+            ranks[byte_values(token.removesuffix(suffix) if ends else token) + _WORD_END.encode() * ends] = number
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+class TextEncoder:
+    """Ids of a text as unsigned 32-bit integers, by a byte-level tokenizer that keeps white space."""
+
+    def __init__(self, path: str):
+        self.tokenizer = open_tokenizer(path)
+        self.ranks = rank_encoder(self.tokenizer, _PARTS)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.special) or len(text) >= 5000 and _LONG_SPACE.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.ranks.encode_ordinary(text)).tobytes()
 
 
 class ChunkEncoder:
-    """Ids of a text as unsigned 32-bit integers.
+    """Ids of a text as unsigned 32-bit integers, by a tokenizer that drops white space.
 
-    ``keeps_spaces`` says how the tokenizer treats white space: if it keeps it, a
-    text is cut before each single space between two words, and the space goes
-    with the word that follows; if it drops it, a text is cut at ASCII white space.
     Punctuation after a word is split from it by the tokenizer, so both are looked up
     alone. A tokenizer that ignores case gets texts in lower case, unless that could
     make or break one of its special tokens.
     Up to twice ``max_chunks`` chunks are kept in memory; those not seen for long go first.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool, max_chunks: int = 400_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.keeps_spaces = keeps_spaces
-        self.marks = _MARKS if keeps_spaces else _MARKS.encode()
+    def __init__(self, path: str, max_chunks: int = 400_000):
+        self.tokenizer = open_tokenizer(path)
+        self.ranks = rank_encoder(self.tokenizer, r"[^\x00]+\x00")
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.word_ends = {n for token, n in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)}
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.word_ends = {n for token, n in self.tokenizer.get_vocab().items() if token.endswith(suffix)}
         self.max_chunks = max_chunks
-        self.known: dict = {}
-        self.older: dict = {}
-
-    def _chunks(self, text: str) -> list:
-        if not self.keeps_spaces:
-            raw = text.encode("utf-8", "surrogatepass")
-            low = raw.lower() if self.ignores_case else raw
-            return (raw if any(token in low for token in self.special) else low).split()
-        if _DOUBLE_SPACE.search(text):
-            return _BEFORE_SINGLE_SPACE.split(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BEFORE_SINGLE_SPACE.split(text)
-
-    def _learn(self, chunks: set) -> None:
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _chunks(self, text: str) -> list[bytes]:
+        raw = text.encode("utf-8", "surrogatepass")
+        low = raw.lower() if self.ignores_case else raw
+        return (raw if any(token in low for token in self.special) else low).split()
+
+    def _learn(self, chunks: set[bytes]) -> None:
         older = self.older
         self.known.update((c, older[c]) for c in chunks if c in older)
         new = chunks.difference(self.known)
-        if self.word_ends and not self.keeps_spaces:
-            self._learn_words([c for c in new if c.isalpha()])
+        self._learn_words([c for c in new if c.isalpha()])
         new = list(new.difference(self.known))
-        texts = new if self.keeps_spaces else [c.decode("utf-8", "surrogatepass") for c in new]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([c.decode("utf-8", "surrogatepass") for c in new], add_special_tokens=False)
         self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
 
     def _learn_words(self, words: list[bytes]) -> None:
-        """Encode words of ASCII letters, many to a text, and cut the ids after each that ends a word."""
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            part = words[start : start + _WORDS_AT_ONCE]
-            ids = self.tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids
-            ends = [4 * n for n, i in enumerate(ids, 1) if i in self.word_ends]
-            if len(ends) == len(part):  # otherwise they are encoded one by one
-                raw = array("I", ids).tobytes()
-                self.known.update((word, raw[a:b]) for word, a, b in zip(part, [0, *ends], ends))
+        """Encode words of ASCII letters in one go, and cut the ids after each that ends a word."""
+        if self.ignores_case:
+            words = [w for w in words if w.islower()]
+        ids = self.ranks.encode_ordinary("".join(w.decode() + _WORD_END for w in words))
+        ends = [4 * n for n, i in enumerate(ids, 1) if i in self.word_ends]
+        raw = array("I", ids).tobytes()
+        self.known.update((word, raw[a:b]) for word, a, b in zip(words, [0, *ends], ends, strict=False))
 
     def encode(self, text: str) -> bytes:
         chunks = self._chunks(text)
@@ -87,7 +115,7 @@ class ChunkEncoder:
             if len(self.known) + 2 * len(new) > self.max_chunks:
                 self.known, self.older = {}, self.known
                 new = set(chunks)
-            words = {c: word for c in new if (word := c.rstrip(self.marks)) != c and word[-1:].isalpha()}
+            words = {c: word for c in new if (word := c.rstrip(_MARKS)) != c and word[-1:].isalpha()}
             marks = {c: c[len(word) :] for c, word in words.items()}
             self._learn(new.difference(words).union(words.values(), marks.values()))
             self.known.update((c, self.known[word] + self.known[marks[c]]) for c, word in words.items())
@@ -95,6 +123,6 @@ class ChunkEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str, keeps_spaces: bool) -> ChunkEncoder:
+def encoder(path: str, keeps_spaces: bool) -> TextEncoder | ChunkEncoder:
     """The encoder of this worker process; it lives on from task to task."""
-    return ChunkEncoder(path, keeps_spaces)
+    return TextEncoder(path) if keeps_spaces else ChunkEncoder(path)

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitchlake.llm.components import connected_components
 from pitchlake.llm.shingles import band_keys, set_id, shingles, sketch
-from pitchlake.llm.tables import documents, join_groups, slices, staged
+from pitchlake.llm.tables import documents, drop_ids, join_groups, slices, staged
 from pitchlake.session import RunFolder
 
 SIMILARITY_PERCENT = 85
@@ -174,8 +174,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, percent: int = SIMILA
 
     Rows without a doc_id stay, and so do all rows of a doc_id of which one stays.
     """
-    stays = group_near_copies(spark, docs, percent).groupBy(F.col("doc_id").alias("dropped_id")).agg(F.bool_or("kept").alias("any"))
-    return docs.join(stays.where("not any"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    stays = group_near_copies(spark, docs, percent).groupBy("doc_id").agg(F.bool_or("kept").alias("any"))
+    return drop_ids(docs, stays.where("not any"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from pitchlake.llm.chunk_tokens import encoder
+from pitchlake.llm.chunk_tokens import encoder, open_tokenizer
 from pitchlake.llm.tables import documents, slices, staged, tokenizer_path
 from pitchlake.session import RunFolder
 
@@ -90,7 +90,11 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def tokenize_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0, with_ids: bool = False
 ) -> DataFrame:
-    """One row per piece: its place in the document, length and checksum, and with ``with_ids`` its token ids."""
+    """One row per piece: its place in the document, length and checksum, and with ``with_ids`` its token ids.
+
+    The ids are bytes, two for each id if the vocabulary allows it and else four; ``read_ids`` reads them.
+    """
+    kind = _id_type(tokenizer)
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer, True).encode, np.array([end_id], "<u4").tobytes()
@@ -103,15 +107,36 @@ def tokenize_pieces(
                 for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     part = ids[4 * a : 4 * b]
                     row = (doc_id, n, a, b - a, zlib.crc32(part))
-                    rows.append((*row, np.frombuffer(part, "<u4").astype(np.int32)) if with_ids else row)
+                    rows.append((*row, np.frombuffer(part, "<u4").astype(kind).tobytes()) if with_ids else row)
             yield _batch(rows, with_ids)
 
-    schema = _PIECE + (", ids array<int>" if with_ids else "")
+    schema = _PIECE + (", ids binary" if with_ids else "")
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(pieces, schema)
 
 
+def _id_type(tokenizer: str) -> str:
+    """The smallest type that holds every token id of the tokenizer."""
+    return "<u2" if max(open_tokenizer(tokenizer).get_vocab().values()) < 2**16 else "<u4"
+
+
+def read_ids(pieces: DataFrame, tokenizer: str) -> DataFrame:
+    """Turn the bytes in the column ``ids`` into lists of token ids."""
+    kind = _id_type(tokenizer)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            at = batch.schema.get_field_index("ids")
+            parts = [np.frombuffer(ids.as_buffer(), kind) for ids in batch.column(at)]
+            ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, kind), *parts]).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([ids if n == at else c for n, c in enumerate(batch.columns)], batch.schema.names)
+
+    fields = [T.StructField(f.name, T.ArrayType(T.IntegerType())) if f.name == "ids" else f for f in pieces.schema]
+    return pieces.mapInArrow(read, T.StructType(fields))
+
+
 def _batch(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * with_ids
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * with_ids
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     columns = list(zip(*rows)) or [()] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names[: len(kinds)])
@@ -163,7 +188,7 @@ def packed_training_rows(spark: SparkSession, docs: DataFrame, tokenizer: str) -
     stored = staged(spark, pieces.withColumn("piece_key", F.monotonically_increasing_id()), folder, "pieces")
     groups = max(1, math.ceil(docs.count() / GROUP_DOCUMENTS))
     placed = pack_pieces(stored.drop("ids"), groups)
-    return placed.join(stored.select("piece_key", "ids"), "piece_key").drop("piece_key")
+    return read_ids(placed.join(stored.select("piece_key", "ids"), "piece_key").drop("piece_key"), tokenizer)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

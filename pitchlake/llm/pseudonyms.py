@@ -65,7 +65,7 @@ _IBAN_LANDS = {
 # sort keys, words and counts, so there a value must be long or mix letters and digits.
 PATTERN = re.compile(
     r"""
-    (?P<email>[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\b))
+    (?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\b))
     | (?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)
     | (?i:passw(?:or)?d|passphrase|pwd|secret|credential|(?:access|api|auth|client|encryption|master|private|secret|session|signing)[ _-]?(?:key|token))[sS]?
       \\?["']?[ \t]*[=:]{1,3}>?(?:[ \t]*|\s(?=[A-Za-z0-9+/_-]{12}))(?!["']?(?:AKIA|ASIA)[A-Z0-9]{16}\b)

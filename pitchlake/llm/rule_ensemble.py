@@ -25,7 +25,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pitchlake.llm.tables import documents, staged
+from pitchlake.llm.tables import documents, drop_ids, staged
 from pitchlake.llm.text_statistics import share, text_statistics
 from pitchlake.session import RunFolder
 
@@ -125,8 +125,8 @@ def drop_rejected(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Da
     A doc_id that stands for several rows is dropped only if all of them are rejected;
     rows without a doc_id stay.
     """
-    scored = score_documents(spark, docs, labels).groupBy(F.col("doc_id").alias("rejected_id")).agg(F.max("predicted").alias("best"))
-    return docs.join(scored.where("best = 0"), docs["doc_id"] == F.col("rejected_id"), "left_anti")
+    scored = score_documents(spark, docs, labels).groupBy("doc_id").agg(F.max("predicted").alias("best"))
+    return drop_ids(docs, scored.where("best = 0"))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, row_id: str, parts
     return spread.join(repeated, [key, "part"], "left").drop("part")
 
 
+def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is among those of ``ids``; all columns stay, whatever their names."""
+    name = "dropped".ljust(max(map(len, docs.columns)) + 1, "_")  # longer than any column's name
+    dropped = ids.select(F.col("doc_id").alias(name))
+    return docs.join(dropped, docs["doc_id"] == dropped[name], "left_anti")
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The same rows in small slices, so that few texts exist as Python objects at once."""
     for batch in batches:
