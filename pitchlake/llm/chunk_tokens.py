@@ -25,6 +25,8 @@ _PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s
 _LONG_SPACE = re.compile(r"\s{5000}")
 # Stands for the end of a word among the bytes of its token.
 _WORD_END = "\0"
+# Letters that no tokenizer changes or splits at.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Marks that are never part of the word before them. Special tokens end in none of these.
 _MARKS = b",.!?:;#$%&*"
 
@@ -94,16 +96,18 @@ class ChunkEncoder:
         older = self.older
         self.known.update((c, older[c]) for c in chunks if c in older)
         new = chunks.difference(self.known)
-        self._learn_words([c for c in new if c.isalpha()])
+        self._learn_words(new)
         new = list(new.difference(self.known))
         found = self.tokenizer.encode_batch_fast([c.decode("utf-8", "surrogatepass") for c in new], add_special_tokens=False)
         self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
 
-    def _learn_words(self, words: list[bytes]) -> None:
-        """Encode words of ASCII letters in one go, and cut the ids after each that ends a word."""
+    def _learn_words(self, chunks: set[bytes]) -> None:
+        """Encode chunks that are plain words in one go, and cut the ids after each that ends a word."""
+        texts = {c: c.decode("utf-8", "surrogatepass") for c in chunks}
         if self.ignores_case:
-            words = [w for w in words if w.islower()]
-        ids = self.ranks.encode_ordinary("".join(w.decode() + _WORD_END for w in words))
+            texts = {c: t.lower() for c, t in texts.items()}
+        words = {c: t for c, t in texts.items() if _PLAIN_WORD.fullmatch(t)}
+        ids = self.ranks.encode_ordinary("".join(t + _WORD_END for t in words.values()))
         ends = [4 * n for n, i in enumerate(ids, 1) if i in self.word_ends]
         raw = array("I", ids).tobytes()
         self.known.update((word, raw[a:b]) for word, a, b in zip(words, [0, *ends], ends, strict=False))
