@@ -26,8 +26,8 @@ def sum_by(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column | s
 
 
 def reaggregate(summary: DataFrame, keys: Sequence[str], measure: str, alias: str | None = None) -> DataFrame:
-    """Sum an already summed measure to a coarser grain."""
-    return summary.groupBy(*keys).agg(F.sum(measure).alias(alias or measure))
+    """Sum an already summed amount of money to a coarser grain, exact to the cent, so that ties stay ties."""
+    return summary.groupBy(*keys).agg(F.sum(F.col(measure).cast("decimal(38,2)")).cast("double").alias(alias or measure))
 
 
 def filtered_total(df: DataFrame, predicate: Column, measure: Column | str, alias: str) -> DataFrame:

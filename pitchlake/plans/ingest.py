@@ -38,21 +38,23 @@ def countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_rows(read_table(spark, tables_dir, "country_feed"))
 
 
-def enrich_players(lines: DataFrame, country_list: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def enrich_players(lines: DataFrame, country_list: DataFrame, keep: Sequence[str] = (), match: str = "name") -> DataFrame:
     """Join raw player lines to their countries and parse numbers and money.
 
     ``lines`` has the raw player columns (player_id, name, age, nationality,
     fifa_score, club, value, salary, last_update_time); ``keep`` names further
-    columns to carry along (a change file's name, time and line number). Only
+    columns to carry along (a change file's name, time and line number), ``match`` the
+    column of the country list that a nationality must equal. Only
     countries of the seven known continents take part. An empty club becomes
     null; everything else is copied as it is.
     """
     dim = country_list.where(F.col("countryContinent").isin(*CONTINENTS)).select(
+        F.col(match).alias("_match"),
         F.col("name").alias("_country_name"),
         F.col("code").alias("_country_code"),
         F.col("countryContinent").alias("_continent"),
     )
-    joined = join_dimension(lines, dim, F.col("nationality") == F.col("_country_name"))
+    joined = join_dimension(lines, dim, F.col("nationality") == F.col("_match"))
     parsed = with_money_amounts(joined, {"salary_n": "salary", "value_n": "value"})
     return parsed.select(
         F.col("_country_name").alias("country_name"),

@@ -31,7 +31,7 @@ from pitchlake.operators.keyed import (
     upsert_partitions,
 )
 from pitchlake.plans.ingest import countries, enrich_players, enriched_players
-from pitchlake.schemas import COMPARED_COLUMNS, ENRICHED, ENRICHED_COLUMNS, IDENTITY, KEYED, SOURCE_COLUMNS
+from pitchlake.schemas import COMPARED_COLUMNS, ENRICHED, ENRICHED_COLUMNS, IDENTITY, KEYED, PLAYER_DELETES, SOURCE_COLUMNS
 from pitchlake.session import RunFolder, remove_staging
 from pitchlake.sources.files import (
     read_if_present,
@@ -47,6 +47,7 @@ from pitchlake.sources.tables import read_table
 
 STAGED = T.StructType(ENRICHED.fields + [T.StructField("stage_id", T.IntegerType())])
 DELETE_KEY = ("player_id", "continent")
+DELETIONS = T.StructType([PLAYER_DELETES["player_id"], PLAYER_DELETES["continent"], T.StructField("deleted_at", T.TimestampNTZType())])
 
 # Ties between rows of one identity in the full player file: newest time, then
 # the greatest texts, then the greatest numbers; nulls lowest throughout.
@@ -89,6 +90,17 @@ def without_outdated(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(latest, list(IDENTITY), "left").where(F.col("_stored").isNull() | (source >= F.col("_stored"))).drop("_stored")
 
 
+def last_deletions(deletes: DataFrame) -> DataFrame:
+    """When each player was last deleted from each continent."""
+    return deletes.groupBy(*DELETE_KEY).agg(F.max("file_time").alias("deleted_at")).select(*DELETIONS.fieldNames())
+
+
+def without_deleted(rows: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Players not deleted since the change file that their row came from; a file of the same time counts as earlier."""
+    found = rows.join(deletions, list(DELETE_KEY), "left")
+    return found.where(F.col("deleted_at").isNull() | (F.col("file_time") > F.col("deleted_at"))).select(*KEYED.fieldNames())
+
+
 def effective_changes(spark: SparkSession, enriched_changes: DataFrame, keyed_path: str) -> tuple[DataFrame, RunFolder]:
     """The rows that merging these change files puts into the keyed table, stored once for the steps that read them."""
     newest = with_source(newest_across_files(enriched_changes))
@@ -285,10 +297,12 @@ def apply_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_delete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete lines that remove nothing, with the reason: unknown player or wrong continent."""
     stored = build_base(spark, tables_dir)
-    pairs = stored.select(*DELETE_KEY).distinct().withColumn("_pair", F.lit(True))
-    ids = stored.select("player_id").distinct().withColumn("_id", F.lit(True))
     deletes = read_table(spark, tables_dir, "player_deletes")
-    missing = deletes.join(pairs, list(DELETE_KEY), "left").where(F.col("_pair").isNull()).join(ids, "player_id", "left")
+    # Keys are looked up once each, however often a line repeats them.
+    pairs = stored.groupBy(*DELETE_KEY).agg(F.lit(True).alias("_pair"))
+    keys = deletes.select(*DELETE_KEY).distinct().join(pairs, list(DELETE_KEY), "left").where(F.col("_pair").isNull())
+    ids = pairs.select("player_id", F.lit(True).alias("_id")).distinct()
+    missing = join_dimension(deletes, keys.join(ids, "player_id", "left"), list(DELETE_KEY))
     return missing.select(
         "file_name",
         "file_time",

@@ -124,9 +124,8 @@ def focus_vs_rival(totals: DataFrame, focus: str = "EU") -> DataFrame:
     smaller code and null totals rank last, at both steps.
     """
     order = [F.desc_nulls_last("total_value"), F.asc("continent")]
-    rival = top_k(totals.where(F.col("continent") != focus), order, 1)
-    own = totals.where(F.col("continent") == focus)
-    return top_k(own.unionByName(rival), order, 1)
+    named = totals.where(F.col("continent").isNotNull()).withColumn("own", F.col("continent") == focus)
+    return top_k(top_k_per_group(named, ["own"], order, 1), order, 1).select(*totals.columns)
 
 
 # ---------------------------------------------------------------- jobs

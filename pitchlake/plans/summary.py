@@ -61,7 +61,7 @@ def reconcile(summary: DataFrame, enriched: DataFrame, tolerance: float = 0.005)
     Both sides are reduced to one row per continent before they meet, so the
     join is between two tiny tables.
     """
-    s = summary.groupBy("continent").agg(F.sum("total_value").alias("summary_value"))
+    s = summary.groupBy("continent").agg(F.sum(F.col("total_value").cast("decimal(38,2)")).cast("double").alias("summary_value"))
     d = enriched.groupBy("continent").agg(F.sum("value_n").cast("double").alias("detail_value"))
     both = s.join(d, "continent", "full_outer")
     matches = (F.col("summary_value").isNull() & F.col("detail_value").isNull()) | (

@@ -11,7 +11,7 @@ from pitchlake.streaming.delivered_files import (
     stream_deletes,
     stream_summary_refresh,
 )
-from pitchlake.streaming.weekly import refresh_stream, weekly_refresh, withdraw_delivery
+from pitchlake.streaming.weekly import refresh_stream, repair_players_table, weekly_refresh, withdraw_delivery
 
 __all__ = [
     "delete_stream",
@@ -21,6 +21,7 @@ __all__ = [
     "merge_delta_stream",
     "read_ledger",
     "refresh_stream",
+    "repair_players_table",
     "stage_delta_stream",
     "stream_deletes",
     "stream_summary_refresh",

@@ -11,7 +11,8 @@ import pytest
 from pitchlake.plans.merge import initialize_then_merge, read_keyed
 from pitchlake.plans.timeline import changes_since, current_view
 from pitchlake.schemas import ENRICHED_COLUMNS, PLAYER_CHANGES, PLAYER_DELETES, PLAYER_FEED
-from pitchlake.streaming import weekly, weekly_refresh, withdraw_delivery
+from pitchlake.sources.versions import current_folders, switch_partitions
+from pitchlake.streaming import repair_players_table, weekly, weekly_refresh, withdraw_delivery
 from tests.test_streaming import land, sorted_rows
 
 
@@ -143,3 +144,16 @@ def test_a_late_older_file_does_not_replace_newer_rows(spark, tables, tmp_path):
     initialize_then_merge(spark, newer, **paths)
     merged = initialize_then_merge(spark, tables, initialize=False, **paths)
     assert ("EU", 1, "€12K") in salaries(merged) and ("EU", 2, "€6K") in salaries(merged)
+
+
+def test_a_damaged_table_is_repaired(spark, tables, tmp_path):
+    state, path = str(tmp_path / "state"), str(tmp_path / "state/keyed")
+    weekly_refresh(spark, tables, state)
+    whole, before = sorted_rows(read_keyed(spark, path)), current_folders(spark, path)[1]
+    # Player 1 is lost, 3 has lost its club, and 99 should not be there.
+    europe = weekly.read_current(spark, path, weekly.KEYED, "continent", ["EU"]).where("player_id <> 1")
+    europe = europe.selectExpr("* except (club, player_id)", "if(player_id = 3, null, club) club", "if(player_id = 6, 99, player_id) player_id")
+    switch_partitions(spark, path, europe.select(*weekly.KEYED.fieldNames()), "continent", ["EU"])
+    assert {tuple(r) for r in repair_players_table(spark, tables, path).collect()} == {("EU", 2, 1, 1, 1), ("NA", 0, 0, 0, 1)}
+    assert sorted_rows(read_keyed(spark, path)) == whole and current_folders(spark, path)[1]["NA"] == before["NA"]
+    assert {tuple(r) for r in repair_players_table(spark, tables, path).collect()} == {("EU", 0, 0, 0, 4), ("NA", 0, 0, 0, 1)}
