@@ -5,7 +5,8 @@ Here each new word is first cut greedily into its longest known tokens. The cut
 the exact result if every token encodes to itself and every two neighbours stay apart,
 that is, no merge across their border comes before the merges that build them. The
 neighbours of all new words of a batch are tested together with array operations. Only
-words that fail are merged exactly. Words are remembered, since most have been seen.
+words that fail are merged exactly, by an encoder that goes by the rank of each token.
+What was encoded is remembered, since most words have been seen before.
 
 The tokenizer file is one for the tokenizers library whose model has an end-of-word
 suffix and which drops white space: the text is brought to Unicode's composed form and
@@ -24,15 +25,24 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitchlake.llm.tables import documents, slices, tokenizer_path
 
 _NEVER = np.iinfo(np.int64).max
+# Stands for the end of a word among the bytes of its token.
+WORD_END = "\0"
+# Added to a word's last letter, so that only tokens that end a word match it.
+_LAST = 512
+# Marks that are never part of the word before them. Special tokens end in none of these.
+MARKS = b",.!?:;#$%&*"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -52,6 +62,19 @@ def byte_values(token: str, values: dict[str, int] = {c: b for b, c in _byte_let
     return bytes(map(values.__getitem__, token))
 
 
+def rank_encoder(ids: dict[str, int], suffix: str | None, pattern: str) -> tiktoken.Encoding:
+    """An exact encoder for tokens whose ids follow the order of their merges."""
+    ranks = {}
+    for token, number in ids.items():
+        ends = bool(suffix) and token.endswith(suffix)
+        ranks[byte_values(token.removesuffix(suffix) if ends else token) + WORD_END.encode() * ends] = number
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+_BYTE_OF_LETTER = {ord(letter): byte for byte, letter in _byte_letters().items()}
+_END_LETTER = byte_letters(WORD_END)
+
+
 class Vocabulary:
     """Tokens, merges and word pattern of a tokenizer file."""
 
@@ -152,19 +175,45 @@ class Vocabulary:
         return apart
 
 
+def chunks(text: str, special: list[bytes], ignores_case: bool = True) -> list[bytes]:
+    """The parts of a text between white space, A-Z in lower case if the tokenizer ignores case.
+
+    Texts in which that could make or break a special token stay as they are. So do texts
+    with accents as characters of their own: some join a small letter but not its capital.
+    """
+    raw = text.encode("utf-8", "replace")
+    if ignores_case and b"\xcc" not in raw:
+        low = raw.lower()
+        raw = raw if any(token in low for token in special) else low
+    return raw.split()
+
+
 class SpeculativeEncoder:
-    """Encodes texts, remembering the ids and tokens of words and of white-space separated chunks as text."""
+    """Encodes texts, remembering the ids and tokens of white-space separated chunks as text.
+
+    Up to twice ``max_known`` chunks are kept in memory; those not seen for long go first.
+    """
 
     def __init__(self, path: str, max_known: int = 300_000):
-        self.vocabulary = Vocabulary(path)
+        self.vocabulary = v = Vocabulary(path)
         self.max_known = max_known
-        self.forget()
-        self.own: dict[int, bool] = {}
-
-    def forget(self) -> None:
+        self.special = [token.lower().encode() for token in v.special]
         self.ids: dict[bytes, str] = {}
         self.shown: dict[bytes, str] = {}
-        self.known_words: dict[str, tuple[str, str]] = {}
+        self.older: tuple[dict[bytes, str], dict[bytes, str]] = {}, {}
+        self.own: dict[int, bool] = {}
+
+        plain = {token: number for token, number in v.ids.items() if token not in v.special}
+        self.exact = rank_encoder(plain, v.suffix, rf"[^{WORD_END}]+{WORD_END}")
+        self.matcher = ahocorasick.Automaton()
+        # Each token as text; a line ends where a word does.
+        self.id_text, self.token_text = [""] * v.size, [""] * v.size
+        for token, number in plain.items():
+            ends = token.endswith(v.suffix)
+            self.id_text[number], self.token_text[number] = (f"{x} " + "\n" * ends for x in (number, token))
+            letters = token.removesuffix(v.suffix) if ends else token
+            self.matcher.add_word(letters[:-1] + chr(ord(letters[-1]) + _LAST) if ends else letters, number)
+        self.matcher.make_automaton()
 
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk in byte letters; special tokens as they are."""
@@ -178,20 +227,14 @@ class SpeculativeEncoder:
                 found.extend(map(byte_letters, self.vocabulary.word_pattern.findall(lowered)))
         return found
 
-    def guess(self, word: str) -> list[int]:
-        """Greedy longest match; the last token carries the end-of-word suffix."""
-        ids, longest, suffix = self.vocabulary.ids, self.vocabulary.longest, self.vocabulary.suffix
-        tokens, start, end = [], 0, len(word)
-        while start < end:
-            token = ids.get(word[start:] + suffix) if end - start <= longest else None
-            if token is not None:
-                return [*tokens, token]
-            stop = min(end - 1, start + longest)
-            while (token := ids.get(word[start:stop])) is None:
-                stop -= 1
-            tokens.append(token)
-            start = stop
-        return tokens
+    def guess(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest match of all words in one pass: the tokens, and the number of each token's word."""
+        letters = np.frombuffer("\n".join([*words, ""]).encode("utf-16-le"), "<u2").copy()
+        ends = np.flatnonzero(letters == ord("\n"))
+        letters[ends - 1] += _LAST
+        text = np.delete(letters, ends).tobytes().decode("utf-16-le")
+        found = np.fromiter(chain.from_iterable(self.matcher.iter_long(text)), np.int64).reshape(-1, 2)
+        return found[:, 1], np.searchsorted(ends - np.arange(1, len(words) + 1), found[:, 0])
 
     def encodes_itself(self, token: int) -> bool:
         if token not in self.own:
@@ -201,47 +244,60 @@ class SpeculativeEncoder:
             self.own[token] = v.merge_exactly(symbols) == [token]
         return self.own[token]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        if not words:
-            return []
-        guesses = [self.guess(w) for w in words]
-        flat = np.array([t for g in guesses for t in g], np.int64)
-        word = np.repeat(np.arange(len(words)), [len(g) for g in guesses])
+    def encode_words(self, words: list[str]) -> tuple[list[str], np.ndarray]:
+        """The words in a new order, and the tokens of all of them in that order."""
+        tokens, word = self.guess(words)
         fails = np.zeros(len(words), bool)
-        strange = [t for t in np.unique(flat).tolist() if not self.encodes_itself(t)]
-        fails[word[np.isin(flat, strange)]] = True
+        strange = [t for t in np.unique(tokens).tolist() if not self.encodes_itself(t)]
+        fails[word[np.isin(tokens, strange)]] = True
         inside = np.flatnonzero(word[1:] == word[:-1])
-        pairs, which = np.unique(flat[inside] * self.vocabulary.size + flat[inside + 1], return_inverse=True)
+        pairs, which = np.unique(tokens[inside] * self.vocabulary.size + tokens[inside + 1], return_inverse=True)
         apart = self.vocabulary.stay_apart(pairs // self.vocabulary.size, pairs % self.vocabulary.size)
         fails[word[inside[~apart[which]]]] = True
-        for n in np.flatnonzero(fails):
-            guesses[n] = self.vocabulary.merge_exactly(self.vocabulary.symbols(words[n]))
-        return guesses
+
+        failed = list(compress(words, fails))
+        letters = "".join([w + _END_LETTER for w in failed]).translate(_BYTE_OF_LETTER)
+        exact = self.exact.encode_ordinary(letters.encode("latin-1").decode("utf-8"))
+        return [*compress(words, ~fails), *failed], np.concatenate([tokens[~fails[word]], np.array(exact, np.int64)])
+
+    def _learn_single(self, new: set[bytes]) -> None:
+        """Encode chunks, all at once."""
+        plain = [c for c in new if c.isalpha() and c.islower()]
+        plain_words = b" ".join(plain).decode().split()
+        others = {c: self.words(c.decode("utf-8")) for c in new.difference(plain)}
+        special = self.vocabulary.special
+        words, tokens = self.encode_words(list(set(plain_words).union(*others.values()).difference(special)))
+        tokens = tokens.tolist()
+        for known, text, own in (
+            (self.ids, self.id_text, {t: f"{n} " for t, n in special.items()}),
+            (self.shown, self.token_text, {t: f"{t} " for t in special}),
+        ):
+            of_word = dict(zip(words, "".join(map(text.__getitem__, tokens)).split("\n"))) | own
+            known.update(zip(plain, map(of_word.__getitem__, plain_words)))
+            known.update((c, "".join(map(of_word.__getitem__, found))) for c, found in others.items())
 
     def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode the chunks that are not known yet, all at once."""
+        """Encode the chunks that are not known yet. Marks after a word are a word of their own."""
         new = set().union(*texts).difference(self.ids)
-        if max(len(self.ids), len(self.known_words)) + len(new) > self.max_known:
-            self.forget()
+        if len(self.ids) + 2 * len(new) > self.max_known:
+            self.older, self.ids, self.shown = (self.ids, self.shown), {}, {}
             new = set().union(*texts)
-        chunks = {c: self.words(c.decode("utf-8", "replace")) for c in new}
-        tokens, known = self.vocabulary.tokens, self.known_words
-        known.update((t, (str(i), t)) for t, i in self.vocabulary.special.items())
-        words = list(set().union(*chunks.values()).difference(known))
-        for word, ids in zip(words, self.encode_words(words)):
-            known[word] = " ".join(map(str, ids)), " ".join([tokens[t] for t in ids])
-        for chunk, found in chunks.items():
-            if len(found) == 1:
-                self.ids[chunk], self.shown[chunk] = known[found[0]]
-            else:
-                self.ids[chunk], self.shown[chunk] = (" ".join(x) for x in zip(*map(known.__getitem__, found))) if found else ("", "")
+        marked = {c: word for c in new if (word := c.rstrip(MARKS)) != c and word[-1:].isalpha()}
+        single = new.difference(marked).union(marked.values(), (c[len(word) :] for c, word in marked.items()))
+        again = [c for c in single if c in self.older[0]]
+        for known, older in zip((self.ids, self.shown), self.older):
+            known.update(zip(again, map(older.__getitem__, again)))
+        if single := single.difference(self.ids):
+            self._learn_single(single)
+        for known in (self.ids, self.shown):
+            known.update((c, known[word] + known[c[len(word) :]]) for c, word in marked.items())
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[str, str]]:
         """Ids as decimal text and the decoded text, for each text."""
-        chunks = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        self.learn(chunks)
-        for found in chunks:
-            yield tuple(" ".join(filter(None, map(known.__getitem__, found))) for known in (self.ids, self.shown))
+        parts = [chunks(t or "", self.special) for t in texts]
+        self.learn(parts)
+        for found in parts:
+            yield tuple("".join(map(known.__getitem__, found))[:-1] for known in (self.ids, self.shown))
 
 
 @functools.lru_cache(maxsize=1)

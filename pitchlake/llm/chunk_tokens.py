@@ -17,18 +17,14 @@ from array import array
 import tiktoken
 from tokenizers import Tokenizer
 
-from pitchlake.llm.bpe import byte_values
+from pitchlake.llm.bpe import MARKS, WORD_END, chunks, rank_encoder
 
 # How byte-level tokenizers split a text; no part of it is tried in two ways.
 _PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 # The rank encoder gives up on very long white space.
 _LONG_SPACE = re.compile(r"\s{5000}")
-# Stands for the end of a word among the bytes of its token.
-_WORD_END = "\0"
 # Letters that no tokenizer changes or splits at.
 _PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-# Marks that are never part of the word before them. Special tokens end in none of these.
-_MARKS = b",.!?:;#$%&*"
 
 
 def open_tokenizer(path: str) -> Tokenizer:
@@ -40,16 +36,11 @@ def open_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def rank_encoder(tokenizer: Tokenizer, pattern: str) -> tiktoken.Encoding:
-    """An encoder with the tokens of ``tokenizer``, whose ids follow the order of its merges."""
-    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+def own_ranks(tokenizer: Tokenizer, pattern: str) -> tiktoken.Encoding:
+    """An encoder with the tokens of ``tokenizer``, special ones left out."""
     special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-    ranks = {}
-    for token, number in tokenizer.get_vocab().items():
-        if token not in special:
-            ends = bool(suffix) and token.endswith(suffix)
-            ranks[byte_values(token.removesuffix(suffix) if ends else token) + _WORD_END.encode() * ends] = number
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    ids = {token: number for token, number in tokenizer.get_vocab().items() if token not in special}
+    return rank_encoder(ids, getattr(tokenizer.model, "end_of_word_suffix", None), pattern)
 
 
 class TextEncoder:
@@ -57,7 +48,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = open_tokenizer(path)
-        self.ranks = rank_encoder(self.tokenizer, _PARTS)
+        self.ranks = own_ranks(self.tokenizer, _PARTS)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
@@ -77,7 +68,7 @@ class ChunkEncoder:
 
     def __init__(self, path: str, max_chunks: int = 400_000):
         self.tokenizer = open_tokenizer(path)
-        self.ranks = rank_encoder(self.tokenizer, r"[^\x00]+\x00")
+        self.ranks = own_ranks(self.tokenizer, r"[^\x00]+\x00")
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -87,11 +78,6 @@ class ChunkEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _chunks(self, text: str) -> list[bytes]:
-        raw = text.encode("utf-8", "surrogatepass")
-        low = raw.lower() if self.ignores_case else raw
-        return (raw if any(token in low for token in self.special) else low).split()
-
     def _learn(self, chunks: set[bytes]) -> None:
         older = self.older
         self.known.update((c, older[c]) for c in chunks if c in older)
@@ -107,23 +93,23 @@ class ChunkEncoder:
         if self.ignores_case:
             texts = {c: t.lower() for c, t in texts.items()}
         words = {c: t for c, t in texts.items() if _PLAIN_WORD.fullmatch(t)}
-        ids = self.ranks.encode_ordinary("".join(t + _WORD_END for t in words.values()))
+        ids = self.ranks.encode_ordinary("".join(t + WORD_END for t in words.values()))
         ends = [4 * n for n, i in enumerate(ids, 1) if i in self.word_ends]
         raw = array("I", ids).tobytes()
         self.known.update((word, raw[a:b]) for word, a, b in zip(words, [0, *ends], ends, strict=False))
 
     def encode(self, text: str) -> bytes:
-        chunks = self._chunks(text)
-        new = set(chunks).difference(self.known)
+        found = chunks(text, self.special, self.ignores_case)
+        new = set(found).difference(self.known)
         if new:
             if len(self.known) + 2 * len(new) > self.max_chunks:
                 self.known, self.older = {}, self.known
-                new = set(chunks)
-            words = {c: word for c in new if (word := c.rstrip(_MARKS)) != c and word[-1:].isalpha()}
+                new = set(found)
+            words = {c: word for c in new if (word := c.rstrip(MARKS)) != c and word[-1:].isalpha()}
             marks = {c: c[len(word) :] for c, word in words.items()}
             self._learn(new.difference(words).union(words.values(), marks.values()))
             self.known.update((c, self.known[word] + self.known[marks[c]]) for c, word in words.items())
-        return b"".join(map(self.known.__getitem__, chunks))
+        return b"".join(map(self.known.__getitem__, found))
 
 
 @functools.lru_cache(maxsize=2)
