@@ -28,8 +28,9 @@ _WHITE = r"[\x20\x09-\x0D]+"
 # One block of the filter is what bitmap_construct_agg builds: 32768 bits in 4096 bytes.
 _BLOCK_BITS = 32_768
 _BITS_PER_TEXT = 16
-# A filter up to this size goes to every executor; a larger one is joined by its blocks.
-BROADCAST_FILTER_BYTES = 64 << 20
+# The filter goes to every executor, so it has a greatest size. With 200 million texts it
+# is reached; with a billion, about one unique text in six is compared as well.
+FILTER_BYTES = 256 << 20
 
 
 def text_key(text: Column) -> Column:
@@ -45,20 +46,18 @@ def _positions(key: Column) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(_BLOCK_BITS)) for seed in (1, 2)]
 
 
-def repeat_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """First pass: the filter blocks (filter_block, filter_bits) of positions hit by two or more texts."""
+def repeat_filter(keys: DataFrame, blocks: int, least: int = 2) -> DataFrame:
+    """First pass: the filter blocks (filter_block, filter_bits) of positions hit by ``least`` or more keys."""
     hits = keys.select(
         _block(F.col("key"), blocks).alias("filter_block"),
         F.explode(F.array_distinct(F.array(*_positions(F.col("key"))))).alias("position"),
     )
-    repeated = hits.groupBy("filter_block", "position").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = hits.groupBy("filter_block", "position").agg(F.count("*").alias("n")).where(F.col("n") >= least)
     return repeated.groupBy("filter_block").agg(F.bitmap_construct_agg("position").alias("filter_bits"))
 
 
 def flag_possible_repeats(rows: DataFrame, filter_rows: DataFrame, blocks: int) -> DataFrame:
-    """Second pass: add ``repeated`` to rows that have a ``key``; false means that the text is unique."""
-    if blocks * _BLOCK_BITS // 8 <= BROADCAST_FILTER_BYTES:
-        filter_rows = F.broadcast(filter_rows)
+    """Second pass: add ``repeated`` to rows that have a ``key``; false means that the key is surely not in the filter."""
 
     def is_set(position: Column) -> Column:
         byte = F.substring(F.col("filter_bits"), (position / 8).cast("int") + 1, F.lit(1))
@@ -67,13 +66,14 @@ def flag_possible_repeats(rows: DataFrame, filter_rows: DataFrame, blocks: int)
         ) != 0
 
     first, second = (is_set(p) for p in _positions(F.col("key")))
-    joined = rows.withColumn("filter_block", _block(F.col("key"), blocks)).join(filter_rows, "filter_block", "left")
+    joined = rows.withColumn("filter_block", _block(F.col("key"), blocks)).join(F.broadcast(filter_rows), "filter_block", "left")
     flagged = joined.withColumn("repeated", F.coalesce(first & second, F.lit(False)))
     return flagged.drop("filter_block", "filter_bits")
 
 
 def filter_blocks(rows: int) -> int:
-    return max(1, math.ceil(rows * _BITS_PER_TEXT / _BLOCK_BITS))
+    """How many blocks a filter of so many keys has."""
+    return max(1, min(math.ceil(rows * _BITS_PER_TEXT / _BLOCK_BITS), FILTER_BYTES * 8 // _BLOCK_BITS))
 
 
 def mark_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@
    times. Sets below 0.3 rarely meet.
 3. Sets connected by shared bands form a neighbourhood. One task compares a whole
    neighbourhood by its full sets, walking from each set to the similar ones it has
-   not reached yet, and returns one link per set reached, never all pairs. A
-   neighbourhood too large for a task is compared band by band instead, and a band too
-   large for a task in pairs of blocks, so memory stays bounded and no pair is left out.
+   not reached yet, and returns one link per set reached, never all pairs. A common
+   neighbourhood is dealt into blocks, and each task compares two of them. One that is
+   too large even so is compared band by band, each band in as many blocks as it needs,
+   so memory stays bounded and no pair is left out.
 4. The links' connected components are the groups.
 
 Sets are told apart by 64-bit numbers, which two different sets share with a
@@ -31,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitchlake.llm.components import connected_components
+from pitchlake.llm.exact_copies import filter_blocks, flag_possible_repeats, repeat_filter
 from pitchlake.llm.shingles import band_keys, set_id, shingles, sketch
 from pitchlake.llm.tables import documents, drop_ids, join_groups, slices, staged
 from pitchlake.session import RunFolder
@@ -41,7 +43,10 @@ BANDS = 32
 MISSED = 1e-5
 # Shingles that one task holds and compares at once.
 TASK_SHINGLES = 2_000_000
-# Sets to compare whose list is small enough for every executor (24 bytes each).
+# Neighbourhoods with more shingles are shared by several tasks, in this many blocks.
+SHARED_SHINGLES, SHARED_BLOCKS = 50_000, 8
+# Sets to compare whose list is small enough for every executor (24 bytes each). A longer
+# list goes there as a Bloom filter, so that only texts to compare are shuffled.
 BROADCAST_SETS = 500_000
 
 
@@ -121,16 +126,17 @@ def similar_sets(spark: SparkSession, docs: DataFrame, sketches: DataFrame, fold
     sizes = members.groupBy("root").agg(F.sum("n_shingles").alias("total"))
     members = staged(spark, members.join(sizes, "root"), folder, "members")
 
-    small = members.where(F.col("total") <= TASK_SHINGLES).select(
-        "doc_id", "set_id", F.struct(F.col("root").alias("key"), F.lit(0).alias("i"), F.lit(0).alias("j")).alias("task")
-    )
+    blocks = F.when(F.col("total") > SHARED_SHINGLES, SHARED_BLOCKS).otherwise(1)
+    small = _in_blocks(members.where(F.col("total") <= TASK_SHINGLES).withColumn("blocks", blocks), "root")
     large = members.where(F.col("total") > TASK_SHINGLES)
     compared = small if large.isEmpty() else small.unionByName(_by_band(large, meetings))
     compared = staged(spark, compared, folder, "compared")
 
-    if compared.count() <= BROADCAST_SETS:
-        compared = F.broadcast(compared)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
+    if (count := compared.count()) <= BROADCAST_SETS:
+        compared = F.broadcast(compared)
+    else:
+        texts = _texts_to_compare(texts, compared, filter_blocks(count))
     texts = texts.join(compared, F.col("id").eqNullSafe(F.col("doc_id")))
 
     def link(table: pa.Table) -> pa.Table:
@@ -139,15 +145,28 @@ def similar_sets(spark: SparkSession, docs: DataFrame, sketches: DataFrame, fold
     return texts.select("task", "set_id", "text").groupBy("task").applyInArrow(link, "a bigint, b bigint")
 
 
+def _texts_to_compare(texts: DataFrame, compared: DataFrame, blocks: int) -> DataFrame:
+    """``texts`` without most of those that are compared with nothing, found without a shuffle."""
+    ids = repeat_filter(compared.select(F.col("doc_id").alias("key")), blocks, least=1)
+    return flag_possible_repeats(texts.withColumn("key", F.col("id")), ids, blocks).where("repeated").select("id", "text")
+
+
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the sets of each ``key`` into its number of ``blocks``, and every two blocks into a task."""
+    own = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
+    blocks = F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)
+    others = F.when(F.col("blocks") <= 2, F.array(F.lit(0))).otherwise(F.array_except(blocks, F.array("own")))
+    dealt = rows.withColumn("own", F.when(F.col("blocks") <= 2, 0).otherwise(own))
+    dealt = dealt.select("doc_id", "set_id", F.col(key).alias("key"), "own", F.explode(others).alias("other"))
+    task = F.struct("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return dealt.select("doc_id", "set_id", task.alias("task"))
+
+
 def _by_band(large: DataFrame, meetings: DataFrame) -> DataFrame:
     """Deal the sets of large neighbourhoods into a task for each shared band, or for each two blocks of one."""
     rows = meetings.select("set_id", "band").join(large.select("doc_id", "set_id", "n_shingles"), "set_id")
-    blocks = rows.groupBy("band").agg(F.ceil(2 * F.sum("n_shingles") / TASK_SHINGLES).cast("int").alias("blocks"))
-    own = F.when(F.col("blocks") <= 2, 0).otherwise(F.pmod(F.xxhash64("set_id"), "blocks")).cast("int")
-    others = F.when(F.col("blocks") <= 2, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = rows.join(blocks, "band").select("doc_id", "set_id", "band", own.alias("own"), F.explode(others).alias("other"))
-    task = F.struct(F.col("band").alias("key"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return dealt.select("doc_id", "set_id", task.alias("task"))
+    blocks = rows.groupBy("band").agg(F.ceil(2 * F.sum("n_shingles") / TASK_SHINGLES).alias("blocks"))
+    return _in_blocks(rows.join(blocks, "band"), "band")
 
 
 def group_near_copies(spark: SparkSession, docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
