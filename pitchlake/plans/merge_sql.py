@@ -115,6 +115,14 @@ WITHDRAW_DELIVERY_SQL = f"""WITH player_changes AS (
 ),
 {CURRENT_VIEW_SQL.removeprefix("WITH ")}"""
 
+# The current view with two more countries on the list.
+ADD_MISSING_COUNTRIES_SQL = f"""WITH country_feed AS (
+  SELECT page_no, body FROM main.country_feed
+  UNION ALL
+  SELECT 0, '[{{"code": "EMR", "name": "Eastmarch", "countryContinent": "EU"}}, {{"code": "NIS", "name": "Norland Isles", "countryContinent": "EU"}}]'
+),
+{CURRENT_VIEW_SQL.removeprefix("WITH ")}"""
+
 PLAYER_VERSIONS_SQL = f"""WITH {_EVENTS}
 SELECT {ENRICHED_COLUMNS_SQL}, t AS valid_from, valid_to FROM (
   SELECT *, lead(t) OVER (PARTITION BY {_IDENTITY} ORDER BY t ASC NULLS FIRST, kind ASC, f ASC NULLS FIRST) AS valid_to

@@ -1,20 +1,28 @@
-"""Players whom the ingest drops because their nationality is spelt a little differently."""
+"""Players whom the ingest drops: their nationality is spelt a little differently, or its country isn't listed."""
 
 from __future__ import annotations
 
 import unicodedata
+import uuid
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from pitchlake.operators.history import state_as_of_now
 from pitchlake.operators.joins import join_dimension
 from pitchlake.plans.ingest import countries, enrich_players
-from pitchlake.schemas import ENRICHED_COLUMNS
+from pitchlake.plans.merge import DELETE_KEY, delta_lines, history, kept_rows, keyed_rows, store_keyed
+from pitchlake.schemas import COUNTRY_ROWS, ENRICHED_COLUMNS, IDENTITY
 from pitchlake.session import RunFolder
-from pitchlake.sources.files import write_parquet
+from pitchlake.sources.files import read_if_present, write_parquet
 from pitchlake.sources.tables import read_table
 
+# Countries to add by default: code, name and continent.
+MISSING_COUNTRIES = (("EMR", "Eastmarch", "EU"), ("NIS", "Norland Isles", "EU"))
+_COUNTRY_KEY = ("code", "name", "countryContinent")
+
 
 @F.pandas_udf(T.StringType())
 def spelling(names: pd.Series) -> pd.Series:
@@ -45,3 +53,39 @@ def recover_unmatched_players(spark: SparkSession, tables_dir: str, unmatched: s
     known = country_list.select(F.col("name").alias("nationality")).union(similar.select("nationality")).distinct()
     write_parquet(join_dimension(lines, known, "nationality", how="left_anti"), path)
     return enrich_players(lines, similar, keep=("nationality",), match="nationality").select("nationality", *ENRICHED_COLUMNS)
+
+
+def completed_countries(listed: DataFrame, added: DataFrame) -> DataFrame:
+    """The country list with the countries of ``added`` that it lacks, each once."""
+    same = [listed[c].eqNullSafe(added[c]) for c in _COUNTRY_KEY]
+    new = added.dropDuplicates(list(_COUNTRY_KEY)).join(listed, same, "left_anti")
+    return listed.unionByName(new)
+
+
+def add_missing_countries(
+    spark: SparkSession,
+    tables_dir: str,
+    added: Sequence[tuple[str, str, str]] = MISSING_COUNTRIES,
+    target: str | None = None,
+) -> DataFrame:
+    """Add countries to the list and store the current players as if they had always been on it.
+
+    Players of an added country were dropped by the load and by every merge since, so the
+    player file, all change files and all delete files are applied again with the
+    completed list. The countries are kept beside the table at ``target``: a later run
+    there, also with none to add, brings in new files under the same list. Readers see the
+    earlier version of the table until the new one is complete.
+    """
+    path = target or RunFolder(spark, "added-countries").root
+    if added:
+        rows = [(None, code, name, None, None, None, continent) for code, name, continent in added]
+        write_parquet(spark.createDataFrame(rows, COUNTRY_ROWS).coalesce(1), f"{path}/countries/{uuid.uuid4().hex}")
+    known, country_list = read_if_present(spark, f"{path}/countries/*", COUNTRY_ROWS), countries(spark, tables_dir)
+    if known is not None:
+        country_list = completed_countries(country_list, known)
+
+    base = keyed_rows(enrich_players(read_table(spark, tables_dir, "player_feed"), country_list))
+    changes = enrich_players(delta_lines(spark, tables_dir), country_list, keep=("file_name", "file_time", "line_no"))
+    events = history(base, kept_rows(changes), read_table(spark, tables_dir, "player_deletes"))
+    players = state_as_of_now(events, IDENTITY, DELETE_KEY).select(*ENRICHED_COLUMNS)
+    return store_keyed(spark, players, f"{path}/players").select(*ENRICHED_COLUMNS)

@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from pitchlake.plans.market import club_transfer_balance, group_medians, one_row_per_player
-from pitchlake.plans.recovery import recover_unmatched_players, similar_countries
+from pitchlake.plans.recovery import add_missing_countries, recover_unmatched_players, similar_countries
+from pitchlake.plans.timeline import current_view
 from tests.test_weekly import save_tables, ts
 
 
@@ -61,3 +62,15 @@ def test_nationalities_match_by_spelling_but_not_by_accent_or_inner_space(spark,
     rows = recover_unmatched_players(spark, f"{tables}/odd", str(tmp_path / "unmatched")).collect()
     assert {(r.nationality, r.country_name, r.player_id) for r in rows} == {("alba ", "Alba", 2), ("CORA", "Cora", 3)}
     assert {r.player_id for r in spark.read.parquet(str(tmp_path / "unmatched")).collect()} == {4, 5}
+
+
+def test_players_of_added_countries_come_in_and_the_countries_are_remembered(spark, tmp_path):
+    changes = [moved(5, 1, "Alba", "Reds", "€2M"), moved(5, 7, "Dorne", "Reds", "€3M"), moved(5, 8, "Dorne", "Reds", "€4M"), moved(12, 7, "Dorne", "Blues", "€5M")]
+    tables, target = save_tables(spark, tmp_path / "tables", changes, []), str(tmp_path / "players")
+    listed = {tuple(r) for r in current_view(spark, tables).collect()}
+    added = [("DD", "Dorne", "AF"), ("DD", "Dorne", "AF"), ("AA", "Alba", "EU")]
+    rows = {tuple(r) for r in add_missing_countries(spark, tables, added, target).collect()}
+    assert listed < rows and {(r[3], r[1], r[6], r[8]) for r in rows - listed} == {("DD", 7, "€5M", "Blues"), ("DD", 8, "€4M", "Reds")}
+    for more in (added, []):
+        again = add_missing_countries(spark, tables, more, target).collect()
+        assert len(again) == len(rows) and {tuple(r) for r in again} == rows
