@@ -229,3 +229,21 @@ def test_inputs_are_spread_only_where_the_setting_asks_for_it(spark):
         assert spread(spark, few).rdd.getNumPartitions() == 3
     finally:
         spark.conf.unset(INPUT_PARTITIONS)
+
+
+def shuffles_on_a_path(plan) -> int:
+    """The largest number of shuffles that any row passes in a physical plan."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return shuffles_on_a_path(plan.initialPlan())
+    below = [shuffles_on_a_path(plan.children().apply(n)) for n in range(plan.children().size())]
+    return max(below, default=0) + (plan.getClass().getSimpleName() == "ShuffleExchangeExec")
+
+
+def test_merge_on_read_shuffles_a_keyed_base_once(spark):
+    from pitchlake.operators.keyed import latest_per_key, merge_on_read
+
+    rows = spark.createDataFrame([(1, "EU", "a", 1), (1, "EU", "b", 2), (2, "EU", None, 1)], "id int, c string, v string, stage_id int")
+    base = latest_per_key(rows, ["id", "c"], [F.desc("stage_id")]).drop("stage_id")
+    merged = merge_on_read(base, rows.where("id = 2"), ["id", "c"])
+    assert sorted(merged.collect()) == [(1, "EU", "b"), (2, "EU", None)]
+    assert shuffles_on_a_path(merged._jdf.queryExecution().executedPlan()) == 1

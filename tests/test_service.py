@@ -115,3 +115,13 @@ def test_merging_into_an_existing_table_keeps_it(spark, data_root, tmp_path):
     assert rows(initialize_then_merge(spark, f"{data_root}/sf0.001", initialize=False, **paths)) == built
     with pytest.raises(ValueError):
         initialize_then_merge(spark, f"{data_root}/sf0.001", initialize=False)
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_salaries_of_the_base_are_those_of_its_rows(spark, data_root, table):
+    from pitchlake.plans.merge import base_salaries, build_base
+
+    found = base_salaries(spark, f"{data_root}/{table}")
+    wanted = build_base(spark, f"{data_root}/{table}").select(*found.columns)
+    assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+    assert "club" not in found._jdf.queryExecution().executedPlan().toString()
