@@ -157,3 +157,13 @@ def test_a_damaged_table_is_repaired(spark, tables, tmp_path):
     assert {tuple(r) for r in repair_players_table(spark, tables, path).collect()} == {("EU", 2, 1, 1, 1), ("NA", 0, 0, 0, 1)}
     assert sorted_rows(read_keyed(spark, path)) == whole and current_folders(spark, path)[1]["NA"] == before["NA"]
     assert {tuple(r) for r in repair_players_table(spark, tables, path).collect()} == {("EU", 0, 0, 0, 4), ("NA", 0, 0, 0, 1)}
+
+
+def test_digests_tell_null_empty_and_shifted_fields_apart(spark):
+    from pitchlake.schemas import ENRICHED
+    from pitchlake.streaming.weekly import row_digest
+
+    fields = {f.name: None for f in ENRICHED.fields}
+    rows = [fields, fields, fields | {"club": ""}, fields | {"club": "a"}, fields | {"salary": "a"}, fields | {"club": "a,b"}]
+    found = spark.createDataFrame([tuple(r.values()) for r in rows], ENRICHED).select(row_digest().alias("d")).collect()
+    assert len({bytes(r.d) for r in found}) == 5
