@@ -417,7 +417,7 @@ def compact_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = RunFolder(spark, "compact")
     base = build_base(spark, tables_dir)
     files = delta_lines(spark, tables_dir).select("file_name", "file_time")
-    stage_rows(staged_by_file(spark, base, all_kept_rows(spark, tables_dir), files), run.path("stages"))
+    stage_rows(staged_by_file(spark, base_salaries(spark, tables_dir), all_kept_rows(spark, tables_dir), files), run.path("stages"))
     return compact(spark, base, read_stages(spark, run.path("stages")), run.path("keyed_v2"), run.path("retired"))
 
 
