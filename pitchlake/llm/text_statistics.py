@@ -6,7 +6,7 @@ needed more than once is bound to a lambda's variable, so it is worked out once
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -80,8 +80,8 @@ def repeated_lines(text: Column) -> Column:
     return bind(lines, lambda found: (F.size(found) - F.size(F.array_distinct(found))).cast("bigint"))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the ``STATISTICS`` of each text, all bigint; a null text counts as empty.
+def text_statistics(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns ``keep`` and the ``STATISTICS`` of each text, all bigint; a null text counts as empty.
 
     n_symbols counts the characters ``#*$%&|<>``, n_capitals the capital letters, and
     n_marked_words the words that end in something other than a letter, digit, full
@@ -99,6 +99,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
     stats = docs.select(
         "doc_id",
+        *keep,
         counts.alias("counts"),
         _without(text, _WHITE).alias("word_chars"),
         _without(text, r"[^#*$%&|<>]+").alias("n_symbols"),
@@ -106,4 +107,5 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         _without(text, r"[^\p{Lu}]+").alias("n_capitals"),
         F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,](?=\s|$)")).cast("bigint").alias("n_marked_words"),
     )
-    return stats.select("doc_id", "counts.*", *(c for c in stats.columns if c not in ("doc_id", "counts"))).select("doc_id", *STATISTICS)
+    counted = [c for c in stats.columns if c not in ("doc_id", "counts", *keep)]
+    return stats.select("doc_id", *keep, "counts.*", *counted).select("doc_id", *keep, *STATISTICS)
