@@ -39,6 +39,9 @@ _CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A line of whole fields, each free of quotes or in quotes that close on the line. Possessive, so long fields take no stack.
+_CSV_FIELD = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+)'
+_CSV_WHOLE_LINE = rf"^(?![\x00-\x20]+\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+\r?\z"
 
 
 def _writer(df: DataFrame, mode: str, overwrite: str = "static") -> DataFrameWriter:
@@ -133,6 +136,20 @@ def _typed(col: str, dtype: T.DataType):
     return F.col(col).cast(dtype).alias(col)
 
 
+def _csv_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Options that read the CSV files at ``path`` with as many tasks as their size allows.
+
+    Spark splits a CSV file among tasks only when each line is a record. Where a field of any
+    file spans lines, or the lines don't all end alike, each file is read by one task.
+    """
+    line = F.col("value")
+    lines = spark.read.option("lineSep", "\n").text(path)
+    returns = line.endswith("\r")
+    alike = F.min(returns) == F.max(returns)
+    whole = lines.agg((F.bool_and(line.rlike(_CSV_WHOLE_LINE)) & alike).alias("whole")).first().whole
+    return _CSV_READ | {"multiLine": "false" if whole else "true"}
+
+
 def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
     """Read exported CSV back by header name, the partition column from the folders.
 
@@ -141,7 +158,7 @@ def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType, c
     differs. An export without rows has no files and reads as an empty table.
     """
     try:
-        raw = spark.read.options(**_CSV_READ).csv(path)
+        raw = spark.read.options(**_csv_options(spark, path)).csv(path)
     except AnalysisException as err:
         if "UNABLE_TO_INFER_SCHEMA" in str(err.getCondition() or err):
             return spark.createDataFrame([], schema)
@@ -163,13 +180,14 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) ->
     line breaks included. A line with more or fewer fields than the header goes, as text, to
     the second table (``line``). All files of a folder must have the same header.
     """
-    headings = spark.read.options(**_CSV_READ).csv(path).columns
+    read_options = _csv_options(spark, path)
+    headings = spark.read.options(**read_options).csv(path).columns
     named = {_column_name(h): F.col(f"`{h}`") for h in reversed(headings)}
     missing = [f.name for f in schema if f.name not in named]
     if missing:
         raise ValueError(f"{path} has no heading for {', '.join(missing)}; it has {', '.join(headings)}")
     # With only some columns parsed, Spark would not count a line's fields.
-    options = _CSV_READ | {"enforceSchema": "false", "columnPruning": "false", "columnNameOfCorruptRecord": "_line"}
+    options = read_options | {"enforceSchema": "false", "columnPruning": "false", "columnNameOfCorruptRecord": "_line"}
     text = T.StructType([T.StructField(h, T.StringType()) for h in [*headings, "_line"]])
     lines = spark.read.schema(text).options(**options).csv(path)
     # Spark answers no query on the raw line alone, so a field, whatever its text, takes part.

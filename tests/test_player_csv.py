@@ -51,6 +51,32 @@ def test_ragged_lines_are_set_aside(spark, tmp_path, countries):
     assert ingest_player_csv(spark, path, countries, target, misfits, mode="overwrite").count() == 2
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, end):
+    path = tmp_path / "players.csv"
+    lines = [f'"Reds, ""{i}""",{i},80, P ,20,Alba,€1M,,2026-01-02T00:00:00,9' for i in range(2000)]
+    path.write_text(end.join([HEADER, *lines, "Reds,1", ""]), encoding="utf-8", newline="")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read, unfit = read_delivered_csv(spark, str(path), PLAYER_FEED)
+        assert read.rdd.getNumPartitions() > 4
+        found = sorted((r.player_id, r.club, r.name, r.salary) for r in read.collect())
+        assert [r.line for r in unfit.collect()] == ["Reds,1"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == [(i, f'Reds, "{i}"', " P ", None) for i in range(2000)]
+
+
+@pytest.mark.parametrize("club", ['"A\nB"', '"A\rB"', "A\rB", 'A"B', '"A\n\n""B"""'])
+def test_text_that_spans_lines_or_holds_bare_quotes_survives(spark, tmp_path, club):
+    path = written(tmp_path, "Reds,1,80,P1,20,Alba,,,,", f'{club},2,80,"P\n2",20,Alba,,,,', f"{club},3,80,P3,20,Alba,,,,")
+    read, unfit = read_delivered_csv(spark, path, PLAYER_FEED)
+    text = club[1:-1].replace('""', '"') if club.startswith('"') else club
+    assert sorted((r.player_id, r.club, r.name) for r in read.collect()) == [(1, "Reds", "P1"), (2, text, "P\n2"), (3, text, "P3")]
+    assert unfit.count() == 0
+
+
 def test_a_missing_heading_is_refused(spark, tmp_path, countries):
     path = written(tmp_path, "1,P1", header="player_id,name")
     with pytest.raises(ValueError, match="no heading for age, nationality, fifa_score"):
