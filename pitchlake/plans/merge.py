@@ -94,9 +94,13 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def without_outdated(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` without those whose identity is ``stored`` from a file later in delivery order."""
+    """``rows`` without those whose identity is ``stored`` from a file later in delivery order.
+
+    Stored rows of the full player file name no source and come before every file, so they stay out of the join.
+    """
     source = F.struct(*SOURCE_COLUMNS)
-    latest = stored.select(*IDENTITY, source.alias("_stored"))
+    changed = stored.where(" or ".join(f"{c} is not null" for c in SOURCE_COLUMNS))
+    latest = changed.select(*IDENTITY, source.alias("_stored"))
     return rows.join(latest, list(IDENTITY), "left").where(F.col("_stored").isNull() | (source >= F.col("_stored"))).drop("_stored")
 
 

@@ -10,6 +10,7 @@ partition instead, and ``maxRecordsPerFile`` keeps the files bounded.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -102,6 +103,16 @@ def scan_partitions(
     return read_partitioned(spark, path, schema, column).where(F.col(column).isin(list(values)))
 
 
+def written_partitions(spark: SparkSession, path: str, column: str) -> list[str | None]:
+    """The values of ``column`` that have files under ``path``, as the folder names say.
+
+    Each file gives one row with its path; what the files hold is never read.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    folders = files.select(F.regexp_extract("path", rf"/{column}=([^/]*)/[^/]*$", 1)).distinct().collect()
+    return [None if name == "__HIVE_DEFAULT_PARTITION__" else unquote(name) for (name,) in folders]
+
+
 def stage_parquet(spark: SparkSession, df: DataFrame, name: str = "stage") -> tuple[DataFrame, RunFolder]:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 

@@ -17,7 +17,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from pitchlake.sources.files import read_if_present, read_partitioned, scan_partitions, write_parquet, write_partitioned_parquet
+from pitchlake.sources.files import read_if_present, scan_partitions, write_parquet, write_partitioned_parquet, written_partitions
 
 # One row for each change: the folder of every partition that has rows after it.
 _RECORD = T.StructType().add("version", T.LongType()).add("folders", T.MapType(T.StringType(), T.StringType()))
@@ -51,10 +51,10 @@ def switch_partitions(
     """Replace the partitions ``replaced`` (all by default) by ``rows``; those without new rows disappear."""
     folder = f"rows-{uuid.uuid4().hex}"
     write_partitioned_parquet(rows, f"{path}/{folder}", column)
-    written = read_partitioned(spark, f"{path}/{folder}", rows.schema, column).select(column).distinct().collect()
+    written = written_partitions(spark, f"{path}/{folder}", column)
     version, folders = current_folders(spark, path)
     kept = {} if replaced is None else {v: f for v, f in folders.items() if v not in replaced}
-    _record(spark, path, version + 1, kept | {row[0]: folder for row in written})
+    _record(spark, path, version + 1, kept | {value: folder for value in written})
 
 
 def _record(spark: SparkSession, path: str, version: int, folders: dict[str, str]) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pitchlake.plans.merge import merge_pending_files, read_keyed
 from pitchlake.sources.files import read_parquet
 from pitchlake.schemas import ENRICHED_COLUMNS
@@ -125,3 +127,18 @@ def test_salaries_of_the_base_are_those_of_its_rows(spark, data_root, table):
     wanted = build_base(spark, f"{data_root}/{table}").select(*found.columns)
     assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
     assert "club" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_rows_of_change_files_are_compared_by_source(spark):
+    from pitchlake.plans.merge import without_outdated
+
+    schema = "continent string, country_code string, player_id long, file_time timestamp_ntz, file_name string"
+    days = [datetime(2026, 1, day) for day in range(1, 4)]
+    # 1 comes from the full file, 2 to 5 from change files, of which one has no name and one no time; 6 is new.
+    stored = [(1, None, None), (2, days[1], "b"), (3, days[1], "b"), (4, days[1], None), (5, None, "b")]
+    rows = [(1, days[0], "a"), (2, days[0], "a"), (3, days[2], "c"), (4, days[0], "a"), (5, None, "a"), (6, days[0], "a"), (1, None, None)]
+    stored, rows = (spark.createDataFrame([("EU", "ALB", *r) for r in x], schema) for x in (stored, rows))
+    kept = without_outdated(stored, rows)
+    assert sorted((r.player_id, r.file_name or "") for r in kept.collect()) == [(1, ""), (1, "a"), (3, "c"), (6, "a")]
+    # Those of the full file are dropped before the join.
+    assert "isnotnull(file_time" in kept._jdf.queryExecution().optimizedPlan().toString()

@@ -17,6 +17,7 @@ from pitchlake.sources.files import (
     scan_partitions,
     write_partitioned_csv,
     write_partitioned_parquet,
+    written_partitions,
 )
 from pitchlake.sources.tables import read_table
 
@@ -42,6 +43,19 @@ def test_csv_export_round_trips_dirty_rows(spark, data_root, tmp_path):
     assert folders == {f"continent={r.continent}" for r in enriched.select("continent").distinct().collect()}
 
 
+def test_written_partitions_are_known_without_reading_a_row(spark, tmp_path):
+    values = ["NA", "01", "1", "a/b %41=+c", "É", None]
+    path, empty = str(tmp_path / "table"), str(tmp_path / "empty")
+    rows = spark.createDataFrame([(v, n) for n, v in enumerate(values)], "p string, n int")
+    write_partitioned_parquet(rows, path, "p")
+    write_partitioned_parquet(rows.where("n < 0"), empty, "p")
+    # Made-up content that no reader of tables could read.
+    os.makedirs(f"{path}/p=EU")
+    (tmp_path / "table/p=EU/part-0.parquet").write_text("no table")
+    assert sorted(written_partitions(spark, path, "p"), key=str) == sorted([*values, "EU"], key=str)
+    assert written_partitions(spark, empty, "p") == []
+
+
 def test_csv_export_fails_when_target_exists(spark, tmp_path):
     df = spark.createDataFrame([("EU", "x")], "continent string, v string")
     path = str(tmp_path / "csv")
