Shuffle each loaded player once when adding countries (add_missing_countries)

Symptom: all columns of all players were shuffled twice, first to find each player's row in the player file and then to order it among changes and deletes, though most players have neither.
Evidence: on 3.3 million player lines (85 MB of Parquet) 640 MB were shuffled.
Fix: look up by keys alone which players any change or delete concerns. The others stay where the first shuffle left them; only changes and deletes are put in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1642 -> 1527 s, shuffle 6.60 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.00 GB, longest task 54 -> 58 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 8030 -> 7274 s, shuffle 39.22 -> 24.55 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 12.07 GB, longest task 72 -> 65 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1640 -> 1557 s, shuffle 6.53 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.03 GB, longest task 50 -> 60 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -180,6 +180,17 @@ def history(base: DataFrame | None, kept: DataFrame, deletes: DataFrame | None =
     return timeline(None if base is None else base.select(*ENRICHED_COLUMNS), changes, dels)
 
 
+def touched_identities(players: DataFrame, changes: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The identities that change lines bring or delete lines cover, each once.
+
+    Delete lines name no country, so theirs are looked up among the enriched lines of the
+    player file. Of all lines only the keys are read: a stored player whose identity isn't here
+    is still as loaded and needn't meet the events of others.
+    """
+    deleted = players.join(deletes.select(*DELETE_KEY).distinct(), list(DELETE_KEY), "left_semi")
+    return deleted.select(*IDENTITY).unionByName(changes.select(*IDENTITY)).distinct()
+
+
 def salary_changes(base: DataFrame, kept: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
     """Delta rows whose identity was already stored and whose salary differs from it.
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pitchlake.operators.history import state_as_of_now
 from pitchlake.operators.joins import join_dimension
 from pitchlake.plans.ingest import countries, enrich_players
-from pitchlake.plans.merge import DELETE_KEY, delta_lines, history, kept_rows, keyed_rows, store_keyed
+from pitchlake.plans.merge import DELETE_KEY, delta_lines, history, kept_rows, keyed_rows, store_keyed, touched_identities
 from pitchlake.schemas import COUNTRY_ROWS, ENRICHED_COLUMNS, IDENTITY
 from pitchlake.session import RunFolder
 from pitchlake.sources.files import read_if_present, write_parquet
@@ -84,8 +84,11 @@ def add_missing_countries(
     if known is not None:
         country_list = completed_countries(country_list, known)
 
-    base = keyed_rows(enrich_players(read_table(spark, tables_dir, "player_feed"), country_list))
+    lines = enrich_players(read_table(spark, tables_dir, "player_feed"), country_list)
     changes = enrich_players(delta_lines(spark, tables_dir), country_list, keep=("file_name", "file_time", "line_no"))
-    events = history(base, kept_rows(changes), read_table(spark, tables_dir, "player_deletes"))
-    players = state_as_of_now(events, IDENTITY, DELETE_KEY).select(*ENRICHED_COLUMNS)
+    deletes = read_table(spark, tables_dir, "player_deletes")
+    # Any event of a player comes after the player file, so only players without one are still as loaded.
+    as_loaded = keyed_rows(lines).join(touched_identities(lines, changes, deletes), list(IDENTITY), "left_anti")
+    changed = state_as_of_now(history(None, kept_rows(changes), deletes), IDENTITY, DELETE_KEY)
+    players = as_loaded.select(*ENRICHED_COLUMNS).unionByName(changed.select(*ENRICHED_COLUMNS))
     return store_keyed(spark, players, f"{path}/players").select(*ENRICHED_COLUMNS)

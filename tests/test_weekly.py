@@ -8,6 +8,8 @@ import os
 
 import pytest
 
+from pitchlake.operators.history import state_as_of_now
+from pitchlake.plans import recovery
 from pitchlake.plans.merge import initialize_then_merge, read_keyed
 from pitchlake.plans.timeline import changes_since, current_view
 from pitchlake.schemas import ENRICHED_COLUMNS, PLAYER_CHANGES, PLAYER_DELETES, PLAYER_FEED
@@ -39,9 +41,20 @@ CHANGES = [
 DELETES = [delete(7, 2), delete(7, 3), delete(7, 3), delete(7, 9), delete(14, 5), delete(14, 1, "NA")]
 
 
-def save_tables(spark, root, changes, deletes):
+# Made-up odd rows: lines that come twice, without a player, a continent or amounts, and of an unknown country.
+ODD_PLAYERS = [
+    (1, "P1", "20", "Alba", "70", "Reds", "€1M", "€10K", ts(1)),
+    (7, None, None, "Alba", None, "", None, None, None),
+    (None, "P0", "20", "Alba", "70", "Reds", "€1M", "€10K", ts(1)),
+    (8, "P8", "20", "Nowhere", "70", "Reds", "€1M", "€10K", ts(1)),
+]
+ODD_CHANGES = [change(12, 1, "Alba", "€12K"), change(13, None, "Alba", "€1K"), change(13, 4, "Alba", None, 2), change(13, 8, "Nowhere", "€1K", 3)]
+ODD_DELETES = [delete(8, None), delete(8, 7, None), delete(14, 5)]
+
+
+def save_tables(spark, root, changes, deletes, more_players=()):
     countries = [{"code": "AA", "name": "Alba", "countryContinent": "EU"}, {"code": "CC", "name": "Cora", "countryContinent": "NA"}]
-    players = [(n, f"P{n}", "20", "Alba", "70", "Reds", "€1M", "€10K", ts(1)) for n in range(1, 6)]
+    players = [(n, f"P{n}", "20", "Alba", "70", "Reds", "€1M", "€10K", ts(1)) for n in range(1, 6)] + list(more_players)
     for name, rows, schema in (
         ("country_feed", [(1, ts(1), "test", json.dumps(countries))], "page_no int, fetched_at timestamp_ntz, source string, body string"),
         ("player_feed", players, PLAYER_FEED),
@@ -138,6 +151,20 @@ def test_applying_the_changes_to_an_earlier_state_gives_the_current_view(spark,
     assert sorted_rows(kept.union(found.where("change <> 'delete'").drop("change"))) == sorted_rows(current_view(spark, tables))
 
 
+def test_players_without_events_are_stored_as_loaded(spark, tables, tmp_path, monkeypatch):
+    odd = save_tables(spark, tmp_path / "odd", CHANGES + ODD_CHANGES, DELETES + ODD_DELETES, ODD_PLAYERS)
+    from_player_file = []
+
+    def counted(events, *keys):
+        from_player_file.append(events.where("_event_time is null").count())
+        return state_as_of_now(events, *keys)
+
+    monkeypatch.setattr(recovery, "state_as_of_now", counted)
+    for folder in (tables, odd):
+        assert sorted_rows(recovery.add_missing_countries(spark, folder, ())) == sorted_rows(current_view(spark, folder))
+    assert from_player_file == [0, 0]
+
+
 def test_a_late_older_file_does_not_replace_newer_rows(spark, tables, tmp_path):
     paths = {"keyed_path": str(tmp_path / "keyed"), "ledger_path": str(tmp_path / "ledger")}
     newer = save_tables(spark, tmp_path / "newer", [c for c in CHANGES if c[1] == ts(12)], DELETES)
