@@ -8,8 +8,8 @@ import os
 
 import pytest
 
-from pitchlake.operators.history import state_as_of_now
-from pitchlake.plans import recovery
+from pitchlake.operators.history import net_changes, state_as_of_now
+from pitchlake.plans import recovery, timeline
 from pitchlake.plans.merge import initialize_then_merge, read_keyed
 from pitchlake.plans.timeline import changes_since, current_view
 from pitchlake.schemas import ENRICHED_COLUMNS, PLAYER_CHANGES, PLAYER_DELETES, PLAYER_FEED
@@ -165,6 +165,24 @@ def test_players_without_events_are_stored_as_loaded(spark, tables, tmp_path, mo
     assert from_player_file == [0, 0]
 
 
+def test_only_players_with_events_are_compared_for_changes(spark, tmp_path, monkeypatch):
+    players = [*ODD_PLAYERS, (1, "P1", "20", "Cora", "70", "Reds", "€1M", "€10K", ts(1))]
+    now = save_tables(spark, tmp_path / "now", CHANGES + ODD_CHANGES, DELETES + ODD_DELETES, players)
+    loaded = save_tables(spark, tmp_path / "loaded", [], [], players)
+    compared = []
+
+    def seen(events, *rest):
+        compared.extend((r.continent, r.player_id) for r in events.where("_event_time is null").collect())
+        return net_changes(events, *rest)
+
+    monkeypatch.setattr(timeline, "net_changes", seen)
+    found, identity = changes_since(spark, now), ["continent", "country_code", "player_id"]
+    # Player 7 has no event: its delete line names no continent.
+    assert sorted(compared) == [("EU", 1), ("EU", 2), ("EU", 3), ("EU", 4), ("EU", 5), ("NA", 1)]
+    kept = current_view(spark, loaded).join(found.select(*identity), identity, "left_anti").select(*ENRICHED_COLUMNS)
+    assert sorted_rows(kept.union(found.where("change <> 'delete'").drop("change"))) == sorted_rows(current_view(spark, now))
+
+
 def test_a_late_older_file_does_not_replace_newer_rows(spark, tables, tmp_path):
     paths = {"keyed_path": str(tmp_path / "keyed"), "ledger_path": str(tmp_path / "ledger")}
     newer = save_tables(spark, tmp_path / "newer", [c for c in CHANGES if c[1] == ts(12)], DELETES)
